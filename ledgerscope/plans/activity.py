@@ -28,7 +28,7 @@ def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GE
     series = act.zero_filled(spark, act.daily_tx_counts(lg.txs, genesis, d), "tx_count", genesis, d)
     out = every_nth(series, "day", genesis, d, 2)
     if publish:
-        write_keyed_json(out, "day", "tx_count", f"{publish_root(spark)}/daily_txs")
+        write_keyed_json(out, "day", "tx_count", f"{publish_root(spark, base)}/daily_txs")
     return out
 
 
@@ -46,13 +46,13 @@ def address_growth_job(spark: SparkSession, base: str, genesis: dt.date = GENESI
     d = _events_window(lg, genesis, run_date)
     known = act.known_addresses(lg.stx_events, lg.blocks, genesis, d)
     if publish:
-        path = f"{publish_root(spark)}/known_addresses"
+        path = f"{publish_root(spark, base)}/known_addresses"
         write_table(known, path)
         known = spark.read.parquet(path)
     growth = act.address_growth(spark, known, genesis, d)
     out = every_nth(growth.select("day", "total_addresses"), "day", genesis, d, 2)
     if publish:
-        write_keyed_json(out, "day", "total_addresses", f"{publish_root(spark)}/addx_growth")
+        write_keyed_json(out, "day", "total_addresses", f"{publish_root(spark, base)}/addx_growth")
     return out
 
 

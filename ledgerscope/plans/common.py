@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,19 @@ def max_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def publish_root(spark: SparkSession) -> str:
-    """Folder of published datasets: ``ledgerscope.publish.dir`` when set, else under the
-    shared checkpoint folder."""
-    return spark.conf.get("ledgerscope.publish.dir", None) or work_dir(spark, "published")
+def source_key(base: str) -> str:
+    """A short stable name for one source folder, so outputs of different sources never mix."""
+    return hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
 
 
-def state_root(spark: SparkSession) -> str:
-    """Folder of stored job state (histories, checkpoints of the freshness check)."""
-    return spark.conf.get("ledgerscope.state.dir", None) or work_dir(spark, "state")
+def publish_root(spark: SparkSession, base: str) -> str:
+    """Folder of the datasets published from source ``base``: under ``ledgerscope.publish.dir``
+    when set, else under the shared checkpoint folder."""
+    root = spark.conf.get("ledgerscope.publish.dir", None) or work_dir(spark, "published")
+    return f"{root}/{source_key(base)}"
+
+
+def state_root(spark: SparkSession, base: str) -> str:
+    """Folder of stored job state for source ``base`` (histories, freshness checkpoints)."""
+    root = spark.conf.get("ledgerscope.state.dir", None) or work_dir(spark, "state")
+    return f"{root}/{source_key(base)}"

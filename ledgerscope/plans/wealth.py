@@ -36,7 +36,7 @@ def wallet_balance_distribution_job(spark: SparkSession, base: str, snapshot_dat
         per = per.join(addresses.select("address").distinct(), "address", "left_semi")
     hist = wealth.balance_histogram(per)
     if publish:
-        root = publish_root(spark)
+        root = publish_root(spark, base)
         publish_dated(per.select("address", (F.col("balance") / 1e6).alias("stx")), root, "wallet_balances_raw", d)
         path = publish_dated(hist, root, "wallet_balances", d)
         hist = spark.read.parquet(path)
@@ -52,7 +52,7 @@ def whale_balance_snapshot_job(spark: SparkSession, base: str, snapshot_date: dt
     ts = midnight_epoch(d)
     per = wealth.one_balance_per_address(bal.where(F.col("snapshot_date") == date_lit(d)))
     rows = wealth.whale_rows(per, ts)
-    table = history or f"{state_root(spark)}/whale_historical_stx_balances"
+    table = history or f"{state_root(spark, base)}/whale_historical_stx_balances"
     replace_snapshot(rows, table, "timestamp", ts)
     stored = spark.read.schema(schemas.WHALE_HISTORY).parquet(table) if path_exists(spark, table) else rows
     return stored.where(F.col("timestamp") == ts).select("timestamp", "whale_address", "balance")
@@ -108,7 +108,7 @@ def latest_whale_movements_job(spark: SparkSession, base: str, k: int = 500,
     lg = ledger(spark, base)
     out = whales.latest_whale_movements(lg.stx_events, lg.blocks, WHALE_MIN_AMOUNT, k, explorer_url)
     if publish:
-        root = publish_root(spark)
+        root = publish_root(spark, base)
         write_table(out, f"{root}/latest_movements_table")
         out = spark.read.parquet(f"{root}/latest_movements_table")
         write_csv_export(out.orderBy("rank"), f"{root}/latest_movements_csv")
