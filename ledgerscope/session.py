@@ -65,4 +65,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "work_dir", "fresh_run_dir", "path_exists"]
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value when Spark sends them to Python workers.
+
+    The pandas steps then run on executors where this package is not installed; functions
+    of other modules are still sent by reference as usual.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
+
+
+__all__ = ["ship_by_value", "build_session", "checkpoint_root", "work_dir", "fresh_run_dir", "path_exists"]

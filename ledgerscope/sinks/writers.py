@@ -48,12 +48,15 @@ def write_series_document(df: DataFrame, key_col: str, value_cols: list[str], pa
     series sharing one key, built in a single aggregation (bounded series only)."""
     pairs = F.sort_array(F.collect_list(F.struct(F.col(key_col).cast("string").alias("k"),
                                                  *[F.col(c).alias(c) for c in value_cols])))
-    doc = F.struct(*[F.map_from_entries(F.transform(F.col("pairs"), lambda p, c=c: F.struct(p["k"], p[c]))).alias(c)
-                     for c in value_cols])
+    doc = F.struct(*[_series_map(F.col("pairs"), c).alias(c) for c in value_cols])
     (df.agg(pairs.alias("pairs")).select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
      .coalesce(1).write.mode("overwrite").option("compression", compression).text(path))
 
 
+def _series_map(pairs, value_col: str):
+    return F.map_from_entries(F.transform(pairs, lambda p: F.struct(p["k"], p[value_col])))
+
+
 def write_keyed_json(df: DataFrame, key_col: str, value_col: str, path: str, compression: str = "gzip") -> None:
     """Replace the document at ``path`` with one JSON object of the series."""
     keyed_document(df, key_col, value_col).coalesce(1).write.mode("overwrite").option(
