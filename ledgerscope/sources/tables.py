@@ -19,15 +19,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None):
     """Read one table as a stream of its Parquet files.
 
-    ``base`` is the folder that holds ``<name>.parquet``; new files matching that name (or the
-    files of a ``<name>.parquet`` folder) become new micro-batches.
+    When ``<base>/<name>.parquet`` is a folder, every file landing in it becomes part of a new
+    micro-batch; when it is a single file, that file is the whole stream.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 # Clean forms.  The tables carry exact repeated rows; each helper states which key makes
 # two rows copies of each other, so the de-duplication shuffles on that key only.
 
