@@ -16,7 +16,10 @@ from ledgerscope.operators.temporal import date_lit, with_canonical_time
 from ledgerscope.sources.tables import clean_nft_events
 
 ASSET = "asset_identifier"
-_ORDER = F.struct("block_height", "event_id")
+
+
+def _order() -> F.Column:
+    return F.struct("block_height", "event_id")
 
 
 def dated_events(nft_events: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def holders_daily(dated: DataFrame) -> DataFrame:
     Rows grow with events, not with tokens times days, until the final per-day spine.
     """
     tokens = dated.groupBy(ASSET, "token_id", "day").agg(
-        F.max_by(F.struct(_holder().alias("h")), _ORDER).alias("s")).select(ASSET, "token_id", "day", "s.h")
+        F.max_by(F.struct(_holder().alias("h")), _order()).alias("s")).select(ASSET, "token_id", "day", "s.h")
     prev = F.lag("h").over(Window.partitionBy(ASSET, "token_id").orderBy("day"))
     changed = tokens.select(ASSET, "day", "h", prev.alias("prev")).where(~F.col("h").eqNullSafe(F.col("prev")))
     deltas = changed.select(ASSET, "day", F.explode(F.array(
@@ -92,7 +95,7 @@ def holders_daily(dated: DataFrame) -> DataFrame:
 def holders_at(dated: DataFrame, day: dt.date) -> DataFrame:
     """(asset_identifier, holders) at the end of ``day``, for collections with events by then."""
     upto = dated.where(F.col("day") <= date_lit(day))
-    tokens = upto.groupBy(ASSET, "token_id").agg(F.max_by(F.struct(_holder().alias("h")), _ORDER).alias("s"))
+    tokens = upto.groupBy(ASSET, "token_id").agg(F.max_by(F.struct(_holder().alias("h")), _order()).alias("s"))
     return tokens.groupBy(ASSET).agg(F.count_distinct("s.h").alias("holders"))
 
 

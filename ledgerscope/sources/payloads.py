@@ -28,7 +28,10 @@ MEMPOOL_REPORT = "struct<columns:struct<ts:array<bigint>, value:array<double>>>"
 # Metric names of the three market-chart arrays.
 MARKET_METRICS = (("prices", "price"), ("market_caps", "market_cap"), ("total_volumes", "total_volume"))
 
-_NEWEST = F.struct("fetched_at", "payload_id")
+
+
+def _newest() -> Column:
+    return F.struct("fetched_at", "payload_id")
 
 
 def dedup_payloads(payloads: DataFrame) -> DataFrame:
@@ -36,9 +39,9 @@ def dedup_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def parses(body: Column = F.col("body")) -> Column:
+def parses(body: str = "body") -> Column:
     """True when the body is well-formed JSON (numbers and plain text that is JSON count)."""
-    return F.try_parse_json(body).isNotNull()
+    return F.try_parse_json(F.col(body)).isNotNull()
 
 
 def usable(payloads: DataFrame, resource: str, resource_id: str | None = None,
@@ -53,13 +56,13 @@ def usable(payloads: DataFrame, resource: str, resource_id: str | None = None,
 def latest_per_id(rows: DataFrame) -> DataFrame:
     """The newest fetch per resource_id (ties: largest payload_id)."""
     cols = rows.columns
-    best = F.max_by(F.struct(*cols), _NEWEST).alias("p")
+    best = F.max_by(F.struct(*cols), _newest()).alias("p")
     return rows.groupBy("resource_id").agg(best).select("p.*")
 
 
 def latest(rows: DataFrame) -> DataFrame:
     """The single newest fetch among ``rows`` (zero or one row)."""
-    return rows.agg(F.max_by(F.struct(*rows.columns), _NEWEST).alias("p")).where(
+    return rows.agg(F.max_by(F.struct(*rows.columns), _newest()).alias("p")).where(
         F.col("p").isNotNull()).select("p.*")
 
 
@@ -176,7 +179,7 @@ def resolve_resources(requested: DataFrame, payloads: DataFrame, strict: bool =
     In strict mode a 404 fails the job.
     """
     newest = payloads.groupBy("resource", "resource_id").agg(
-        F.max_by(F.struct("status", "body"), _NEWEST).alias("p"))
+        F.max_by(F.struct("status", "body"), _newest()).alias("p"))
     out = requested.join(newest, ["resource", "resource_id"], "left").select(
         "resource", "resource_id", F.col("p.status").alias("status"),
         F.when(F.col("p.status") == 200, F.col("p.body")).alias("body"))

@@ -16,7 +16,10 @@ from ledgerscope.sources.tables import read_table, stream_table
 
 
 def stream_root(spark: SparkSession, base: str, name: str) -> str:
-    return work_dir(spark, "streams", source_key(base), name)
+    """Checkpoint and output folder of one stream over source ``base``: under
+    ``ledgerscope.stream.dir`` when set, else under the shared checkpoint folder."""
+    root = spark.conf.get("ledgerscope.stream.dir", None) or work_dir(spark, "streams")
+    return f"{root}/{source_key(base)}/{name}"
 
 
 def _batch_sink(out: str) -> Callable[[DataFrame, int], None]:
