@@ -50,6 +50,16 @@ def balance_histogram(per_address: DataFrame, floor_stx: int = TRACKED_FLOOR_STX
             .agg(F.count("*").alias("address_count")))
 
 
+def balance_histogram_by(per_address: DataFrame, key: str, floor_stx: int = TRACKED_FLOOR_STX,
+                         width_stx: int = HIST_WIDTH_STX, top_stx: int = HIST_TOP_STX) -> DataFrame:
+    """(key, label, address_count): the histogram of every value of ``key`` (e.g. each date)."""
+    offset = (F.col("balance") - floor_stx * MICRO_PER_STX) / F.lit(width_stx * MICRO_PER_STX)
+    label = F.lit(floor_stx) + F.lit(width_stx) * (F.floor(offset) + 1)
+    return (tracked(per_address, floor_stx)
+            .groupBy(key, F.least(label, F.lit(top_stx)).cast("long").alias("label"))
+            .agg(F.count("*").alias("address_count")))
+
+
 def whale_rows(per_address: DataFrame, timestamp: int, floor_stx: int = TRACKED_FLOOR_STX) -> DataFrame:
     """(timestamp, whale_address, balance in STX) of tracked balances for one snapshot."""
     return tracked(per_address, floor_stx).select(
