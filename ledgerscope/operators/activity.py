@@ -38,21 +38,24 @@ def zero_filled(spark, counts: DataFrame, value_col: str, start: dt.date, end: d
             .select("day", F.coalesce(F.col(value_col), F.lit(0)).cast("long").alias(value_col)))
 
 
-def dated_parties(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def dated_parties(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
+                  days: DataFrame | None = None) -> DataFrame:
     """(day, address) for every party of every event dated into [start, end] by height range."""
     rows = events.select("block_height", "sender", "recipient")
-    return event_parties(with_days(rows, blocks, start, end), "day")
+    return event_parties(with_days(rows, blocks, start, end, days), "day")
 
 
-def daily_active_addresses(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def daily_active_addresses(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
+                           days: DataFrame | None = None) -> DataFrame:
     """(day, active_addresses) for days with events: distinct non-null parties."""
-    return (dated_parties(events, blocks, start, end).distinct()
+    return (dated_parties(events, blocks, start, end, days).distinct()
             .groupBy("day").agg(F.count("*").alias("active_addresses")))
 
 
-def known_addresses(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def known_addresses(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
+                    days: DataFrame | None = None) -> DataFrame:
     """(address, first_day): every party seen in [start, end] and its earliest day."""
-    return (dated_parties(events, blocks, start, end)
+    return (dated_parties(events, blocks, start, end, days)
             .groupBy("address").agg(F.min("day").alias("first_day")))
 
 
@@ -95,11 +98,11 @@ def microblocks_per_day(microblocks: DataFrame) -> DataFrame:
 
 
 def whale_movements_per_day(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
-                            min_amount: int) -> DataFrame:
+                            min_amount: int, days: DataFrame | None = None) -> DataFrame:
     """(day, whale_movements): distinct large movements with both parties, by day range."""
     big = clean_stx_events(events.where((F.col("amount") >= min_amount) & F.col("sender").isNotNull()
                                         & F.col("recipient").isNotNull()))
-    return (with_days(big.select("tx_id", "event_index", "block_height"), blocks, start, end)
+    return (with_days(big.select("tx_id", "event_index", "block_height"), blocks, start, end, days)
             .groupBy("day").agg(F.count("*").alias("whale_movements")))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Mark ``df`` for broadcast when a count shows it holds at most ``max_rows`` rows.
+
+    The lookup is kept (memory, spilling to disk) while it is counted, so the join that
+    follows reads it once more from the cache instead of recomputing it; a lookup over the
+    bound is released and joined by a shuffle instead.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def as_date(value) -> dt.date:
@@ -58,9 +68,15 @@ def day_height_map(blocks: DataFrame, start: dt.date, end: dt.date) -> DataFrame
             .select("day", F.explode(F.sequence("lo", "hi")).alias("block_height")))
 
 
-def with_days(rows: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Attach every day in [start, end] whose height range holds the row's block_height."""
-    days = bounded_broadcast(day_height_map(blocks, start, end))
+def with_days(rows: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
+              days: DataFrame | None = None) -> DataFrame:
+    """Attach every day in [start, end] whose height range holds the row's block_height.
+
+    ``days`` is a day height map already sized by :func:`bounded_broadcast`, for jobs that
+    date several tables with the same map.
+    """
+    if days is None:
+        days = bounded_broadcast(day_height_map(blocks, start, end))
     return rows.join(days, "block_height")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import activity as act
-from ledgerscope.operators.temporal import as_date, every_nth
+from ledgerscope.operators.temporal import as_date, bounded_broadcast, day_height_map, every_nth
 from ledgerscope.plans.common import (GENESIS, WHALE_MIN_AMOUNT, last_day, ledger, max_value,
                                       publish_root)
 from ledgerscope.sinks import write_keyed_json, write_table
@@ -113,11 +113,12 @@ def daily_network_activity_job(spark: SparkSession, base: str, genesis: dt.date
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
     events = lg.stx_events
+    days = bounded_broadcast(day_height_map(lg.blocks, genesis, d))
     txc = act.daily_tx_counts(lg.txs, genesis, d)
-    active = act.daily_active_addresses(events, lg.blocks, genesis, d)
-    growth = act.address_growth(spark, act.known_addresses(events, lg.blocks, genesis, d), genesis, d)
+    active = act.daily_active_addresses(events, lg.blocks, genesis, d, days)
+    growth = act.address_growth(spark, act.known_addresses(events, lg.blocks, genesis, d, days), genesis, d)
     micro = act.microblocks_per_day(lg.microblocks)
-    whales = act.whale_movements_per_day(events, lg.blocks, genesis, d, WHALE_MIN_AMOUNT)
+    whales = act.whale_movements_per_day(events, lg.blocks, genesis, d, WHALE_MIN_AMOUNT, days)
     out = growth
     for part in (txc, active, micro, whales):
         out = out.join(part, "day", "left")
