@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import ALL_TIME_END, epoch_day, timestamp_day
-from ledgerscope.operators.temporal import day_bounds, day_spine, with_days
+from ledgerscope.functions import ALL_TIME_END, epoch_day, round_half_even, timestamp_day
+from ledgerscope.operators.temporal import day_bounds, day_spine, top_k_distinct, with_days
 from ledgerscope.sources.tables import clean_microblocks, clean_stx_events, clean_txs
 
 GENESIS = dt.date(2024, 1, 1)
@@ -117,11 +117,9 @@ def approx_daily_active_addresses(dated: DataFrame, rsd: float = 0.01) -> DataFr
 def recent_fee_median(txs: DataFrame, k: int = 10) -> DataFrame:
     """One row: median fee_rate in STX (3 places) of the k newest transfer transactions.
 
-    The k rows are found with a distributed top-k (each task keeps k rows), so only k rows
-    reach the final median.
+    The k rows are found with a distributed top-k over the raw rows (copies removed among
+    the leaders only), so the transaction table is never de-duplicated as a whole.
     """
-    from ledgerscope.functions import round_half_even
-    cands = clean_txs(txs.where(F.col("fee_rate").isNotNull()
-                                & F.col("token_transfer_recipient_address").isNotNull()))
-    top = cands.orderBy(F.desc("burn_block_time"), F.asc("tx_id"), F.desc("canonical")).limit(k)
+    cands = txs.where(F.col("fee_rate").isNotNull() & F.col("token_transfer_recipient_address").isNotNull())
+    top = top_k_distinct(cands, [F.desc("burn_block_time"), F.asc("tx_id"), F.desc("canonical")], k)
     return top.agg(round_half_even(F.median("fee_rate") / 1e6, 3).alias("latest_transfer_fee"))

@@ -33,6 +33,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def top_k_distinct(rows: DataFrame, order: list, k: int, copy_key: list[str] | None = None) -> DataFrame:
+    """The first k rows in ``order`` after dropping copies (rows equal in ``copy_key``, or in
+    every column), without de-duplicating the whole input.
+
+    Copies share their ordering values, so the first k distinct rows lie within the first
+    m raw rows as soon as those hold k distinct ones.  A distributed top-m (each task keeps
+    m rows) finds them; only when copies crowd the top m does it fall back to a full
+    de-duplication.
+    """
+    def dedupe(df: DataFrame) -> DataFrame:
+        return df.dropDuplicates(copy_key) if copy_key else df.distinct()
+
+    m = 4 * k
+    head = dedupe(rows.orderBy(*order).limit(m)).persist(StorageLevel.MEMORY_AND_DISK)
+    if head.count() >= k or rows.limit(m + 1).count() <= m:
+        return head.orderBy(*order).limit(k)
+    head.unpersist()
+    return dedupe(rows).orderBy(*order).limit(k)
+
+
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

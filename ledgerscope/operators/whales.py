@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import epoch_day, event_type_label, round_half_even, scale_units, tx_link
-from ledgerscope.operators.temporal import asof_rate, with_canonical_time
+from ledgerscope.operators.temporal import asof_rate, top_k_distinct, with_canonical_time
 from ledgerscope.sources.tables import clean_stx_events, clean_txs
 
 # Public block explorer of the chain; a transaction page is this prefix plus the 0x id.
@@ -40,10 +40,12 @@ def latest_whale_movements(events: DataFrame, blocks: DataFrame, min_amount: int
     """The k newest whale movements, ranked, then joined to their canonical block.
 
     The top-k runs before the join (so fewer than k rows can remain) and is distributed:
-    each task keeps only its own k best rows.
+    each task keeps only its own best rows, and copies are removed among those only.
     """
     order = [F.desc("block_height"), F.desc("amount"), F.asc("tx_id"), F.asc("event_index")]
-    top = _whale_events(events, min_amount).orderBy(*order).limit(k)
+    big = events.where((F.col("amount") >= min_amount) & F.col("sender").isNotNull()
+                       & F.col("recipient").isNotNull())
+    top = top_k_distinct(big, order, k, ["tx_id", "event_index"])
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     timed = with_canonical_time(ranked, blocks)
     tx_hex, url = tx_link("tx_id", explorer_url)

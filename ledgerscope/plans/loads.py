@@ -43,7 +43,11 @@ def ledger_load_job(spark: SparkSession, base: str, target: str | None = None,
     for c in REQUIRED_TX_COLUMNS:
         valid = valid & F.col(c).isNotNull()
     txs.where(~valid).write.mode("overwrite").parquet(quarantine)
-    clean = txs.where(valid).distinct().withColumn("day", epoch_day("burn_block_time"))
+    # Range partitioning on (day, tx_id) splits a heavy day across tasks by sampled bounds and
+    # keeps each task's rows to a few days, so files stay few and even; repeated rows share
+    # both keys, so the de-duplication reuses this one shuffle.
+    clean = (txs.where(valid).withColumn("day", epoch_day("burn_block_time"))
+             .repartitionByRange("day", "tx_id").distinct())
     (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     return spark.read.schema(_loaded_schema()).parquet(target)
@@ -87,7 +91,8 @@ def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None
     root = root or f"{publish_root(spark, base)}/dated"
     per = wealth.one_balance_per_address(ledger(spark, base).balances)
     hist = wealth.balance_histogram_by(per, "snapshot_date").withColumnRenamed("snapshot_date", "run_date")
-    raw = per.select(F.col("snapshot_date").alias("run_date"), "address", (F.col("balance") / 1e6).alias("stx"))
+    raw = (per.select(F.col("snapshot_date").alias("run_date"), "address", (F.col("balance") / 1e6).alias("stx"))
+           .repartitionByRange("run_date", "address"))
     for name, df in (("wallet_balances", hist), ("wallet_balances_raw", raw)):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{root}/{name}"))

@@ -140,3 +140,14 @@ def test_block_win_probability(spark):
     assert got[2][1] == 7e-07 and got[2][2] == round(70 / 120, 3)
     assert got[3] == (0.0, None, None)
     assert got[4] == (None, None, None)
+
+
+def test_top_k_distinct_with_crowded_copies(spark):
+    from ledgerscope.operators.temporal import top_k_distinct
+    # Made-up rows: the top value is copied 50 times, so copies crowd the first 4k raw rows.
+    rows = [(100, "a")] * 50 + [(i, f"r{i}") for i in range(60)]
+    df = spark.createDataFrame(rows, "v int, s string")
+    got = [tuple(r) for r in top_k_distinct(df, [F.desc("v"), F.asc("s")], 5).collect()]
+    assert got == [(100, "a"), (59, "r59"), (58, "r58"), (57, "r57"), (56, "r56")]
+    few = [tuple(r) for r in top_k_distinct(df.limit(3), [F.desc("v")], 5).collect()]
+    assert len(few) == 1
