@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import SATS_PER_BTC, round_half_even, scale_units
+from ledgerscope.functions import SATS_PER_BTC, epoch_day, round_half_even, scale_units
 from ledgerscope.operators.temporal import asof_rate, with_canonical_time
 from ledgerscope.sources.tables import clean_commits
 
@@ -90,6 +90,42 @@ def miner_economics(commits: DataFrame, block_info: DataFrame) -> DataFrame:
                       (F.coalesce("wins", F.lit(0)) / F.col("heights")).alias("win_rate"))
 
 
+def miner_economics_daily(commits: DataFrame, block_info: DataFrame, chain_blocks: DataFrame,
+                          rates: DataFrame) -> DataFrame:
+    """Per miner and UTC day of the canonical block: commits, BTC spent (commits plus gas fees),
+    blocks won and STX earned (block plus fee reward), each also in USD at the BTC or STX rate
+    in force at the block's time, and the net USD result.
+
+    Commits are first summed per (height, miner) and rewards are one row per won height, so
+    only those small rows meet the block times and the as-of rate join; heights without a
+    canonical block drop out.
+    """
+    spent = (clean_commits(commits).groupBy("block_height", F.col("stx_address").alias("miner"))
+             .agg(F.count("*").alias("commits"),
+                  F.sum(F.col("commit_value").cast("decimal(38,0)")
+                        + F.col("commit_btc_gas_fee").cast("decimal(38,0)")).alias("sats")))
+    won = (block_info.where(F.col("winner_stx_address").isNotNull())
+           .select("block_height", F.col("winner_stx_address").alias("miner"),
+                   (F.col("block_reward").cast("decimal(38,0)") + F.col("tx_reward").cast("decimal(38,0)"))
+                   .alias("ustx")))
+    legs = spent.select("block_height", "miner", "commits", "sats", F.lit(None).cast("decimal(38,0)").alias("ustx")) \
+        .unionByName(won.select("block_height", "miner", F.lit(0).cast("long").alias("commits"),
+                                F.lit(None).cast("decimal(38,0)").alias("sats"), "ustx"))
+    timed = with_canonical_time(legs, chain_blocks)
+    valued = asof_rate(asof_rate(timed, rates, "burn_block_time", "BTC", "btc_rate"),
+                       rates, "burn_block_time", "STX", "stx_rate")
+    btc = F.col("sats").cast("double") / SATS_PER_BTC
+    stx = F.col("ustx").cast("double") / 1e6
+    daily = valued.groupBy("miner", epoch_day("burn_block_time").alias("day")).agg(
+        F.sum("commits").cast("long").alias("commits"),
+        F.coalesce(F.sum("sats").cast("double") / SATS_PER_BTC, F.lit(0.0)).alias("btc_spent"),
+        F.coalesce(F.sum(btc * F.col("btc_rate")), F.lit(0.0)).alias("usd_spent"),
+        F.count("ustx").alias("blocks_won"),
+        F.coalesce(F.sum("ustx").cast("double") / 1e6, F.lit(0.0)).alias("stx_earned"),
+        F.coalesce(F.sum(stx * F.col("stx_rate")), F.lit(0.0)).alias("usd_earned"))
+    return daily.withColumn("net_usd", F.col("usd_earned") - F.col("usd_spent"))
+
+
 def block_commit_rows(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split per-block mining documents (JSON text in ``body``) into a header table and a
     commit table, keeping each commit's position inside its document."""

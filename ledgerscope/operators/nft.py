@@ -99,6 +99,36 @@ def holders_at(dated: DataFrame, day: dt.date) -> DataFrame:
     return tokens.groupBy(ASSET).agg(F.count_distinct("s.h").alias("holders"))
 
 
+# Buckets that spread one collection's holders before its top holders are picked.
+HOLDER_BUCKETS = 64
+
+
+def holder_concentration(dated: DataFrame, day: dt.date, k: int = 10,
+                         buckets: int = HOLDER_BUCKETS) -> DataFrame:
+    """Per collection at the end of ``day``: holders, tokens held, tokens of the k largest
+    holders and their share of all tokens held.
+
+    A token is held by the recipient of its last event up to that day unless that event is a
+    burn.  The k largest holders are found in two steps, first within hash buckets of the
+    holder address and then among those bucket winners, so a collection with very many holders
+    is ranked by many tasks and only k * buckets rows per collection meet in one.
+    """
+    upto = dated.where(F.col("day") <= date_lit(day))
+    tokens = upto.groupBy(ASSET, "token_id").agg(F.max_by(F.struct(_holder().alias("h")), _order()).alias("s"))
+    counts = (tokens.where(F.col("s.h").isNotNull())
+              .groupBy(ASSET, F.col("s.h").alias("holder")).agg(F.count("*").alias("tokens")))
+    order = [F.desc("tokens"), F.asc("holder")]
+    salted = counts.withColumn("bucket", F.pmod(F.xxhash64("holder"), F.lit(buckets)))
+    local = (salted.withColumn("r", F.row_number().over(Window.partitionBy(ASSET, "bucket").orderBy(*order)))
+             .where(F.col("r") <= k))
+    top = (local.withColumn("r", F.row_number().over(Window.partitionBy(ASSET).orderBy(*order)))
+           .where(F.col("r") <= k).groupBy(ASSET).agg(F.sum("tokens").alias("top_holder_tokens")))
+    totals = counts.groupBy(ASSET).agg(F.count("*").alias("holders"), F.sum("tokens").alias("tokens_held"))
+    return totals.join(top, ASSET).select(
+        ASSET, "holders", "tokens_held", F.col("top_holder_tokens").cast("long").alias("top_holder_tokens"),
+        (F.col("top_holder_tokens") / F.col("tokens_held")).alias("top_share"))
+
+
 def supply(nft_events: DataFrame) -> DataFrame:
     """One row: tokens in existence, mints minus burns over canonical events."""
     t = F.col("asset_event_type")

@@ -70,6 +70,13 @@ def miner_economics_job(spark: SparkSession, base: str) -> DataFrame:
     return mining.miner_economics(lg.block_commits, lg.block_info)
 
 
+def miner_economics_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per miner and UTC day: Bitcoin spent against STX earned, both in USD at the rates in
+    force at each block's time, and the net result."""
+    lg = ledger(spark, base)
+    return mining.miner_economics_daily(lg.block_commits, lg.block_info, lg.blocks, lg.usd_rates)
+
+
 _RECENT = """c AS (SELECT DISTINCT * FROM block_commits),
 tip AS (SELECT max(block_height) AS tip FROM block_info),
 s AS (SELECT block_height, sum(commit_value) AS tot,
@@ -123,3 +130,21 @@ SELECT m.miner, m.commits, m.heights, m.btc_spent, CAST(coalesce(w.wins, 0) AS B
        coalesce(w.stx_earned, 0.0) AS stx_earned, coalesce(w.wins, 0) / m.heights AS win_rate
 FROM m LEFT JOIN w USING (miner)
 """
+
+MINER_ECONOMICS_DAILY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM block_commits),
+spent AS (SELECT block_height, stx_address AS miner, count(*) AS commits,
+                 sum(commit_value) + sum(commit_btc_gas_fee) AS sats FROM c GROUP BY 1, 2),
+won AS (SELECT block_height, winner_stx_address AS miner, block_reward + tx_reward AS ustx
+        FROM block_info WHERE winner_stx_address IS NOT NULL),
+legs AS (SELECT block_height, miner, commits, sats, NULL AS ustx FROM spent
+         UNION ALL SELECT block_height, miner, 0, NULL, ustx FROM won),
+v AS (SELECT l.*, b.burn_block_time, {_RATE.format(s='BTC')} AS btc_rate, {_RATE.format(s='STX')} AS stx_rate
+      FROM legs l JOIN blocks b ON b.block_height = l.block_height AND b.canonical)
+SELECT miner, CAST(to_timestamp(burn_block_time) AS DATE) AS day, CAST(sum(commits) AS BIGINT) AS commits,
+       coalesce(CAST(sum(sats) AS DOUBLE) / 1e8, 0.0) AS btc_spent, coalesce(sum(sats / 1e8 * btc_rate), 0.0) AS usd_spent,
+       count(ustx) AS blocks_won, coalesce(CAST(sum(ustx) AS DOUBLE) / 1e6, 0.0) AS stx_earned,
+       coalesce(sum(ustx / 1e6 * stx_rate), 0.0) AS usd_earned,
+       coalesce(sum(ustx / 1e6 * stx_rate), 0.0) - coalesce(sum(sats / 1e8 * btc_rate), 0.0) AS net_usd
+FROM v GROUP BY 1, 2
+"""

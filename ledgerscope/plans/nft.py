@@ -102,6 +102,18 @@ def top_nfts_by_holders_job(spark: SparkSession, base: str, run_date: dt.date |
     return nft.leaderboard(ranked, "holders")
 
 
+def nft_holder_concentration_job(spark: SparkSession, base: str, run_date: dt.date | None = None,
+                                 k: int = BOARD_K) -> DataFrame:
+    """Per collection at the end of the run date (default: the newest day with NFT events):
+    holders, tokens held and the share of those tokens held by the ten largest holders."""
+    dated = _dated(spark, base)
+    d = _run_date(dated, run_date)
+    if d is None:
+        return spark.createDataFrame([], "asset_identifier string, holders bigint, tokens_held bigint, "
+                                         "top_holder_tokens bigint, top_share double")
+    return nft.holder_concentration(dated, d, k)
+
+
 def _floors_on(spark, base, run_date, k):
     dated = _dated(spark, base)
     d = _run_date(dated, run_date)
@@ -237,3 +249,16 @@ SELECT CAST(row_number() OVER (ORDER BY floor DESC, asset_identifier) AS INTEGER
        AS name, floor
 FROM c
 """
+
+NFT_HOLDER_CONCENTRATION_SQL = f"""WITH {_DATED},
+d AS (SELECT max(day) AS d FROM de),
+t AS (SELECT asset_identifier, token_id,
+             arg_max_null(CASE WHEN asset_event_type <> 'burn' THEN recipient END, (block_height, event_id)) AS h
+      FROM de, d WHERE de.day <= d.d GROUP BY 1, 2),
+c AS (SELECT asset_identifier, h AS holder, count(*) AS tokens FROM t WHERE h IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY asset_identifier ORDER BY tokens DESC, holder) AS rn FROM c)
+SELECT asset_identifier, count(*) AS holders, CAST(sum(tokens) AS BIGINT) AS tokens_held,
+       CAST(sum(tokens) FILTER (WHERE rn <= 10) AS BIGINT) AS top_holder_tokens,
+       sum(tokens) FILTER (WHERE rn <= 10) / sum(tokens) AS top_share
+FROM r GROUP BY 1
+"""

@@ -64,6 +64,34 @@ def test_holders_daily_matches_simulation(spark):
         assert at == {a: v for (a, d), v in _simulate(rows).items() if d == last}
 
 
+def _concentration(rows, d, k):
+    out = {}
+    for asset in {r[1] for r in rows}:
+        state = {}
+        for r in sorted((r for r in rows if r[1] == asset and r[9] <= d), key=lambda r: (r[3], r[0])):
+            state[r[2]] = r[7] if r[5] != "burn" else None
+        counts = {}
+        for h in state.values():
+            if h is not None:
+                counts[h] = counts.get(h, 0) + 1
+        if counts:
+            top = sum(sorted(counts.values(), reverse=True)[:k])
+            out[asset] = (len(counts), sum(counts.values()), top, top / sum(counts.values()))
+    return out
+
+
+def test_holder_concentration_matches_simulation(spark):
+    for seed, buckets in ((3, 1), (4, 2), (5, 64)):
+        rows = _made_up_events(seed)
+        df = spark.createDataFrame(
+            [(*r[:9], DAY0 + dt.timedelta(days=r[9])) for r in rows],
+            "event_id long, asset_identifier string, token_id long, block_height long, canonical boolean, "
+            "asset_event_type string, sender string, recipient string, price long, day date")
+        for k in (1, 3):
+            got = {r[0]: tuple(r[1:]) for r in nft.holder_concentration(df, DAY0 + dt.timedelta(days=6), k, buckets).collect()}
+            assert got == _concentration(rows, 6, k)
+
+
 def test_replace_snapshot_rerun_and_empty(spark, scratch):
     table = f"{scratch}/whales"
     rows = spark.createDataFrame([(1, "SPA", 2.0), (1, "SPB", 3.0)], schemas.WHALE_HISTORY)
