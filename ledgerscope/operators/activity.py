@@ -106,6 +106,40 @@ def whale_movements_per_day(events: DataFrame, blocks: DataFrame, start: dt.date
             .groupBy("day").agg(F.count("*").alias("whale_movements")))
 
 
+def weekly_cohort_retention(dated: DataFrame) -> DataFrame:
+    """(cohort_week, week, weeks_since, addresses, cohort_size, retention) from (day, address)
+    rows: of the addresses first seen in a week (Monday start), how many are active in that
+    week and in each later week.
+
+    An address is active in at most one row per week of the covered span, so its sorted list
+    of active weeks is bounded by the length of the span, not by its event count.  One
+    shuffle on address (with partial aggregation, so a very busy address is folded inside
+    each task) yields that list, whose first element is the cohort; the counts per
+    (cohort, week) are then small.
+    """
+    weeks = (dated.select("address", F.trunc("day", "week").alias("week"))
+             .groupBy("address").agg(F.array_sort(F.collect_set("week")).alias("weeks")))
+    per = (weeks.select(F.get("weeks", 0).alias("cohort_week"), F.explode("weeks").alias("week"))
+           .groupBy("cohort_week", "week").agg(F.count("*").alias("addresses")))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("addresses"))).over(
+        Window.partitionBy("cohort_week"))
+    return per.select(
+        "cohort_week", "week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
+        "addresses", size.alias("cohort_size"), (F.col("addresses") / size).alias("retention"))
+
+
+def tx_type_daily(txs: DataFrame) -> DataFrame:
+    """Per UTC day and transaction type over canonical transactions (exact copies once):
+    transactions, successful ones, distinct senders and fees in STX."""
+    canon = clean_txs(txs.where("canonical").select("tx_id", "burn_block_time", "tx_type", "tx_status",
+                                                    "sender_address", "fee_rate", "nonce", "block_height"))
+    return canon.groupBy(epoch_day("burn_block_time").alias("day"), "tx_type").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col("tx_status") == "success").alias("successful"),
+        F.count_distinct("sender_address").alias("senders"),
+        F.coalesce(F.sum(F.col("fee_rate").cast("decimal(38,0)")).cast("double") / 1e6, F.lit(0.0)).alias("fees_stx"))
+
+
 def approx_daily_active_addresses(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(day, active_addresses) estimated with HyperLogLog++ at relative standard deviation rsd.
 

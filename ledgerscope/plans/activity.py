@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import activity as act
-from ledgerscope.operators.temporal import as_date, bounded_broadcast, day_height_map, every_nth
+from ledgerscope.functions import epoch_day
+from ledgerscope.operators.temporal import (as_date, bounded_broadcast, day_height_map, every_nth,
+                                            with_canonical_time)
 from ledgerscope.plans.common import (GENESIS, WHALE_MIN_AMOUNT, last_day, ledger, max_value,
                                       publish_root)
 from ledgerscope.sinks import write_keyed_json, write_table
@@ -134,12 +136,25 @@ def daily_active_addresses_approx_job(spark: SparkSession, base: str, rsd: float
     """Approximate distinct active addresses per day (HyperLogLog++), events dated by the
     canonical block at their height; for event volumes where exact distinct counts are too
     costly.  The relative standard deviation is 1%, so estimates land well inside 5%."""
-    from ledgerscope.operators.temporal import with_canonical_time
-    from ledgerscope.functions import epoch_day
-    lg = ledger(spark, base)
+    return act.approx_daily_active_addresses(_canonical_parties(ledger(spark, base)), rsd)
+
+
+def _canonical_parties(lg) -> DataFrame:
+    """(day, address) of every party of every event, dated by the canonical block at its height."""
     ev = with_canonical_time(lg.stx_events.select("block_height", "sender", "recipient"), lg.blocks)
-    dated = act.event_parties(ev.withColumn("day", epoch_day("burn_block_time")), "day")
-    return act.approx_daily_active_addresses(dated, rsd)
+    return act.event_parties(ev.withColumn("day", epoch_day("burn_block_time")), "day")
+
+
+def address_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly retention of addresses by the week they were first seen in token events: for
+    each cohort and later week, how many of the cohort were active and what share that is."""
+    return act.weekly_cohort_retention(_canonical_parties(ledger(spark, base)))
+
+
+def tx_type_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and transaction type: canonical transactions, successful ones, distinct
+    senders and fees in STX."""
+    return act.tx_type_daily(ledger(spark, base).txs)
 
 
 # DuckDB statements that state what the jobs above return, with the same defaults, over
@@ -230,3 +245,25 @@ SELECT s.day, CAST(coalesce(t.n, 0) AS BIGINT) AS tx_count, CAST(coalesce(a.n, 0
        CAST(coalesce(m.n, 0) AS BIGINT) AS microblock_count, CAST(coalesce(w.n, 0) AS BIGINT) AS whale_movements
 FROM s LEFT JOIN t USING (day) LEFT JOIN a USING (day) LEFT JOIN m USING (day) LEFT JOIN w USING (day)
 """
+
+ADDRESS_COHORT_RETENTION_SQL = f"""
+WITH b AS (SELECT block_height, burn_block_time FROM blocks WHERE canonical),
+ev AS (SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week, e.sender, e.recipient
+       FROM stx_events e JOIN b USING (block_height)),
+p AS (SELECT DISTINCT week, address FROM (SELECT week, sender AS address FROM ev WHERE sender IS NOT NULL
+                                          UNION ALL SELECT week, recipient FROM ev WHERE recipient IS NOT NULL)),
+f AS (SELECT address, min(week) AS cohort_week FROM p GROUP BY 1),
+c AS (SELECT f.cohort_week, p.week, count(*) AS addresses FROM p JOIN f USING (address) GROUP BY 1, 2),
+z AS (SELECT cohort_week, addresses AS cohort_size FROM c WHERE week = cohort_week)
+SELECT c.cohort_week, c.week, CAST((c.week - c.cohort_week) / 7 AS INTEGER) AS weeks_since, c.addresses,
+       z.cohort_size, c.addresses / z.cohort_size AS retention
+FROM c JOIN z USING (cohort_week)
+"""
+
+TX_TYPE_DAILY_SQL = f"""
+WITH t AS (SELECT DISTINCT tx_id, burn_block_time, tx_type, tx_status, sender_address, fee_rate, nonce, block_height
+           FROM txs WHERE canonical)
+SELECT {_DAY} AS day, tx_type, count(*) AS transactions, count(*) FILTER (WHERE tx_status = 'success') AS successful,
+       count(DISTINCT sender_address) AS senders, coalesce(CAST(sum(fee_rate) AS DOUBLE) / 1e6, 0.0) AS fees_stx
+FROM t GROUP BY 1, 2
+"""
