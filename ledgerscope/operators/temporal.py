@@ -20,16 +20,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when a count shows it holds at most ``max_rows`` rows;
+    a lookup over the bound is joined by a shuffle instead.
 
-    The lookup is kept (memory, spilling to disk) while it is counted, so the join that
-    follows reads it once more from the cache instead of recomputing it; a lookup over the
-    bound is released and joined by a shuffle instead.
+    The lookups passed here are derived from chain-length tables (blocks, rates, cycles), so
+    computing them once for the count and once more for the join is cheap, and nothing stays
+    cached in a long-running session after the job.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     return df
 
 
