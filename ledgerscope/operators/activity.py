@@ -131,8 +131,7 @@ def weekly_cohort_retention(dated: DataFrame) -> DataFrame:
 def tx_type_daily(txs: DataFrame) -> DataFrame:
     """Per UTC day and transaction type over canonical transactions (exact copies once):
     transactions, successful ones, distinct senders and fees in STX."""
-    canon = clean_txs(txs.where("canonical").select("tx_id", "burn_block_time", "tx_type", "tx_status",
-                                                    "sender_address", "fee_rate", "nonce", "block_height"))
+    canon = clean_txs(txs.where("canonical"))
     return canon.groupBy(epoch_day("burn_block_time").alias("day"), "tx_type").agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("tx_status") == "success").alias("successful"),

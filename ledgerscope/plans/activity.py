@@ -261,8 +261,7 @@ FROM c JOIN z USING (cohort_week)
 """
 
 TX_TYPE_DAILY_SQL = f"""
-WITH t AS (SELECT DISTINCT tx_id, burn_block_time, tx_type, tx_status, sender_address, fee_rate, nonce, block_height
-           FROM txs WHERE canonical)
+WITH t AS (SELECT DISTINCT * FROM txs WHERE canonical)
 SELECT {_DAY} AS day, tx_type, count(*) AS transactions, count(*) FILTER (WHERE tx_status = 'success') AS successful,
        count(DISTINCT sender_address) AS senders, coalesce(CAST(sum(fee_rate) AS DOUBLE) / 1e6, 0.0) AS fees_stx
 FROM t GROUP BY 1, 2
