@@ -36,9 +36,13 @@ def volume_per_block(nft_events: DataFrame) -> DataFrame:
 
 
 def volume_per_day(per_block: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(day, volume): per-block volumes summed per UTC day of their canonical block."""
+    """(day, volume): per-block volumes summed per UTC day of their canonical block.
+
+    Block volumes are whole micro-STX over 10^6, so they are added as six-place decimals:
+    the total is exact and does not depend on the order in which tasks add them up."""
     timed = with_canonical_time(per_block, blocks)
-    return timed.groupBy(epoch_day("burn_block_time").alias("day")).agg(F.sum("volume").alias("volume"))
+    exact = F.sum(F.col("volume").cast("decimal(38,6)")).cast("double")
+    return timed.groupBy(epoch_day("burn_block_time").alias("day")).agg(exact.alias("volume"))
 
 
 def daily_floor(dated: DataFrame) -> DataFrame:

@@ -67,7 +67,10 @@ def transfer_usd_values(txs: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def whale_flow_daily_usd(events: DataFrame, blocks: DataFrame, rates: DataFrame, min_amount: int) -> DataFrame:
-    """(day, transfers, stx, usd) of canonical whale movements, valued at block time."""
+    """(day, transfers, stx, usd) of canonical whale movements, valued at block time.
+
+    The USD values are added as decimals held to nine places, so a day's total does not
+    depend on the order in which tasks add them up."""
     whales = whale_transfers(events.where("canonical"), min_amount).select("block_height", "amount")
     timed = with_canonical_time(whales, blocks)
     valued = asof_rate(timed, rates, "burn_block_time", "STX")
@@ -75,4 +78,5 @@ def whale_flow_daily_usd(events: DataFrame, blocks: DataFrame, rates: DataFrame,
     return (valued.groupBy(epoch_day("burn_block_time").alias("day"))
             .agg(F.count("*").alias("transfers"),
                  (F.sum(F.col("amount").cast("decimal(38,0)")).cast("double") / 1e6).alias("stx"),
-                 F.coalesce(F.sum(stx * F.col("rate")), F.lit(0.0)).alias("usd")))
+                 F.coalesce(F.sum((stx * F.col("rate")).cast("decimal(38,9)")).cast("double"),
+                            F.lit(0.0)).alias("usd")))

@@ -142,9 +142,10 @@ legs AS (SELECT block_height, miner, commits, sats, NULL AS ustx FROM spent
 v AS (SELECT l.*, b.burn_block_time, {_RATE.format(s='BTC')} AS btc_rate, {_RATE.format(s='STX')} AS stx_rate
       FROM legs l JOIN blocks b ON b.block_height = l.block_height AND b.canonical)
 SELECT miner, CAST(to_timestamp(burn_block_time) AS DATE) AS day, CAST(sum(commits) AS BIGINT) AS commits,
-       coalesce(CAST(sum(sats) AS DOUBLE) / 1e8, 0.0) AS btc_spent, coalesce(sum(sats / 1e8 * btc_rate), 0.0) AS usd_spent,
+       coalesce(CAST(sum(sats) AS DOUBLE) / 1e8, 0.0) AS btc_spent, coalesce(CAST(sum(CAST(sats / 1e8 * btc_rate AS DECIMAL(38,9))) AS DOUBLE), 0.0) AS usd_spent,
        count(ustx) AS blocks_won, coalesce(CAST(sum(ustx) AS DOUBLE) / 1e6, 0.0) AS stx_earned,
-       coalesce(sum(ustx / 1e6 * stx_rate), 0.0) AS usd_earned,
-       coalesce(sum(ustx / 1e6 * stx_rate), 0.0) - coalesce(sum(sats / 1e8 * btc_rate), 0.0) AS net_usd
+       coalesce(CAST(sum(CAST(ustx / 1e6 * stx_rate AS DECIMAL(38,9))) AS DOUBLE), 0.0) AS usd_earned,
+       coalesce(CAST(sum(CAST(ustx / 1e6 * stx_rate AS DECIMAL(38,9))) AS DOUBLE), 0.0)
+       - coalesce(CAST(sum(CAST(sats / 1e8 * btc_rate AS DECIMAL(38,9))) AS DOUBLE), 0.0) AS net_usd
 FROM v GROUP BY 1, 2
 """

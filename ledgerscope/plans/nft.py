@@ -153,7 +153,8 @@ FROM (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical) WHERE pri
 NFT_TRADE_VOLUME_PER_DAY_SQL = """
 WITH v AS (SELECT block_height, CAST(sum(price) AS DOUBLE) / 1e6 AS volume
            FROM (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical) WHERE price IS NOT NULL GROUP BY 1)
-SELECT DATE '1970-01-01' + CAST(b.burn_block_time // 86400 AS INTEGER) AS day, sum(volume) AS volume
+SELECT DATE '1970-01-01' + CAST(b.burn_block_time // 86400 AS INTEGER) AS day,
+       CAST(sum(CAST(volume AS DECIMAL(38,6))) AS DOUBLE) AS volume
 FROM v JOIN blocks b ON b.block_height = v.block_height AND b.canonical GROUP BY 1
 """
 

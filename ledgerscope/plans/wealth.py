@@ -221,7 +221,7 @@ WITH w AS (SELECT DISTINCT ON (tx_id, event_index) * FROM stx_events
 t AS (SELECT w.amount, b.burn_block_time FROM w JOIN blocks b ON b.block_height = w.block_height AND b.canonical),
 v AS (SELECT amount, burn_block_time, {_RATE.format(t='t.burn_block_time')} AS rate FROM t)
 SELECT DATE '1970-01-01' + CAST(burn_block_time // 86400 AS INTEGER) AS day, count(*) AS transfers,
-       CAST(sum(amount) AS DOUBLE) / 1e6 AS stx, coalesce(sum(amount / 1e6 * rate), 0) AS usd
+       CAST(sum(amount) AS DOUBLE) / 1e6 AS stx, coalesce(CAST(sum(CAST(amount / 1e6 * rate AS DECIMAL(38,9))) AS DOUBLE), 0) AS usd
 FROM v GROUP BY 1
 """
 
