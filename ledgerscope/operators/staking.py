@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import round_half_even, scale_units
-from ledgerscope.operators.temporal import asof_rate, latest_rate_at, with_cycle
+from ledgerscope.functions import epoch_day, round_half_even, scale_units
+from ledgerscope.operators.temporal import asof_rate, latest_rate_at, with_canonical_time, with_cycle
 
 
 def block_cycle_positions(blocks: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -70,6 +70,23 @@ def pool_totals(deposits: DataFrame) -> DataFrame:
         F.count("*").alias("cnt"))
 
 
+def pool_deposits_daily(deposits: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per pool and UTC day of the canonical block at the deposit's height: deposits, STX
+    deposited, distinct stackers and the pool's running STX total.
+
+    A pool taking a large share of deposits is folded per task before the (pool, day)
+    shuffle; the running total is a window over one row per pool and day.
+    """
+    timed = with_canonical_time(deposits.select("pool_address", "stacker_address", "amount", "block_height"), blocks)
+    daily = timed.groupBy(F.col("pool_address").alias("address"), epoch_day("burn_block_time").alias("day")).agg(
+        F.count("*").alias("deposits"),
+        F.sum(F.col("amount").cast("decimal(38,0)")).alias("micro"),
+        F.count_distinct("stacker_address").alias("stackers"))
+    running = Window.partitionBy("address").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("address", "day", "deposits", (F.col("micro").cast("double") / 1e6).alias("stx"), "stackers",
+                        (F.sum("micro").over(running).cast("double") / 1e6).alias("cumulative_stx"))
+
+
 def top_pools(deposits: DataFrame, names: DataFrame | None = None, k: int = 10) -> DataFrame:
     """The k pools with the largest deposits, display-named, with the number of pools."""
     totals = pool_totals(deposits)

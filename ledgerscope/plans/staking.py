@@ -102,6 +102,21 @@ SELECT c.cycle_no AS current_cycle_no, c.end_height - tip.h AS cycle_blocks_left
 FROM c, tip
 """
 
+def pool_deposits_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stacking pool and day: deposits, STX deposited, distinct stackers and the running total."""
+    lg = ledger(spark, base)
+    return staking.pool_deposits_daily(lg.pool_deposits, lg.blocks)
+
+
+POOL_DEPOSITS_DAILY_SQL = """
+WITH d AS (SELECT p.pool_address AS address, DATE '1970-01-01' + CAST(b.burn_block_time // 86400 AS INTEGER) AS day,
+                  count(*) AS deposits, sum(p.amount) AS micro, count(DISTINCT p.stacker_address) AS stackers
+           FROM pool_deposits p JOIN blocks b ON b.block_height = p.block_height AND b.canonical GROUP BY 1, 2)
+SELECT address, day, deposits, CAST(micro AS DOUBLE) / 1e6 AS stx, stackers,
+       CAST(sum(micro) OVER (PARTITION BY address ORDER BY day) AS DOUBLE) / 1e6 AS cumulative_stx
+FROM d
+"""
+
 POOL_TOTALS_SQL = """
 SELECT pool_address AS address, CAST(sum(amount) AS DECIMAL(38,0)) AS total, count(*) AS cnt
 FROM pool_deposits GROUP BY 1
