@@ -1,12 +1,14 @@
 """Wealth distribution over balance snapshots and over the token ledger.
 
 Gini and median are exact and distributed: balances are counted per distinct value, each
-value's rank offset comes from a running count inside log-scale value buckets plus the
-(small) per-bucket offsets, so no snapshot is ever sorted in a single task.
+value's rank offset comes from a running count inside value bands of similar size (edges
+from an approximate quantile sketch) plus the (small) per-band offsets, so no snapshot, and
+no dense stretch of values, is ever sorted in a single task.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ HIST_WIDTH_STX = 500
 HIST_TOP_STX = 10_000_000
 # Shift added to every tracked balance before the Gini sum, so zero balances still count.
 GINI_EPSILON = 1e-7
-# Resolution of the value buckets used for distributed ranks (64 per doubling).
-RANK_BUCKETS_PER_OCTAVE = 64
+# Value bands used for distributed ranks: each band's distinct values are ordered by one task.
+RANK_BANDS = 1024
 
 
 def one_balance_per_address(balances: DataFrame) -> DataFrame:
@@ -72,16 +74,32 @@ def nonzero_counts(per_address: DataFrame) -> DataFrame:
     return per_address.groupBy("snapshot_date").agg(F.count_if(F.col("balance") > 0).alias("nonzero_addresses"))
 
 
-def value_ranks(values: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+def rank_band_splits(values: DataFrame, value_col: str, bands: int = RANK_BANDS) -> list[float]:
+    """Edges of about ``bands`` value bands holding similar numbers of rows.
+
+    The edges are approximate quantiles (one mergeable sketch per task, merged once), so a
+    dense stretch of values gets many narrow bands and a sparse one few wide bands.  They are
+    returned as plain numbers: a value's band then depends on the value alone, and a
+    recomputed task puts every value in the same band again.
+    """
+    qs = [i / bands for i in range(1, bands)]
+    edges = values.agg(F.percentile_approx(F.col(value_col).cast("double"), qs, 10 * bands)).first()[0]
+    inner = sorted({e for e in (edges or []) if e is not None})
+    return [float("-inf"), *(inner or [0.0]), float("inf")]
+
+
+def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int = RANK_BANDS) -> DataFrame:
     """Per group ``keys`` and distinct value: m (its count), k (rows with a smaller value) and n.
 
-    The ordering window is partitioned by (keys, log-scale bucket of the value), and bucket
-    offsets come from a small per-bucket count table, so a snapshot never lands in one task.
+    Values are placed in bands of similar size (see :func:`rank_band_splits`); the ordering
+    window is partitioned by (keys, band), and band offsets come from a small per-band count
+    table.  However the values crowd, no task ranks more than about 1/bands of them.
     """
-    v = F.col(value_col)
-    bucket = F.when(v > 0, F.floor(F.log2(v.cast("double")) * RANK_BUCKETS_PER_OCTAVE)).otherwise(
-        F.lit(-1)).cast("long")
-    counts = values.groupBy(*keys, value_col).agg(F.count("*").alias("m")).withColumn("bucket", bucket)
+    splits = rank_band_splits(values, value_col, bands)
+    counts = values.groupBy(*keys, value_col).agg(F.count("*").alias("m"))
+    banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(
+        counts.withColumn("_value", F.col(value_col).cast("double")))
+    counts = banded.select(*keys, value_col, "m", F.col("_band").cast("long").alias("bucket"))
     per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("m").alias("bm"))
     before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (per_bucket

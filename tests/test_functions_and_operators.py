@@ -80,6 +80,26 @@ def test_concentration_matches_sorted_formula(spark):
     assert abs(row["median_balance"] - median) < 1e-6
 
 
+def test_value_ranks_with_crowded_values(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up balances: most distinct values crowd into one narrow stretch, a few lie far out,
+    # and some repeat; ranks must stay exact and the crowd must spread over many bands.
+    values = [10_000_000_000 + rng.randint(0, 5_000) for _ in range(2000)]
+    values += [rng.randint(10**10, 10**15) for _ in range(50)] + [10_000_000_123] * 30
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), v) for v in values], "d date, v long")
+    got = {r["v"]: (r["m"], r["k"], r["n"]) for r in wealth.value_ranks(df, ["d"], "v", bands=16).collect()}
+    want = {v: (values.count(v), sum(1 for x in values if x < v), len(values)) for v in set(values)}
+    assert got == want
+    splits = wealth.rank_band_splits(df, "v", 16)
+    crowd = [v for v in set(values) if 10_000_000_000 <= v <= 10_000_005_000]
+    per_band = {}
+    for v in crowd:
+        band = sum(1 for e in splits[1:-1] if e <= v)
+        per_band[band] = per_band.get(band, 0) + 1
+    assert len(per_band) >= 8 and max(per_band.values()) < len(crowd) / 4
+
+
 def test_concentration_odd_count_and_empty(spark):
     per = _per_address(spark, [10000, 20000, 30000])
     assert wealth.concentration(per).first()["median_balance"] == 20000
