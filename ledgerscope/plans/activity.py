@@ -22,11 +22,12 @@ def _run_date(run_date, table: DataFrame) -> dt.date:
 
 def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GENESIS,
                            run_date: dt.date | None = None, publish: bool = True) -> DataFrame:
-    """Daily transaction counts from genesis through the run date (default: the newest day in
-    ``txs``), zero-filled and thinned to every second day plus the last.  Publishes the series
-    as one keyed JSON document {day: count}."""
+    """Daily transaction counts from genesis through the run date (default: the day of the
+    newest block, read from the small block table rather than the transaction table), zero-filled
+    and thinned to every second day plus the last.  Publishes the series as one keyed JSON
+    document {day: count}."""
     lg = ledger(spark, base)
-    d = _run_date(run_date, lg.txs)
+    d = _run_date(run_date, lg.blocks)
     series = act.zero_filled(spark, act.daily_tx_counts(lg.txs, genesis, d), "tx_count", genesis, d)
     out = every_nth(series, "day", genesis, d, 2)
     if publish:
@@ -164,7 +165,7 @@ _DAY = "(DATE '1970-01-01' + CAST(burn_block_time // 86400 AS INTEGER))"
 
 DAILY_TRANSACTIONS_SQL = f"""
 WITH t AS (SELECT DISTINCT * FROM txs),
-p AS (SELECT DATE '2024-01-01' AS g, (SELECT max({_DAY}) FROM txs) AS d),
+p AS (SELECT DATE '2024-01-01' AS g, (SELECT max({_DAY}) FROM blocks) AS d),
 c AS (SELECT {_DAY} AS day, count(*) AS n FROM t GROUP BY 1),
 s AS (SELECT CAST(x AS DATE) AS day FROM p, generate_series(p.g, p.d, INTERVAL 1 DAY) AS g(x))
 SELECT s.day, CAST(coalesce(c.n, 0) AS BIGINT) AS tx_count
