@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
@@ -10,9 +12,10 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructField, Stru
 from ledgerscope import schemas
 from ledgerscope.functions import epoch_day
 from ledgerscope.operators import wealth
-from ledgerscope.plans.common import ledger, publish_root, state_root
+from ledgerscope.operators.temporal import as_date
+from ledgerscope.plans.common import last_day, ledger, publish_root, state_root
 from ledgerscope.session import path_exists
-from ledgerscope.sinks import latest_snapshot, read_or_empty
+from ledgerscope.sinks import latest_snapshot, publish_dated, read_or_empty
 
 # Columns a transaction row must carry to be loaded; rows missing any are quarantined.
 REQUIRED_TX_COLUMNS = ("tx_id", "block_height", "burn_block_time", "canonical", "tx_type", "sender_address")
@@ -81,15 +84,35 @@ def sync_sanity_check_job(spark: SparkSession, base: str, checkpoint: str | None
     return spark.read.schema(CHECK_SCHEMA).parquet(f"{state}/sync_check")
 
 
-def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Publish the balance histogram and per-address balances for every snapshot date as
-    dated datasets, then expose each dataset's newest date as its latest form.
+# Daily series published as one dated snapshot per run date.
+DATED_SERIES = ("daily_txs", "addx_growth", "addx_dailyactive", "stx_stacked_over_time")
+# Balance datasets published for every snapshot date.
+DATED_BALANCES = ("wallet_balances", "wallet_balances_raw")
+
+
+def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None = None,
+                                run_date: dt.date | None = None) -> DataFrame:
+    """Publish the dated datasets and expose each one's newest date as its latest form.
 
-    Returns one row per dataset: its latest run date and row count.  Republishing an older
-    date (a backfill) leaves the latest form where it is.
+    The four daily series (transactions, address growth, active addresses, stacked STX) are
+    written as the snapshot of the run date (default: the newest block day); the balance
+    histogram and per-address balances are written for every snapshot date.  Returns one row
+    per dataset: its latest run date and row count.  Republishing an older date (a backfill)
+    leaves the latest form where it is.
     """
+    from ledgerscope.plans import activity, staking
     root = root or f"{publish_root(spark, base)}/dated"
-    per = wealth.one_balance_per_address(ledger(spark, base).balances)
+    lg = ledger(spark, base)
+    d = as_date(run_date) if run_date is not None else last_day(lg.blocks)
+    series = {
+        "daily_txs": activity.daily_transactions_job(spark, base, run_date=d, publish=False),
+        "addx_growth": activity.address_growth_job(spark, base, run_date=d, publish=False),
+        "addx_dailyactive": activity.daily_active_addresses_job(spark, base, run_date=d),
+        "stx_stacked_over_time": staking.stacked_over_time_job(spark, base),
+    }
+    for name in DATED_SERIES:
+        publish_dated(series[name], root, name, d)
+    per = wealth.one_balance_per_address(lg.balances)
     hist = wealth.balance_histogram_by(per, "snapshot_date").withColumnRenamed("snapshot_date", "run_date")
     raw = (per.select(F.col("snapshot_date").alias("run_date"), "address", (F.col("balance") / 1e6).alias("stx"))
            .repartitionByRange("run_date", "address"))
@@ -97,9 +120,10 @@ def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(f"{root}/{name}"))
     out = None
-    for name in ("wallet_balances", "wallet_balances_raw"):
-        latest = latest_snapshot(spark, root, name).groupBy("run_date").agg(F.count("*").alias("rows"))
-        part = latest.select(F.lit(name).alias("dataset"), F.col("run_date").alias("latest_run_date"), "rows")
+    for name in (*DATED_SERIES, *DATED_BALANCES):
+        latest = latest_snapshot(spark, root, name).agg(
+            F.max("run_date").alias("latest_run_date"), F.count("*").alias("rows"))
+        part = latest.select(F.lit(name).alias("dataset"), "latest_run_date", "rows")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.operators import nft
-from ledgerscope.plans import loads, wealth as wealth_jobs
+from ledgerscope.plans import activity as activity_jobs, loads, wealth as wealth_jobs
 from ledgerscope.sinks import (history_insert_if_absent, latest_snapshot, publish_dated, replace_snapshot,
                                write_keyed_json)
 from tests.conftest import data_dir
@@ -135,6 +135,20 @@ def test_latest_snapshot_ignores_backfill(spark, scratch):
     assert [(r["x"], str(r["run_date"])) for r in latest] == [(2, "2024-01-07")]
 
 
+def test_publish_latest_datasets_backfill_keeps_latest(spark, scratch):
+    base = data_dir("sf0.001")
+    first = {r["dataset"]: r for r in loads.publish_latest_datasets_job(spark, base, root=scratch).collect()}
+    assert set(first) == {*loads.DATED_SERIES, *loads.DATED_BALANCES}
+    newest = first["daily_txs"]["latest_run_date"]
+    backfill = newest - dt.timedelta(days=5)
+    again = {r["dataset"]: r for r in loads.publish_latest_datasets_job(spark, base, root=scratch, run_date=backfill).collect()}
+    for name in loads.DATED_SERIES:
+        assert again[name]["latest_run_date"] == newest
+        assert again[name]["rows"] == first[name]["rows"]
+    growth = activity_jobs.address_growth_job(spark, base, run_date=newest, publish=False).count()
+    assert first["addx_growth"]["rows"] == growth
+
+
 def test_ledger_load_rerun_is_stable(spark, scratch):
     base = data_dir("odd")
     first = loads.ledger_load_job(spark, base, f"{scratch}/txs", f"{scratch}/bad")
