@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerscope import schemas
 from ledgerscope.functions import epoch_day, timestamp_day
 from ledgerscope.operators.activity import event_parties
+from ledgerscope.operators.temporal import bounded_broadcast
 from ledgerscope.plans.common import source_key
 from ledgerscope.session import path_exists, work_dir
 from ledgerscope.sources.tables import read_table, stream_table
@@ -68,8 +69,9 @@ def _dated_parties(spark: SparkSession, base: str) -> DataFrame:
     events = stream_table(spark, base, "stx_events").select("block_height", "sender", "recipient")
     canon = read_table(spark, base, "blocks").where("canonical").select(
         "block_height", epoch_day("burn_block_time").alias("day"))
-    # Stream-static join: the block dimension is static and small next to the event stream.
-    return event_parties(events.join(F.broadcast(canon), "block_height"), "day")
+    # Stream-static join: the block dimension is static and grows with the chain's length; it
+    # is broadcast only after a count shows it fits, else the join shuffles.
+    return event_parties(events.join(bounded_broadcast(canon), "block_height"), "day")
 
 
 def daily_active_updates(parties: DataFrame) -> DataFrame:
