@@ -96,22 +96,46 @@ def stream_microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
     return _latest_per_key(spark, out, "day date, microblock_count bigint", ["day"], "microblock_count")
 
 
-def trailing_24h_updates(txs: DataFrame) -> DataFrame:
-    """Streaming counts in 24-hour windows sliding every 30 minutes."""
-    w = F.window(F.timestamp_seconds("burn_block_time"), "24 hours", "30 minutes")
-    return (txs.dropDuplicates().groupBy(w.alias("w")).agg(F.count("*").alias("tx_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tx_count"))
+# A sliding window of WINDOW_SECONDS that advances every SLICE_SECONDS is the sum of the
+# WINDOW_SECONDS / SLICE_SECONDS slices it covers.
+SLICE_SECONDS = 1800
+WINDOW_SECONDS = 86400
+
+
+def slice_count_updates(txs: DataFrame) -> DataFrame:
+    """Streaming (slice, tx_count) per 30-minute slice of burn_block_time (epoch seconds of
+    its start); exact repeated rows once, every row however late.
+
+    Each row updates one slice, not the 48 sliding windows it falls in, so the state store
+    does 1/48 of the work a sliding-window aggregation would.
+    """
+    start = (F.floor(F.col("burn_block_time") / SLICE_SECONDS) * SLICE_SECONDS).cast("long")
+    return txs.dropDuplicates().groupBy(start.alias("slice")).agg(F.count("*").alias("tx_count"))
+
+
+def trailing_windows(slices: DataFrame) -> DataFrame:
+    """(window_start, window_end, tx_count) of every 24-hour window [e - 86400, e), e a
+    multiple of 30 minutes, that holds at least one transaction, from per-slice counts.
+
+    A slice starting at s lies in the windows ending at s + 1800, ..., s + 86400; the slice
+    table has one row per 30 minutes of history, so this expansion stays small.
+    """
+    steps = F.explode(F.sequence(F.lit(1), F.lit(WINDOW_SECONDS // SLICE_SECONDS))).alias("k")
+    ends = slices.select("slice", "tx_count", steps).select(
+        (F.col("slice") + F.col("k") * SLICE_SECONDS).alias("e"), "tx_count")
+    return ends.groupBy("e").agg(F.sum("tx_count").alias("tx_count")).select(
+        F.timestamp_seconds(F.col("e") - WINDOW_SECONDS).alias("window_start"),
+        F.timestamp_seconds("e").alias("window_end"), F.col("tx_count").cast("long").alias("tx_count"))
 
 
 def stream_trailing_24h_txs_job(spark: SparkSession, base: str) -> DataFrame:
     """Transactions in sliding 24-hour windows advancing every 30 minutes, from the
-    transaction table read as a stream."""
-    out = run_updates(spark, trailing_24h_updates(stream_table(spark, base, "txs")),
-                      stream_root(spark, base, "trailing_24h_txs"))
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tx_count bigint")
-    rows = spark.read.parquet(out)
-    return rows.groupBy("window_start", "window_end").agg(F.max_by("tx_count", "batch_id").alias("tx_count"))
+    transaction table read as a stream: the stream keeps per-slice counts, and the windows
+    are summed from the newest count of each slice."""
+    out = run_updates(spark, slice_count_updates(stream_table(spark, base, "txs")),
+                      stream_root(spark, base, "trailing_24h_slices"))
+    slices = _latest_per_key(spark, out, "slice bigint, tx_count bigint", ["slice"], "tx_count")
+    return trailing_windows(slices)
 
 
 def stream_address_first_seen_job(spark: SparkSession, base: str) -> DataFrame:

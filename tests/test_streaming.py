@@ -39,10 +39,21 @@ def _batch_daily(spark, base):
     return txs.groupBy(epoch_day("burn_block_time").alias("day")).agg(F.count("*").alias("tx_count"))
 
 
+def _batch_trailing(spark, base):
+    """Sliding 24-hour windows every 30 minutes straight from Spark's window function."""
+    from ledgerscope.sources.tables import read_table
+    from pyspark.sql import functions as F
+    txs = read_table(spark, base, "txs").distinct()
+    w = F.window(F.timestamp_seconds("burn_block_time"), "24 hours", "30 minutes")
+    return txs.groupBy(w.alias("w")).agg(F.count("*").alias("n")).select("w.start", "w.end", "n")
+
+
 def test_streams_catch_late_files_and_restart(spark, scratch):
     base, held = _split_source(scratch)
     first = rows_of(jobs.stream_daily_tx_counts_job(spark, base).collect())
     assert first == rows_of(_batch_daily(spark, base).collect())
+    trailing = rows_of(jobs.stream_trailing_24h_txs_job(spark, base).collect())
+    assert trailing == rows_of(_batch_trailing(spark, base).collect())
     jobs.stream_daily_active_addresses_job(spark, base).collect()
     jobs.stream_address_first_seen_job(spark, base).collect()
     jobs.stream_price_ingest_job(spark, base).collect()
@@ -53,6 +64,8 @@ def test_streams_catch_late_files_and_restart(spark, scratch):
     assert daily == rows_of(_batch_daily(spark, base).collect())
     again = rows_of(jobs.stream_daily_tx_counts_job(spark, base).collect())
     assert again == daily
+    trailing = rows_of(jobs.stream_trailing_24h_txs_job(spark, base).collect())
+    assert trailing == rows_of(_batch_trailing(spark, base).collect())
     rates = jobs.stream_price_ingest_job(spark, base)
     assert rates.count() == rates.select("symbol", "unix_timestamp").distinct().count()
     first_seen = rows_of(jobs.stream_address_first_seen_job(spark, base).collect())
