@@ -115,6 +115,15 @@ def nested_lookup(map_col, key, field: str) -> Column:
     return F.try_element_at(_col(map_col), _col(key).cast("string")).getField(field)
 
 
+def exact_sum(c, places: int = 9) -> Column:
+    """Aggregate: sum of a double column held as decimals to ``places`` places, as a double.
+
+    The decimal total does not depend on the order in which tasks add the values, so the
+    result is the same however the data is partitioned.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{places})")).cast("double")
+
+
 def day_spine(start, end) -> Column:
     """Every date in the closed range [start, end]; empty when start > end."""
     start, end = _col(start), _col(end)
@@ -126,4 +135,4 @@ __all__ = ["MICRO_PER_STX", "SATS_PER_BTC", "SECONDS_PER_DAY", "ALL_TIME_END", "
            "timestamp_day", "date_epoch", "format_epoch", "day_start",
            "millis_to_seconds", "scale_units", "round_half_even", "split_asset_id",
            "event_type_label", "cycle_phase", "parse_percent", "tx_link", "ratio", "nvt",
-           "nested_lookup", "day_spine", "PREPARE_BLOCKS", "BURN_BLOCKS"]
+           "nested_lookup", "exact_sum", "day_spine", "PREPARE_BLOCKS", "BURN_BLOCKS"]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import SATS_PER_BTC, epoch_day, round_half_even, scale_units
+from ledgerscope.functions import SATS_PER_BTC, epoch_day, exact_sum, round_half_even, scale_units
 from ledgerscope.operators.temporal import asof_rate, with_canonical_time
 from ledgerscope.sources.tables import clean_commits
 
@@ -90,12 +90,6 @@ def miner_economics(commits: DataFrame, block_info: DataFrame) -> DataFrame:
                       (F.coalesce("wins", F.lit(0)) / F.col("heights")).alias("win_rate"))
 
 
-def _exact_sum(usd: Column) -> Column:
-    """Sum of USD values held to nine places as decimals, so the total does not depend on
-    the order in which tasks add them up."""
-    return F.sum(usd.cast("decimal(38,9)")).cast("double")
-
-
 def miner_economics_daily(commits: DataFrame, block_info: DataFrame, chain_blocks: DataFrame,
                           rates: DataFrame) -> DataFrame:
     """Per miner and UTC day of the canonical block: commits, BTC spent (commits plus gas fees),
@@ -125,10 +119,10 @@ def miner_economics_daily(commits: DataFrame, block_info: DataFrame, chain_block
     daily = valued.groupBy("miner", epoch_day("burn_block_time").alias("day")).agg(
         F.sum("commits").cast("long").alias("commits"),
         F.coalesce(F.sum("sats").cast("double") / SATS_PER_BTC, F.lit(0.0)).alias("btc_spent"),
-        F.coalesce(_exact_sum(btc * F.col("btc_rate")), F.lit(0.0)).alias("usd_spent"),
+        F.coalesce(exact_sum(btc * F.col("btc_rate")), F.lit(0.0)).alias("usd_spent"),
         F.count("ustx").alias("blocks_won"),
         F.coalesce(F.sum("ustx").cast("double") / 1e6, F.lit(0.0)).alias("stx_earned"),
-        F.coalesce(_exact_sum(stx * F.col("stx_rate")), F.lit(0.0)).alias("usd_earned"))
+        F.coalesce(exact_sum(stx * F.col("stx_rate")), F.lit(0.0)).alias("usd_earned"))
     return daily.withColumn("net_usd", F.col("usd_earned") - F.col("usd_spent"))
 
 

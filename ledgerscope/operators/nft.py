@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import epoch_day, round_half_even, split_asset_id
+from ledgerscope.functions import epoch_day, exact_sum, round_half_even, split_asset_id
 from ledgerscope.operators.temporal import date_lit, with_canonical_time
 from ledgerscope.sources.tables import clean_nft_events
 
@@ -41,8 +41,7 @@ def volume_per_day(per_block: DataFrame, blocks: DataFrame) -> DataFrame:
     Block volumes are whole micro-STX over 10^6, so they are added as six-place decimals:
     the total is exact and does not depend on the order in which tasks add them up."""
     timed = with_canonical_time(per_block, blocks)
-    exact = F.sum(F.col("volume").cast("decimal(38,6)")).cast("double")
-    return timed.groupBy(epoch_day("burn_block_time").alias("day")).agg(exact.alias("volume"))
+    return timed.groupBy(epoch_day("burn_block_time").alias("day")).agg(exact_sum("volume", 6).alias("volume"))
 
 
 def daily_floor(dated: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import epoch_day, event_type_label, round_half_even, scale_units, tx_link
+from ledgerscope.functions import epoch_day, event_type_label, exact_sum, round_half_even, scale_units, tx_link
 from ledgerscope.operators.temporal import asof_rate, top_k_distinct, with_canonical_time
 from ledgerscope.sources.tables import clean_stx_events, clean_txs
 
@@ -78,5 +78,4 @@ def whale_flow_daily_usd(events: DataFrame, blocks: DataFrame, rates: DataFrame,
     return (valued.groupBy(epoch_day("burn_block_time").alias("day"))
             .agg(F.count("*").alias("transfers"),
                  (F.sum(F.col("amount").cast("decimal(38,0)")).cast("double") / 1e6).alias("stx"),
-                 F.coalesce(F.sum((stx * F.col("rate")).cast("decimal(38,9)")).cast("double"),
-                            F.lit(0.0)).alias("usd")))
+                 F.coalesce(exact_sum(stx * F.col("rate")), F.lit(0.0)).alias("usd")))
