@@ -139,6 +139,21 @@ def tx_type_daily(txs: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("fee_rate").cast("decimal(38,0)")).cast("double") / 1e6, F.lit(0.0)).alias("fees_stx"))
 
 
+def fee_rate_daily(txs: DataFrame) -> DataFrame:
+    """Per UTC day over canonical transactions with a known fee (exact copies once): count,
+    median and 90th percentile fee, and total fees, all in STX.
+
+    The percentiles are exact; each task folds its fees into per-value counts before the
+    shuffle on day, so a busy day moves distinct fee values rather than transactions.
+    """
+    fees = clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()))
+    return fees.groupBy(epoch_day("burn_block_time").alias("day")).agg(
+        F.count("*").alias("transactions"),
+        (F.percentile("fee_rate", 0.5) / 1e6).alias("median_fee_stx"),
+        (F.percentile("fee_rate", 0.9) / 1e6).alias("p90_fee_stx"),
+        (F.sum(F.col("fee_rate").cast("decimal(38,0)")).cast("double") / 1e6).alias("total_fees_stx"))
+
+
 def approx_daily_active_addresses(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(day, active_addresses) estimated with HyperLogLog++ at relative standard deviation rsd.
 

@@ -158,6 +158,11 @@ def tx_type_daily_job(spark: SparkSession, base: str) -> DataFrame:
     return act.tx_type_daily(ledger(spark, base).txs)
 
 
+def fee_rate_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: transactions with a fee, median and 90th percentile fee, and total fees in STX."""
+    return act.fee_rate_daily(ledger(spark, base).txs)
+
+
 # DuckDB statements that state what the jobs above return, with the same defaults, over
 # views named after the tables.  Used by the tests as an independent check.
 
@@ -267,3 +272,10 @@ SELECT {_DAY} AS day, tx_type, count(*) AS transactions, count(*) FILTER (WHERE
        count(DISTINCT sender_address) AS senders, coalesce(CAST(sum(fee_rate) AS DOUBLE) / 1e6, 0.0) AS fees_stx
 FROM t GROUP BY 1, 2
 """
+
+FEE_RATE_DAILY_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM txs WHERE canonical AND fee_rate IS NOT NULL)
+SELECT {_DAY} AS day, count(*) AS transactions, quantile_cont(fee_rate, 0.5) / 1e6 AS median_fee_stx,
+       quantile_cont(fee_rate, 0.9) / 1e6 AS p90_fee_stx, CAST(sum(fee_rate) AS DOUBLE) / 1e6 AS total_fees_stx
+FROM t GROUP BY 1
+"""
