@@ -147,11 +147,12 @@ def fee_rate_daily(txs: DataFrame) -> DataFrame:
     shuffle on day, so a busy day moves distinct fee values rather than transactions.
     """
     fees = clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()))
-    return fees.groupBy(epoch_day("burn_block_time").alias("day")).agg(
+    daily = fees.groupBy(epoch_day("burn_block_time").alias("day")).agg(
         F.count("*").alias("transactions"),
-        (F.percentile("fee_rate", 0.5) / 1e6).alias("median_fee_stx"),
-        (F.percentile("fee_rate", 0.9) / 1e6).alias("p90_fee_stx"),
+        F.percentile("fee_rate", [0.5, 0.9]).alias("q"),  # one value-count map serves both
         (F.sum(F.col("fee_rate").cast("decimal(38,0)")).cast("double") / 1e6).alias("total_fees_stx"))
+    return daily.select("day", "transactions", (F.get("q", 0) / 1e6).alias("median_fee_stx"),
+                        (F.get("q", 1) / 1e6).alias("p90_fee_stx"), "total_fees_stx")
 
 
 def approx_daily_active_addresses(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
