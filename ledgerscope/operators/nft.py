@@ -121,15 +121,21 @@ def holder_concentration(dated: DataFrame, day: dt.date, k: int = 10,
     counts = (tokens.where(F.col("s.h").isNotNull())
               .groupBy(ASSET, F.col("s.h").alias("holder")).agg(F.count("*").alias("tokens")))
     order = [F.desc("tokens"), F.asc("holder")]
-    salted = counts.withColumn("bucket", F.pmod(F.xxhash64("holder"), F.lit(buckets)))
-    local = (salted.withColumn("r", F.row_number().over(Window.partitionBy(ASSET, "bucket").orderBy(*order)))
+    in_bucket = Window.partitionBy(ASSET, "bucket")
+    # Each bucket keeps its k best holders and carries its own holder and token totals, so
+    # the whole answer comes from one pass over the holder counts.
+    local = (counts.withColumn("bucket", F.pmod(F.xxhash64("holder"), F.lit(buckets)))
+             .select("*", F.row_number().over(in_bucket.orderBy(*order)).alias("r"),
+                     F.count("*").over(in_bucket).alias("bucket_holders"),
+                     F.sum("tokens").over(in_bucket).alias("bucket_tokens"))
              .where(F.col("r") <= k))
-    top = (local.withColumn("r", F.row_number().over(Window.partitionBy(ASSET).orderBy(*order)))
-           .where(F.col("r") <= k).groupBy(ASSET).agg(F.sum("tokens").alias("top_holder_tokens")))
-    totals = counts.groupBy(ASSET).agg(F.count("*").alias("holders"), F.sum("tokens").alias("tokens_held"))
-    return totals.join(top, ASSET).select(
-        ASSET, "holders", "tokens_held", F.col("top_holder_tokens").cast("long").alias("top_holder_tokens"),
-        (F.col("top_holder_tokens") / F.col("tokens_held")).alias("top_share"))
+    ranked = local.withColumn("r_all", F.row_number().over(Window.partitionBy(ASSET).orderBy(*order)))
+    first = F.col("r") == 1
+    out = ranked.groupBy(ASSET).agg(
+        F.sum(F.when(first, F.col("bucket_holders"))).cast("long").alias("holders"),
+        F.sum(F.when(first, F.col("bucket_tokens"))).cast("long").alias("tokens_held"),
+        F.sum(F.when(F.col("r_all") <= k, F.col("tokens"))).cast("long").alias("top_holder_tokens"))
+    return out.withColumn("top_share", F.col("top_holder_tokens") / F.col("tokens_held"))
 
 
 def supply(nft_events: DataFrame) -> DataFrame:
