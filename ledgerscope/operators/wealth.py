@@ -29,8 +29,11 @@ RANK_BANDS = 1024
 
 
 def one_balance_per_address(balances: DataFrame) -> DataFrame:
-    """(snapshot_date, address, balance): the largest non-null balance of each address per date."""
-    return (balances.where(F.col("balance").isNotNull())
+    """(snapshot_date, address, balance): the largest non-null balance of each address per date.
+
+    Rows without a date are left out; the explicit test also keeps jobs that join several
+    results of this frame on the date sharing one shuffle of it."""
+    return (balances.where(F.col("balance").isNotNull() & F.col("snapshot_date").isNotNull())
             .groupBy("snapshot_date", "address").agg(F.max("balance").alias("balance")))
 
 
@@ -99,7 +102,10 @@ def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int =
     counts = values.groupBy(*keys, value_col).agg(F.count("*").alias("m"))
     banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(
         counts.withColumn("_value", F.col(value_col).cast("double")))
-    counts = banded.select(*keys, value_col, "m", F.col("_band").cast("long").alias("bucket"))
+    # Bands are never null; saying so keeps both uses of the counts below identical (the join
+    # would otherwise add the test to one of them only), so their shuffle runs once.
+    counts = (banded.select(*keys, value_col, "m", F.col("_band").cast("long").alias("bucket"))
+              .where(F.col("bucket").isNotNull()))
     per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("m").alias("bm"))
     before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (per_bucket
