@@ -64,13 +64,29 @@ def _holder() -> F.Column:
     return F.when((F.col("asset_event_type") != "burn") & F.col("recipient").isNotNull(), F.col("recipient"))
 
 
-def holders_daily(dated: DataFrame) -> DataFrame:
+def collection_spans(nft_events: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(asset_identifier, first, last): each collection's first event day and the last event
+    day of the table, over canonical events dated by their canonical block.
+
+    Copies change neither a first nor a last day, so no de-duplication is needed: each task
+    folds its events to one row per collection before the shuffle, and the table-wide last
+    day is a window over one row per collection.
+    """
+    ev = with_canonical_time(nft_events.where("canonical").select(ASSET, "block_height"), blocks)
+    day = epoch_day("burn_block_time")
+    per = ev.groupBy(ASSET).agg(F.min(day).alias("first"), F.max(day).alias("last_of_asset"))
+    return per.select(ASSET, "first", F.max("last_of_asset").over(Window.partitionBy()).alias("last"))
+
+
+def holders_daily(dated: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """(asset_identifier, day, holders) for every day from a collection's first event day to
     the last event day of the table.
 
     Works on changes only: each token's end-of-day holder, the holder changes between its
     event days, per-holder token counts, and the days a holder starts or stops holding.
     Rows grow with events, not with tokens times days, until the final per-day spine.
+    ``spans`` (from :func:`collection_spans`) gives the spine's bounds from a cheaper pass;
+    without it they are read from ``dated``.
     """
     tokens = dated.groupBy(ASSET, "token_id", "day").agg(
         F.max_by(F.struct(_holder().alias("h")), _order()).alias("s")).select(ASSET, "token_id", "day", "s.h")
@@ -87,9 +103,10 @@ def holders_daily(dated: DataFrame) -> DataFrame:
     trans = (held.select(ASSET, "day", (F.when((before <= 0) & (F.col("cnt") > 0), 1)
                                         .when((before > 0) & (F.col("cnt") <= 0), -1).otherwise(0)).alias("t"))
              .groupBy(ASSET, "day").agg(F.sum("t").alias("dh")))
-    last = dated.agg(F.max("day")).scalar()
-    spine = dated.groupBy(ASSET).agg(F.min("day").alias("first")).select(
-        ASSET, F.explode(F.sequence("first", last)).alias("day"))
+    if spans is None:
+        last = dated.agg(F.max("day")).scalar()
+        spans = dated.groupBy(ASSET).agg(F.min("day").alias("first"), last.alias("last"))
+    spine = spans.select(ASSET, F.explode(F.sequence("first", "last")).alias("day"))
     running = Window.partitionBy(ASSET).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (spine.join(trans, [ASSET, "day"], "left")
             .select(ASSET, "day", F.sum(F.coalesce("dh", F.lit(0))).over(running).cast("long").alias("holders")))

@@ -91,14 +91,17 @@ def rank_band_splits(values: DataFrame, value_col: str, bands: int = RANK_BANDS)
     return [float("-inf"), *(inner or [0.0]), float("inf")]
 
 
-def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int = RANK_BANDS) -> DataFrame:
+def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int = RANK_BANDS,
+                like: DataFrame | None = None) -> DataFrame:
     """Per group ``keys`` and distinct value: m (its count), k (rows with a smaller value) and n.
 
     Values are placed in bands of similar size (see :func:`rank_band_splits`); the ordering
     window is partitioned by (keys, band), and band offsets come from a small per-band count
     table.  However the values crowd, no task ranks more than about 1/bands of them.
+    ``like`` is a cheaper frame with about the same values (e.g. the raw rows before
+    de-duplication) to draw the band edges from; the ranks are exact either way.
     """
-    splits = rank_band_splits(values, value_col, bands)
+    splits = rank_band_splits(values if like is None else like, value_col, bands)
     counts = values.groupBy(*keys, value_col).agg(F.count("*").alias("m"))
     banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(
         counts.withColumn("_value", F.col(value_col).cast("double")))
@@ -119,14 +122,17 @@ def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int =
 
 
 def concentration(per_address: DataFrame, floor_stx: int = TRACKED_FLOOR_STX,
-                  whale_stx: int = WHALE_FLOOR_STX) -> DataFrame:
+                  whale_stx: int = WHALE_FLOOR_STX, raw: DataFrame | None = None) -> DataFrame:
     """Per snapshot: Gini (2 places), median and whale percent of tracked balances in STX.
 
     Gini of x = b + 1e-7 sorted ascending is sum((2i - n - 1) x_i) / (n sum x_i); for a value
-    held by m rows after k smaller ones its rows contribute m (2k + m - n) x.
+    held by m rows after k smaller ones its rows contribute m (2k + m - n) x.  ``raw`` (the
+    balance rows ``per_address`` was built from) lets the rank bands be drawn without a
+    second de-duplicating shuffle.
     """
     key = ["snapshot_date"]
-    r = value_ranks(tracked(per_address, floor_stx), key, "balance")
+    like = tracked(raw.where(F.col("balance").isNotNull()), floor_stx) if raw is not None else None
+    r = value_ranks(tracked(per_address, floor_stx), key, "balance", like=like)
     b = F.col("balance") / float(MICRO_PER_STX)
     x = b + GINI_EPSILON
     m, k, n = F.col("m"), F.col("k"), F.col("n")

@@ -52,7 +52,8 @@ def nft_collection_daily_stats_job(spark: SparkSession, base: str) -> DataFrame:
 
 def nft_holders_daily_job(spark: SparkSession, base: str) -> DataFrame:
     """Distinct holders per collection at the end of each day."""
-    return nft.holders_daily(_dated(spark, base))
+    lg = ledger(spark, base)
+    return nft.holders_daily(nft.dated_events(lg.nft_events, lg.blocks), nft.collection_spans(lg.nft_events, lg.blocks))
 
 
 def nft_supply_history_job(spark: SparkSession, base: str, run_date: dt.date | None = None,

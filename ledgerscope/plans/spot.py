@@ -32,7 +32,8 @@ def spot_stats(lg, now: int, apy_text: str | None = None) -> DataFrame:
     per = wealth.one_balance_per_address(lg.balances)
     newest = per.agg(F.max("snapshot_date")).scalar()
     latest = per.where(F.col("snapshot_date") == newest)
-    conc = one_row(wealth.concentration(latest).drop("snapshot_date"))
+    raw = lg.balances.where(F.col("snapshot_date") == newest)
+    conc = one_row(wealth.concentration(latest, raw=raw).drop("snapshot_date"))
     nonzero = latest.agg(F.count_if(F.col("balance") > 0).alias("nonzero_bal_addx"))
     whale = one_row(whales.latest_whale_tx(txs, WHALE_MIN_AMOUNT).drop("tx_id"))
     quotes = pl.spot_quotes(lg.payloads)

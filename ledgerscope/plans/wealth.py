@@ -69,8 +69,9 @@ def nonzero_balances_over_time_job(spark: SparkSession, base: str, start: dt.dat
 
 def wealth_concentration_job(spark: SparkSession, base: str) -> DataFrame:
     """Per snapshot: funded addresses, and Gini, median and whale share of tracked balances."""
-    per = wealth.one_balance_per_address(ledger(spark, base).balances)
-    return (wealth.nonzero_counts(per).join(wealth.concentration(per), "snapshot_date", "left")
+    balances = ledger(spark, base).balances
+    per = wealth.one_balance_per_address(balances)
+    return (wealth.nonzero_counts(per).join(wealth.concentration(per, raw=balances), "snapshot_date", "left")
             .select("snapshot_date", "nonzero_addresses", "gini", "median_balance", "whale_percent"))
 
 
