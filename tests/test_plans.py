@@ -38,3 +38,23 @@ def test_day_map_is_broadcast_when_small(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     small = temporal.bounded_broadcast(blocks, max_rows=10)
     assert "broadcast" not in small._jdf.queryExecution().logical().toString().lower()
+
+
+def _final_plan(df) -> str:
+    """The executed plan after the query ran, so adaptive execution has settled its stages."""
+    df.collect()
+    plan = _plan(df)
+    return plan.split("== Initial Plan ==")[0]
+
+
+def test_wealth_branches_share_their_shuffles(spark):
+    plan = _final_plan(wealth_jobs.wealth_concentration_job(spark, data_dir("sf0.001")))
+    assert plan.count("ReusedExchange") >= 2
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_holder_concentration_counts_holders_once(spark):
+    from ledgerscope.plans import nft as nft_jobs
+    plan = _final_plan(nft_jobs.nft_holder_concentration_job(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(asset_identifier") == 4
+    assert "holder" in plan and plan.count("FileScan parquet [event_id") == 1
