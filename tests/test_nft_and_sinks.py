@@ -64,6 +64,18 @@ def test_holders_daily_matches_simulation(spark):
         assert at == {a: v for (a, d), v in _simulate(rows).items() if d == last}
 
 
+def test_collection_spans_match_deduplicated_events(spark):
+    from pyspark.sql import functions as F
+    from ledgerscope.sources.tables import read_table
+    base = data_dir("odd")
+    events, blocks = read_table(spark, base, "nft_events"), read_table(spark, base, "blocks")
+    dated = nft.dated_events(events, blocks)
+    last = dated.agg(F.max("day")).first()[0]
+    want = {r[0]: (r[1], last) for r in dated.groupBy("asset_identifier").agg(F.min("day")).collect()}
+    got = {r[0]: (r[1], r[2]) for r in nft.collection_spans(events, blocks).collect()}
+    assert got == want
+
+
 def _concentration(rows, d, k):
     out = {}
     for asset in {r[1] for r in rows}:
