@@ -155,6 +155,27 @@ def fee_rate_daily(txs: DataFrame) -> DataFrame:
                         (F.get("q", 1) / 1e6).alias("p90_fee_stx"), "total_fees_stx")
 
 
+def active_and_whales_per_day(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
+                              min_amount: int, days: DataFrame | None = None) -> DataFrame:
+    """(day, active_addresses, whale_movements) from one read of the events.
+
+    Each event gives one row per known party; the sender's row also carries the event's key
+    when the event is a whale movement (whales always have a sender).  One aggregation then
+    counts distinct addresses and distinct whale keys per day: nulls are not counted, and
+    each task folds its rows per (day, value) before the shuffle.
+    """
+    rows = events.select("block_height", "sender", "recipient", "tx_id", "event_index", "amount")
+    whale = ((F.col("amount") >= min_amount) & F.col("sender").isNotNull() & F.col("recipient").isNotNull())
+    key = F.when(whale, F.struct("tx_id", "event_index"))
+    no_key = F.lit(None).cast("struct<tx_id:binary,event_index:int>")
+    legs = F.explode(F.array_compact(F.array(
+        F.when(F.col("sender").isNotNull(), F.struct(F.col("sender").alias("address"), key.alias("wkey"))),
+        F.when(F.col("recipient").isNotNull(), F.struct(F.col("recipient").alias("address"), no_key.alias("wkey"))))))
+    dated = with_days(rows, blocks, start, end, days).select("day", legs.alias("leg"))
+    return dated.groupBy("day").agg(F.count_distinct("leg.address").alias("active_addresses"),
+                                    F.count_distinct("leg.wkey").alias("whale_movements"))
+
+
 def approx_daily_active_addresses(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(day, active_addresses) estimated with HyperLogLog++ at relative standard deviation rsd.
 

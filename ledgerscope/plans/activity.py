@@ -118,12 +118,11 @@ def daily_network_activity_job(spark: SparkSession, base: str, genesis: dt.date
     events = lg.stx_events
     days = bounded_broadcast(day_height_map(lg.blocks, genesis, d))
     txc = act.daily_tx_counts(lg.txs, genesis, d)
-    active = act.daily_active_addresses(events, lg.blocks, genesis, d, days)
+    active = act.active_and_whales_per_day(events, lg.blocks, genesis, d, WHALE_MIN_AMOUNT, days)
     growth = act.address_growth(spark, act.known_addresses(events, lg.blocks, genesis, d, days), genesis, d)
     micro = act.microblocks_per_day(lg.microblocks)
-    whales = act.whale_movements_per_day(events, lg.blocks, genesis, d, WHALE_MIN_AMOUNT, days)
     out = growth
-    for part in (txc, active, micro, whales):
+    for part in (txc, active, micro):
         out = out.join(part, "day", "left")
     return out.select("day", _zero("tx_count"), _zero("active_addresses"), _zero("new_addresses"),
                       _zero("total_addresses"), _zero("microblock_count"), _zero("whale_movements"))
