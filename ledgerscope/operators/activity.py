@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import ALL_TIME_END, epoch_day, round_half_even, timestamp_day
 from ledgerscope.operators.temporal import day_bounds, day_spine, top_k_distinct, with_days
-from ledgerscope.sources.tables import clean_microblocks, clean_stx_events, clean_txs
+from ledgerscope.sources.tables import clean_microblocks, clean_txs
 
 GENESIS = dt.date(2024, 1, 1)
 
@@ -97,15 +97,6 @@ def microblocks_per_day(microblocks: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("microblock_count")))
 
 
-def whale_movements_per_day(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,
-                            min_amount: int, days: DataFrame | None = None) -> DataFrame:
-    """(day, whale_movements): distinct large movements with both parties, by day range."""
-    big = clean_stx_events(events.where((F.col("amount") >= min_amount) & F.col("sender").isNotNull()
-                                        & F.col("recipient").isNotNull()))
-    return (with_days(big.select("tx_id", "event_index", "block_height"), blocks, start, end, days)
-            .groupBy("day").agg(F.count("*").alias("whale_movements")))
-
-
 def weekly_cohort_retention(dated: DataFrame) -> DataFrame:
     """(cohort_week, week, weeks_since, addresses, cohort_size, retention) from (day, address)
     rows: of the addresses first seen in a week (Monday start), how many are active in that
