@@ -10,7 +10,8 @@ def test_list_names_every_job(capsys):
     main(["list"])
     names = capsys.readouterr().out.split()
     for name in ("daily_transactions", "wealth_concentration", "market_indicators", "stream_daily_tx_counts",
-                 "nft_holder_concentration", "address_cohort_retention"):
+                 "nft_holder_concentration", "address_cohort_retention", "fee_rate_daily",
+                 "pool_deposits_daily", "miner_economics_daily", "tx_type_daily"):
         assert name in names
     assert names == sorted(find_jobs())
 
