@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType
 
 from ledgerscope.llm.tables import bounded_sample, held_out, read_table
 
-SUBWORD_BUCKETS = 8192
+SUBWORD_BUCKETS = 4096
 DIMENSIONS = 16
 TRAINING_ROWS = 3000
 UNKNOWN = "und"
@@ -49,7 +49,7 @@ def subword_counts(text: str | None) -> np.ndarray:
         three = b[:-3] * np.uint32(0x9E3779B1) ^ b[1:-2] * np.uint32(0x85EBCA77) ^ b[2:-1] * np.uint32(0xC2B2AE3D)
         four = three * np.uint32(5) ^ b[3:] * np.uint32(0x27D4EB2F)
         for grams in (three, four):
-            counts += np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(19), minlength=SUBWORD_BUCKETS)
+            counts += np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(20), minlength=SUBWORD_BUCKETS)
     return counts
 
 
@@ -116,7 +116,7 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel |
         return None
     # Rows arrive in any order; a fixed order keeps the fitted weights the same on every run.
     found = found.sort_values(["doc_id", "lang", "shares"])
-    shares = np.stack([np.frombuffer(s, np.float16) for s in found["shares"]]) / np.float16(1024)
+    shares = np.frombuffer(b"".join(found["shares"]), np.float16).reshape(len(found), -1) / np.float16(1024)
     return train_language_model(shares, found["lang"].to_numpy(str))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql.types import BinaryType, StructType
 from ledgerscope.llm.tables import bounded_sample, held_out, read_table
 from ledgerscope.llm.text import SHAPE_NAMES, shape_features, word_hashes
 
-WORD_BUCKETS = 8192
+WORD_BUCKETS = 4096
 FACTORS = 8
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 KEEP_SCORE = 0.7
 
 
@@ -62,18 +62,18 @@ def fit_machine(words: np.ndarray, shapes: np.ndarray, good: np.ndarray, epochs:
                 rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorisationMachine:
     """Fit the machine to labelled rows with mini-batch AdaGrad on the logistic loss."""
     centre, spread = shapes.mean(0), shapes.std(0) + 1e-3
-    x_all = np.hstack([words, np.clip((shapes - centre) / spread, -4, 4)]).astype(np.float32)
+    shapes = np.clip((shapes - centre) / spread, -4, 4)
     random = np.random.default_rng(seed)
     share = np.clip(good.mean(), 0.01, 0.99)
     bias = float(np.log(share / (1 - share)))
-    linear = np.zeros(x_all.shape[1], np.float32)
-    factors = random.normal(0, 0.02, (x_all.shape[1], FACTORS)).astype(np.float32)
+    linear = np.zeros(words.shape[1] + shapes.shape[1], np.float32)
+    factors = random.normal(0, 0.02, (len(linear), FACTORS)).astype(np.float32)
     seen_linear, seen_factors = np.full_like(linear, 1e-2), np.full_like(factors, 1e-2)
     for _ in range(epochs):
         order = random.permutation(len(good))
         for start in range(0, len(order), 256):
             rows = order[start:start + 256]
-            x = x_all[rows]
+            x = np.hstack([words[rows], shapes[rows]]).astype(np.float32)
             pairs, sums = _interactions(x, factors)
             error = ((_logistic(bias + x @ linear + pairs) - good[rows]) / len(rows)).astype(np.float32)
             bias -= rate * float(error.sum())
@@ -107,11 +107,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
              .select("good", _packed_features("text", "n_chars").alias("f")).select("good", "f.*").limit(rows).toPandas())
     if found.empty:
         return None
-    words = np.stack([np.frombuffer(w, np.float16) for w in found["words"]]).astype(np.float32)
-    shapes = np.stack([np.frombuffer(s, np.float32) for s in found["shapes"]])
     # Rows arrive in any order; a fixed order keeps the fitted weights the same on every run.
-    order = np.lexsort((words @ np.arange(WORD_BUCKETS, dtype=np.float32), shapes[:, 0]))
-    return fit_machine(words[order], shapes[order], (found["good"].to_numpy(float) > 0)[order].astype(np.float32))
+    found = found.sort_values(["shapes", "words", "good"])
+    words = np.frombuffer(b"".join(found["words"]), np.float16).reshape(len(found), -1)
+    shapes = np.frombuffer(b"".join(found["shapes"]), np.float32).reshape(len(found), -1)
+    return fit_machine(words, shapes, (found["good"] > 0).to_numpy(np.float32))
 
 
 def quality_score(model: FactorisationMachine | None, text: str = "text", n_chars: str = "n_chars") -> Column:
