@@ -34,7 +34,7 @@ def date_epoch(d) -> Column:
 
 def format_epoch(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Format epoch seconds as UTC text (to the second by default, or ``'yyyy-MM-dd'``)."""
-    return F.date_format(F.timestamp_seconds(_col(c)), fmt)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.timestamp_seconds(_col(c))), fmt)
 
 
 def day_start(c, offset_days: int = 0) -> Column:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import ALL_TIME_END, epoch_day, round_half_even, timestamp_day
 from ledgerscope.operators.temporal import day_bounds, day_spine, top_k_distinct, with_days
+from ledgerscope.operators.wealth import value_ranks
 from ledgerscope.sources.tables import clean_microblocks, clean_txs
 
 GENESIS = dt.date(2024, 1, 1)
@@ -134,16 +135,24 @@ def fee_rate_daily(txs: DataFrame) -> DataFrame:
     """Per UTC day over canonical transactions with a known fee (exact copies once): count,
     median and 90th percentile fee, and total fees, all in STX.
 
-    The percentiles are exact; each task folds its fees into per-value counts before the
-    shuffle on day, so a busy day moves distinct fee values rather than transactions.
+    The percentiles are exact: distinct fees are ranked inside bands of similar size, so a busy day is
+    ranked by many tasks, and only the values around each percentile's position are read off.
     """
-    fees = clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()))
-    daily = fees.groupBy(epoch_day("burn_block_time").alias("day")).agg(
-        F.count("*").alias("transactions"),
-        F.percentile("fee_rate", [0.5, 0.9]).alias("q"),  # one value-count map serves both
-        (F.sum(F.col("fee_rate").cast("decimal(38,0)")).cast("double") / 1e6).alias("total_fees_stx"))
-    return daily.select("day", "transactions", (F.get("q", 0) / 1e6).alias("median_fee_stx"),
-                        (F.get("q", 1) / 1e6).alias("p90_fee_stx"), "total_fees_stx")
+    fees = (clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()))
+            .select(epoch_day("burn_block_time").alias("day"), "fee_rate"))
+    values = value_ranks(fees, ["day"], "fee_rate", like=txs.where("canonical"))
+    fee, below, count, total = (F.col(c) for c in ("fee_rate", "k", "m", "n"))
+
+    def percentile(share: float) -> Column:
+        place = (total - 1) * F.lit(share)
+        at = lambda p: F.max(F.when((below <= p) & (p < below + count), fee))
+        part = F.max(place - F.floor(place))
+        return ((1 - part) * at(F.floor(place)) + part * at(F.ceil(place))) / 1e6
+
+    return values.groupBy("day").agg(
+        F.max("n").cast("long").alias("transactions"), percentile(0.5).alias("median_fee_stx"),
+        percentile(0.9).alias("p90_fee_stx"),
+        (F.sum(fee.cast("decimal(38,0)") * count).cast("double") / 1e6).alias("total_fees_stx"))
 
 
 def active_and_whales_per_day(events: DataFrame, blocks: DataFrame, start: dt.date, end: dt.date,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import SATS_PER_BTC, epoch_day, exact_sum, round_half_even, scale_units
 from ledgerscope.operators.temporal import asof_rate, with_canonical_time
+from ledgerscope.sources.payloads import parses
 from ledgerscope.sources.tables import clean_commits
 
 
@@ -126,14 +127,38 @@ def miner_economics_daily(commits: DataFrame, block_info: DataFrame, chain_block
     return daily.withColumn("net_usd", F.col("usd_earned") - F.col("usd_spent"))
 
 
-def block_commit_rows(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split per-block mining documents (JSON text in ``body``) into a header table and a
-    commit table, keeping each commit's position inside its document."""
-    schema = ("struct<block_height:bigint, block_reward:bigint, tx_reward:bigint, winner_stx_address:string,"
-              " blockCommits:array<struct<is_winner:boolean, commit_value:bigint, commit_btc_gas_fee:bigint,"
-              " stx_address:string>>>")
-    doc = documents.select(F.from_json("body", schema).alias("d")).where(F.col("d").isNotNull())
-    header = doc.select("d.block_height", "d.winner_stx_address", "d.block_reward", "d.tx_reward")
-    commit_rows = doc.select("d.block_height", F.posexplode("d.blockCommits").alias("position", "c")).select(
-        "block_height", "position", "c.stx_address", "c.commit_value", "c.commit_btc_gas_fee", "c.is_winner")
-    return header, commit_rows
+MINING_DOCUMENT = ("struct<block_info:array<struct<block_height:bigint, block_reward:bigint, tx_reward:bigint,"
+                   " winner_stx_address:string, blockCommits:array<struct<is_winner:boolean, commit_value:bigint,"
+                   " stx_address:string, commit_btc_tx_id:string>>>>>")
+
+
+def mining_documents(payloads: DataFrame) -> DataFrame:
+    """Every landed per-block mining response with ``block``, the block it describes.
+
+    ``block`` is null where the response is unusable: another status than 200, a body that does not
+    parse, or no block with a height.
+    """
+    first = F.get(F.from_json("body", MINING_DOCUMENT)["block_info"], 0)
+    good = (F.col("status") == 200) & parses() & first["block_height"].isNotNull()
+    return payloads.where(F.col("resource") == "mining_block").withColumn("block", F.when(good, first))
+
+
+def newest_blocks(documents: DataFrame) -> DataFrame:
+    """The block of the newest usable response per height (ties: largest payload_id)."""
+    usable = documents.where(F.col("block").isNotNull())
+    newest = F.max_by("block", F.struct("fetched_at", "payload_id")).alias("block")
+    return usable.groupBy(F.col("block.block_height").alias("height")).agg(newest).select("block.*")
+
+
+def block_commit_rows(blocks: DataFrame) -> DataFrame:
+    """One row per commit of each block, in the document's order, with the height's total.
+
+    A commit without a transaction id is left out; an id listed again counts once, as its first entry.
+    """
+    listed = blocks.select("block_height", F.posexplode("blockCommits").alias("position", "c")).where(
+        F.col("c.commit_btc_tx_id").isNotNull())
+    once = listed.groupBy("block_height", F.col("c.commit_btc_tx_id").alias("commit_btc_tx_id")).agg(
+        F.min_by("c", "position").alias("c"), F.min("position").alias("position"))
+    total = F.sum(F.coalesce("c.commit_value", F.lit(0))).over(Window.partitionBy("block_height"))
+    return once.select("block_height", "commit_btc_tx_id", "c.stx_address", "c.commit_value", "c.is_winner",
+                       total.cast("long").alias("total_burn_fee"), "position")

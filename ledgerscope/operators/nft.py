@@ -24,13 +24,20 @@ def _order() -> F.Column:
 
 def dated_events(nft_events: DataFrame, blocks: DataFrame) -> DataFrame:
     """Canonical events, once per event_id, with the day of their canonical block."""
-    ev = with_canonical_time(clean_nft_events(nft_events), blocks)
-    return ev.withColumn("day", epoch_day("burn_block_time"))
+    timed = with_canonical_time(nft_events.where("canonical"), blocks)
+    # Events are dated before copies are dropped, so a filter on the day or price runs first too.
+    return timed.withColumn("day", epoch_day("burn_block_time")).distinct()
+
+
+def newest_day(nft_events: DataFrame, blocks: DataFrame) -> dt.date | None:
+    """The UTC day of the newest dated canonical event; copies cannot change it."""
+    timed = with_canonical_time(nft_events.where("canonical").select("block_height"), blocks)
+    return timed.agg(F.max(epoch_day("burn_block_time"))).first()[0]
 
 
 def volume_per_block(nft_events: DataFrame) -> DataFrame:
     """(block_height, volume in STX) for heights with at least one sale (non-null price)."""
-    sales = clean_nft_events(nft_events).where(F.col("price").isNotNull())
+    sales = clean_nft_events(nft_events.where(F.col("price").isNotNull()), "block_height", "price")
     return sales.groupBy("block_height").agg(
         (F.sum(F.col("price").cast("decimal(38,0)")).cast("double") / 1e6).alias("volume"))
 
@@ -82,14 +89,16 @@ def holders_daily(dated: DataFrame, spans: DataFrame | None = None) -> DataFrame
     """(asset_identifier, day, holders) for every day from a collection's first event day to
     the last event day of the table.
 
-    Works on changes only: each token's end-of-day holder, the holder changes between its
+    A token's state is that of its highest event so far, also where a higher block has an earlier
+    date.  Works on changes only: each token's end-of-day holder, the holder changes between its
     event days, per-holder token counts, and the days a holder starts or stops holding.
     Rows grow with events, not with tokens times days, until the final per-day spine.
     ``spans`` (from :func:`collection_spans`) gives the spine's bounds from a cheaper pass;
     without it they are read from ``dated``.
     """
-    tokens = dated.groupBy(ASSET, "token_id", "day").agg(
-        F.max_by(F.struct(_holder().alias("h")), _order()).alias("s")).select(ASSET, "token_id", "day", "s.h")
+    newest = F.max(F.struct("block_height", "event_id", _holder().alias("h"))).alias("s")
+    so_far = F.max("s").over(Window.partitionBy(ASSET, "token_id").orderBy("day"))
+    tokens = dated.groupBy(ASSET, "token_id", "day").agg(newest).select(ASSET, "token_id", "day", so_far["h"].alias("h"))
     prev = F.lag("h").over(Window.partitionBy(ASSET, "token_id").orderBy("day"))
     changed = tokens.select(ASSET, "day", "h", prev.alias("prev")).where(~F.col("h").eqNullSafe(F.col("prev")))
     deltas = changed.select(ASSET, "day", F.explode(F.array(
@@ -158,12 +167,12 @@ def holder_concentration(dated: DataFrame, day: dt.date, k: int = 10,
 def supply(nft_events: DataFrame) -> DataFrame:
     """One row: tokens in existence, mints minus burns over canonical events."""
     t = F.col("asset_event_type")
-    return clean_nft_events(nft_events).agg((F.count_if(t == "mint") - F.count_if(t == "burn")).alias("supply"))
+    return clean_nft_events(nft_events, "asset_event_type").agg((F.count_if(t == "mint") - F.count_if(t == "burn")).alias("supply"))
 
 
 def popular(nft_events: DataFrame, k: int = 20) -> DataFrame:
     """(rank, asset_identifier, events): the k collections with the most canonical events."""
-    counts = clean_nft_events(nft_events).groupBy(ASSET).agg(F.count("*").alias("events"))
+    counts = clean_nft_events(nft_events, ASSET).groupBy(ASSET).agg(F.count("*").alias("events"))
     return top_k(counts, [F.desc("events"), F.asc(ASSET)], k).select("rank", ASSET, "events")
 
 
@@ -186,7 +195,8 @@ def recent_leaders(nft_events: DataFrame, metric: str, span: int = 100, k: int =
     """Collections ranked by sale volume ('volume') or by mints ('mints') over the newest
     span + 1 heights of the table."""
     tip = nft_events.agg(F.max("block_height")).scalar()
-    ev = clean_nft_events(nft_events).where(F.col("block_height").between(tip - span, tip))
+    ev = clean_nft_events(nft_events.where(F.col("block_height").between(tip - span, tip)),
+                          ASSET, "asset_event_type", "price")
     if metric == "volume":
         value = F.sum(F.when(F.col("price").isNotNull(), F.col("price").cast("decimal(38,0)"))).cast("double") / 1e6
     else:

@@ -139,9 +139,13 @@ def rate_intervals(rates: DataFrame, symbol: str, bucket_seconds: int = RATE_BUC
     r = (rates.where(F.col("symbol") == symbol)
          .dropDuplicates(["unix_timestamp"])
          .select(F.col("unix_timestamp").alias("lo"), F.col("price_usd").alias("rate")))
-    w = Window.orderBy("lo")
-    iv = r.withColumn("hi", F.lead("lo").over(w))
+    # Rates are put in order within each bucket; the last one there ends with the next bucket's first.
     b_lo = F.floor(F.col("lo") / bucket_seconds)
+    firsts = r.groupBy(b_lo.alias("own")).agg(F.min("lo").alias("first"))
+    following = firsts.select("own", F.lead("first").over(Window.orderBy("own")).alias("next_first"))
+    inside = F.lead("lo").over(Window.partitionBy("own").orderBy("lo"))
+    iv = (r.withColumn("own", b_lo).withColumn("hi_inside", inside).join(following, "own")
+          .withColumn("hi", F.coalesce("hi_inside", "next_first")))
     b_hi = F.when(F.col("hi").isNull(), b_lo).otherwise(F.floor((F.col("hi") - 1) / bucket_seconds))
     return iv.select("lo", "hi", "rate", F.explode(F.sequence(b_lo, b_hi)).alias("bucket"))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import MICRO_PER_STX, round_half_even
-from ledgerscope.operators.temporal import bounded_broadcast
 from ledgerscope.sources.tables import clean_stx_events
 
 # Tracked balances start at 10,000 STX; whales hold 100,000 STX or more.
@@ -29,11 +28,12 @@ RANK_BANDS = 1024
 
 
 def one_balance_per_address(balances: DataFrame) -> DataFrame:
-    """(snapshot_date, address, balance): the largest non-null balance of each address per date.
+    """(snapshot_date, address, balance): the largest non-null balance of each address per date,
+    or null where every lookup of the address failed that day.
 
     Rows without a date are left out; the explicit test also keeps jobs that join several
     results of this frame on the date sharing one shuffle of it."""
-    return (balances.where(F.col("balance").isNotNull() & F.col("snapshot_date").isNotNull())
+    return (balances.where(F.col("snapshot_date").isNotNull())
             .groupBy("snapshot_date", "address").agg(F.max("balance").alias("balance")))
 
 
@@ -117,7 +117,7 @@ def value_ranks(values: DataFrame, keys: list[str], value_col: str, bands: int =
                .drop("bm"))
     inside = Window.partitionBy(*keys, "bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("k_in", F.coalesce(F.sum("m").over(inside), F.lit(0)))
-    return (ranked.join(bounded_broadcast(offsets), [*keys, "bucket"])
+    return (ranked.join(offsets, [*keys, "bucket"])
             .select(*keys, value_col, "m", (F.col("offset") + F.col("k_in")).alias("k"), "n"))
 
 
@@ -163,7 +163,7 @@ def ledger_balances(events: DataFrame, max_height: int | None = None) -> DataFra
     amt = F.col("amount").cast("decimal(38,0)")
     legs = F.explode(F.array(F.struct(F.col("recipient").alias("address"), amt.alias("delta")),
                              F.struct(F.col("sender").alias("address"), (-amt).alias("delta"))))
-    return (clean_stx_events(ev).select(legs.alias("leg")).select("leg.*")
+    return (clean_stx_events(ev, "sender", "recipient", "amount").select(legs.alias("leg")).select("leg.*")
             .where(F.col("address").isNotNull())
             .groupBy("address").agg(F.sum("delta").cast("decimal(38,0)").alias("balance")))
 
@@ -174,7 +174,7 @@ def address_activity_profile(events: DataFrame) -> DataFrame:
     legs = F.explode(F.array(
         F.struct(F.col("sender").alias("address"), F.lit(True).alias("sent"), amt.alias("amount")),
         F.struct(F.col("recipient").alias("address"), F.lit(False).alias("sent"), amt.alias("amount"))))
-    rows = (clean_stx_events(events.where("canonical"))
+    rows = (clean_stx_events(events.where("canonical"), "block_height", "sender", "recipient", "amount")
             .select("block_height", legs.alias("leg")).select("block_height", "leg.*")
             .where(F.col("address").isNotNull()))
     zero = F.lit(0).cast("decimal(38,0)")

@@ -31,6 +31,9 @@ def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GE
     series = act.zero_filled(spark, act.daily_tx_counts(lg.txs, genesis, d), "tx_count", genesis, d)
     out = every_nth(series, "day", genesis, d, 2)
     if publish:
+        rows = f"{publish_root(spark, base)}/daily_txs_rows"
+        write_table(out.coalesce(1), rows)
+        out = spark.read.parquet(rows)
         write_keyed_json(out, "day", "tx_count", f"{publish_root(spark, base)}/daily_txs")
     return out
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from ledgerscope import schemas
-from ledgerscope.functions import epoch_day
+from ledgerscope.functions import SECONDS_PER_DAY, epoch_day
 from ledgerscope.operators import wealth
-from ledgerscope.operators.temporal import as_date
+from ledgerscope.operators.temporal import as_date, date_lit, midnight_epoch
 from ledgerscope.plans.common import last_day, ledger, publish_root, state_root
-from ledgerscope.session import path_exists
 from ledgerscope.sinks import latest_snapshot, publish_dated, read_or_empty
 
 # Columns a transaction row must carry to be loaded; rows missing any are quarantined.
@@ -73,7 +72,7 @@ def sync_sanity_check_job(spark: SparkSession, base: str, checkpoint: str | None
     new = ledger(spark, base).txs.agg(F.max("block_height").alias("new_height"))
     check = old.crossJoin(new).select(
         "old_height", "new_height",
-        (F.col("old_height").isNull() | (F.col("new_height") > F.col("old_height"))).alias("ok"))
+        F.coalesce(F.col("old_height").isNull() | (F.col("new_height") > F.col("old_height")), F.lit(False)).alias("ok"))
     row = check.first()
     result = spark.createDataFrame([tuple(row)], CHECK_SCHEMA)
     result.write.mode("overwrite").parquet(f"{state}/sync_check")
@@ -86,7 +85,7 @@ def sync_sanity_check_job(spark: SparkSession, base: str, checkpoint: str | None
 
 # Daily series published as one dated snapshot per run date.
 DATED_SERIES = ("daily_txs", "addx_growth", "addx_dailyactive", "stx_stacked_over_time")
-# Balance datasets published for every snapshot date.
+# Balance datasets published for the newest snapshot up to the run date.
 DATED_BALANCES = ("wallet_balances", "wallet_balances_raw")
 
 
@@ -95,9 +94,9 @@ def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None
     """Publish the dated datasets and expose each one's newest date as its latest form.
 
     The four daily series (transactions, address growth, active addresses, stacked STX) are
-    written as the snapshot of the run date (default: the newest block day); the balance
-    histogram and per-address balances are written for every snapshot date.  Returns one row
-    per dataset: its latest run date and row count.  Republishing an older date (a backfill)
+    written as the snapshot of the run date (default: the newest block day), with the stacked series
+    cut at its end; the balance histogram and per-address balances are those of the newest snapshot
+    by then.  Other dates are not touched.  Returns one row per dataset: its latest run date and row count.  Republishing an older date (a backfill)
     leaves the latest form where it is.
     """
     from ledgerscope.plans import activity, staking
@@ -108,11 +107,13 @@ def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None
         "daily_txs": activity.daily_transactions_job(spark, base, run_date=d, publish=False),
         "addx_growth": activity.address_growth_job(spark, base, run_date=d, publish=False),
         "addx_dailyactive": activity.daily_active_addresses_job(spark, base, run_date=d),
-        "stx_stacked_over_time": staking.stacked_over_time_job(spark, base),
+        "stx_stacked_over_time": staking.stacked_over_time_job(spark, base).where(
+            (F.col("ts") < midnight_epoch(d) + SECONDS_PER_DAY) | F.lit(run_date is None)),
     }
     for name in DATED_SERIES:
         publish_dated(series[name], root, name, d)
-    per = wealth.one_balance_per_address(lg.balances)
+    taken = lg.balances.where(F.col("snapshot_date") <= date_lit(d)).agg(F.max("snapshot_date")).scalar()
+    per = wealth.one_balance_per_address(lg.balances.where(F.col("snapshot_date") == taken)).where("balance is not null")
     hist = wealth.balance_histogram_by(per, "snapshot_date").withColumnRenamed("snapshot_date", "run_date")
     raw = (per.select(F.col("snapshot_date").alias("run_date"), "address", (F.col("balance") / 1e6).alias("stx"))
            .repartitionByRange("run_date", "address"))
@@ -128,10 +129,3 @@ def publish_latest_datasets_job(spark: SparkSession, base: str, root: str | None
     return out
 
 
-def latest_of(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """The latest form of one dated dataset under ``root``."""
-    if not path_exists(spark, f"{root}/{dataset}"):
-        raise FileNotFoundError(f"{root}/{dataset}")
-    return latest_snapshot(spark, root, dataset)
-
-

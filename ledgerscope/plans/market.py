@@ -117,7 +117,7 @@ def payload_resolve_job(spark: SparkSession, base: str, requested: DataFrame | N
                         strict: bool = False) -> DataFrame:
     """One response body per requested (resource, resource_id) pair (default: every pair
     ever fetched); non-200 responses give null, and strict mode fails on a 404."""
-    payloads = pl.dedup_payloads(ledger(spark, base).payloads)
+    payloads = ledger(spark, base).payloads
     if requested is None:
         requested = payloads.select("resource", "resource_id").distinct()
     return pl.resolve_resources(requested, payloads, strict)

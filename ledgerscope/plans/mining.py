@@ -88,6 +88,29 @@ blk AS (SELECT i.block_height, round_even(s.tot / 1e8 * 1000, 0) / 1000 AS total
         FROM block_info i LEFT JOIN s USING (block_height), tip
         WHERE i.block_height BETWEEN tip.tip - 100 AND tip.tip)"""
 
+
+def mining_document_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load landed per-block mining documents: one block row per height and one row per commit.
+
+    The newest usable document of a height replaces older ones whole; unusable responses go to a
+    quarantine table.  Every table is replaced by its full content, so a rerun adds nothing.
+    """
+    root = f"{publish_root(spark, base)}/mining"
+    documents = mining.mining_documents(ledger(spark, base).extra_payloads)
+    write_table(documents.where("block is null").drop("block").distinct(), f"{root}/quarantine")
+    write_table(mining.newest_blocks(documents), f"{root}/documents")
+    blocks = spark.read.parquet(f"{root}/documents")
+    write_table(blocks.drop("blockCommits"), f"{root}/blocks")
+    write_table(mining.block_commit_rows(blocks).drop("position"), f"{root}/commits")
+    return spark.read.parquet(f"{root}/commits")
+
+
+def mining_document_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every commit of the landed mining documents with its place there and its block's header."""
+    blocks = mining.newest_blocks(mining.mining_documents(ledger(spark, base).extra_payloads))
+    return mining.block_commit_rows(blocks).join(blocks.drop("blockCommits"), "block_height")
+
+
 MINING_BLOCKS_LAST100_SQL = f"WITH {_RECENT} SELECT * FROM blk"
 
 MINING_SUMMARY_SQL = f"""WITH {_RECENT}

@@ -11,7 +11,7 @@ from ledgerscope import schemas
 from ledgerscope.operators import nft
 from ledgerscope.operators.temporal import as_date, date_lit
 from ledgerscope.plans.common import last_day, ledger, publish_root, state_root
-from ledgerscope.sinks import history_insert_if_absent, write_keyed_json
+from ledgerscope.sinks import history_insert_if_absent, write_keyed_json, write_table
 
 POPULAR_K = 20
 BOARD_K = 10
@@ -22,8 +22,12 @@ def _dated(spark, base):
     return nft.dated_events(lg.nft_events, lg.blocks)
 
 
-def _run_date(dated: DataFrame, run_date) -> dt.date | None:
-    return as_date(run_date) if run_date is not None else dated.agg(F.max("day")).first()[0]
+def _run_date(spark, base, run_date) -> dt.date:
+    """The given date, else the newest day with NFT events, else (without events) the epoch."""
+    if run_date is not None:
+        return as_date(run_date)
+    lg = ledger(spark, base)
+    return nft.newest_day(lg.nft_events, lg.blocks) or dt.date(1970, 1, 1)
 
 
 def nft_trade_volume_per_block_job(spark: SparkSession, base: str, publish: bool = True) -> DataFrame:
@@ -59,11 +63,15 @@ def nft_holders_daily_job(spark: SparkSession, base: str) -> DataFrame:
 def nft_supply_history_job(spark: SparkSession, base: str, run_date: dt.date | None = None,
                            history: str | None = None) -> DataFrame:
     """Tokens in existence now, added to the daily supply history only when the run date is
-    not stored yet (the first value of a day wins); returns the history after the run."""
+    not stored yet (the first value of a day wins); returns the history after the run.
+
+    The current number is also published as a table of its own, replaced on every run."""
     lg = ledger(spark, base)
-    d = as_date(run_date) if run_date is not None else last_day(lg.blocks.where("canonical"))
+    d = as_date(run_date) if run_date is not None else last_day(lg.blocks.where("canonical")) or dt.date(1970, 1, 1)
     path = history or f"{state_root(spark, base)}/nft_supply_history"
-    today = nft.supply(lg.nft_events).select(date_lit(d).alias("day"), F.col("supply").cast("long"))
+    current = f"{publish_root(spark, base)}/nfts_in_existence"
+    write_table(nft.supply(lg.nft_events).select(date_lit(d).alias("day"), F.col("supply").cast("long")), current)
+    today = spark.read.schema(schemas.SUPPLY_HISTORY).parquet(current)
     return history_insert_if_absent(spark, path, today, ["day"], schemas.SUPPLY_HISTORY)
 
 
@@ -86,7 +94,7 @@ def fastest_growing_nfts_job(spark: SparkSession, base: str, run_date: dt.date |
     """The ten collections whose mints grew most from the previous day to the run date
     (default: the newest day with NFT events)."""
     dated = _dated(spark, base)
-    return nft.mint_growth(dated, _run_date(dated, run_date), BOARD_K)
+    return nft.mint_growth(dated, _run_date(spark, base, run_date), BOARD_K)
 
 
 def _popular_assets(spark, base, k):
@@ -97,7 +105,7 @@ def top_nfts_by_holders_job(spark: SparkSession, base: str, run_date: dt.date |
                             k: int = POPULAR_K) -> DataFrame:
     """Among the popular collections, the ten with the most holders at the end of the run date."""
     dated = _dated(spark, base)
-    d = _run_date(dated, run_date)
+    d = _run_date(spark, base, run_date)
     held = nft.holders_at(dated, d).join(_popular_assets(spark, base, k), nft.ASSET, "left_semi")
     ranked = nft.top_k(held, [F.desc("holders"), F.asc(nft.ASSET)], BOARD_K)
     return nft.leaderboard(ranked, "holders")
@@ -108,16 +116,13 @@ def nft_holder_concentration_job(spark: SparkSession, base: str, run_date: dt.da
     """Per collection at the end of the run date (default: the newest day with NFT events):
     holders, tokens held and the share of those tokens held by the ten largest holders."""
     dated = _dated(spark, base)
-    d = _run_date(dated, run_date)
-    if d is None:
-        return spark.createDataFrame([], "asset_identifier string, holders bigint, tokens_held bigint, "
-                                         "top_holder_tokens bigint, top_share double")
+    d = _run_date(spark, base, run_date)
     return nft.holder_concentration(dated, d, k)
 
 
 def _floors_on(spark, base, run_date, k):
     dated = _dated(spark, base)
-    d = _run_date(dated, run_date)
+    d = _run_date(spark, base, run_date)
     floors = nft.daily_floor(dated.where(F.col("day") == date_lit(d)))
     return floors.join(_popular_assets(spark, base, k), nft.ASSET, "left_semi")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
-from ledgerscope.functions import epoch_day, round_half_even
+from ledgerscope.functions import epoch_day, parse_percent, round_half_even
 from ledgerscope.operators import activity, staking, wealth, whales
 from ledgerscope.operators.temporal import latest_rate_at
 from ledgerscope.plans.common import WHALE_MIN_AMOUNT, ledger, publish_root, state_root
@@ -42,7 +42,7 @@ def spot_stats(lg, now: int, apy_text: str | None = None) -> DataFrame:
     mempool = readings.agg(F.max_by("value", F.struct("ts", "fetched_at", "payload_id")).alias("v")).select(
         round_half_even("v", 8).alias("now_in_mempool"))
     rate = latest_rate_at(lg.usd_rates, "STX", now)
-    apy = F.replace(F.lit(apy_text).cast("string"), F.lit("%"), F.lit("")).try_cast("double")
+    apy = parse_percent(F.lit(apy_text).cast("string"))
     row = (totals.crossJoin(cycle).crossJoin(conc).crossJoin(nonzero).crossJoin(whale)
            .crossJoin(quotes).crossJoin(fee).crossJoin(mempool))
     mstx_fee = F.col("fee_rate") / 1e6
@@ -63,13 +63,15 @@ def spot_stats_job(spark: SparkSession, base: str, now: int | None = None, apy_t
 
     Publishes the row, and adds the day's median balance, whale percent and stacking APY to
     the spot history only when that day is not stored yet.  ``apy_text`` is the published
-    APY text such as '9.7%' ('-.-%' means unknown); no table carries it, so it defaults to
-    unknown.
+    APY text such as '9.7%' ('-.-%' means unknown), by default that of the newest good response.
     """
     lg = ledger(spark, base)
     if now is None:
         newest = lg.txs.agg(F.max("burn_block_time")).first()[0]
         now = (newest or 0) + 1
+    if apy_text is None:
+        quoted = lg.extra_payloads.where("resource = 'stacking_apy' AND status = 200 AND body IS NOT NULL")
+        apy_text = quoted.agg(F.max_by("body", F.struct("fetched_at", "payload_id"))).first()[0]
     row = spot_stats(lg, now, apy_text)
     if publish:
         path = f"{publish_root(spark, base)}/spot_stats"

@@ -20,13 +20,19 @@ def _snapshot_date(balances: DataFrame, d) -> dt.date:
     return as_date(d) if d is not None else max_value(balances, "snapshot_date")
 
 
+def handed_addresses(spark: SparkSession, base: str) -> DataFrame | None:
+    """The address set written by the last address growth run over ``base``, or None before the first."""
+    path = f"{publish_root(spark, base)}/known_addresses"
+    return spark.read.parquet(path).select("address") if path_exists(spark, path) else None
+
+
 def wallet_balance_distribution_job(spark: SparkSession, base: str, snapshot_date: dt.date | None = None,
                                     addresses: DataFrame | None = None, publish: bool = True) -> DataFrame:
     """Histogram of tracked balances (>= 10,000 STX) on a snapshot date (default the newest),
     in 500-STX bins labelled by upper edge with an overflow bin at 10,000,000 STX.
 
-    ``addresses`` (the known address set from the address growth job) optionally limits the
-    snapshot to those addresses.  Publishes the per-address balances and the histogram as
+    ``addresses`` limits the snapshot to a set of addresses, such as :func:`handed_addresses`, the one
+    that the address growth job hands over.  Publishes the per-address balances and the histogram as
     dated datasets.
     """
     bal = ledger(spark, base).balances
@@ -37,8 +43,9 @@ def wallet_balance_distribution_job(spark: SparkSession, base: str, snapshot_dat
     hist = wealth.balance_histogram(per)
     if publish:
         root = publish_root(spark, base)
-        publish_dated(per.select("address", (F.col("balance") / 1e6).alias("stx")), root, "wallet_balances_raw", d)
-        path = publish_dated(hist, root, "wallet_balances", d)
+        known = per.where("balance is not null").select("address", (F.col("balance") / 1e6).alias("stx"), "balance")
+        stored = publish_dated(known, root, "wallet_balances_raw", d)
+        path = publish_dated(wealth.balance_histogram(spark.read.parquet(stored)), root, "wallet_balances", d)
         hist = spark.read.parquet(path)
     return hist
 

@@ -75,4 +75,5 @@ TABLES = {
     "usd_rates": USD_RATES,
     "pool_deposits": POOL_DEPOSITS,
     "payloads": PAYLOADS,
+    "extra_payloads": PAYLOADS,
 }

@@ -34,23 +34,21 @@ def _newest() -> Column:
     return F.struct("fetched_at", "payload_id")
 
 
-def dedup_payloads(payloads: DataFrame) -> DataFrame:
-    """Rows equal in payload_id are copies of one fetch."""
-    return payloads.dropDuplicates(["payload_id"])
-
-
 def parses(body: str = "body") -> Column:
-    """True when the body is well-formed JSON (numbers and plain text that is JSON count)."""
-    return F.try_parse_json(F.col(body)).isNotNull()
+    """True when the body is well-formed JSON, of any size and with repeated keys allowed."""
+    return F.get_json_object(body, "$").isNotNull()
 
 
 def usable(payloads: DataFrame, resource: str, resource_id: str | None = None,
            check: Column | None = None) -> DataFrame:
-    """Fetches of ``resource`` with status 200 whose body passes ``check`` (default: parses)."""
+    """Fetches of ``resource`` with status 200 whose body passes ``check`` (default: parses).
+
+    Repeated rows stay: every caller picks a newest or first value, which copies do not change.
+    """
     rows = payloads.where((F.col("resource") == resource) & (F.col("status") == 200))
     if resource_id is not None:
         rows = rows.where(F.col("resource_id") == resource_id)
-    return dedup_payloads(rows.where(check if check is not None else parses()))
+    return rows.where(check if check is not None else parses())
 
 
 def latest_per_id(rows: DataFrame) -> DataFrame:
@@ -163,9 +161,11 @@ def stacked_over_time(cycle_doc: DataFrame) -> DataFrame:
 
 def cycle_reward_rows(payloads: DataFrame) -> DataFrame:
     """(cycle_no, burn_block_height, btc) from the newest usable reward map of each cycle."""
-    rows = usable(payloads, "cycle_rewards").where(F.col("resource_id").try_cast("int").isNotNull())
+    # Ids are numbers: "7" and "07" name the same cycle.
+    rows = (usable(payloads, "cycle_rewards").withColumn("resource_id", F.col("resource_id").try_cast("int"))
+            .where(F.col("resource_id").isNotNull()))
     newest = latest_per_id(rows)
-    entries = newest.select(F.col("resource_id").cast("int").alias("cycle_no"),
+    entries = newest.select(F.col("resource_id").alias("cycle_no"),
                             F.explode(F.from_json("body", CYCLE_REWARDS)).alias("k", "v"))
     return entries.select("cycle_no", F.col("k").try_cast("bigint").alias("burn_block_height"),
                           F.col("v.total_amount").alias("total_amount")).where(

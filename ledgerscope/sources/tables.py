@@ -46,16 +46,18 @@ def clean_txs(txs: DataFrame) -> DataFrame:
     return txs.distinct()
 
 
-def clean_stx_events(events: DataFrame) -> DataFrame:
-    """Token events; rows equal in (tx_id, event_index) are copies."""
-    return events.dropDuplicates(["tx_id", "event_index"])
+def clean_stx_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Token events once each, with ``columns`` (default: all) beside the key.
+
+    Copies are equal in every column, so whole rows are compared by hashing, without a sort, and only
+    the columns asked for are shuffled.
+    """
+    return events.select(*dict.fromkeys(["tx_id", "event_index", *(columns or events.columns)])).distinct()
 
 
-def clean_nft_events(events: DataFrame, canonical_only: bool = True) -> DataFrame:
-    """NFT events, one row per event_id, canonical ones by default."""
-    if canonical_only:
-        events = events.where("canonical")
-    return events.dropDuplicates(["event_id"])
+def clean_nft_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Canonical NFT events once each, with ``columns`` (default: all) beside the key, by hashing whole rows."""
+    return events.where("canonical").select(*dict.fromkeys(["event_id", *(columns or events.columns)])).distinct()
 
 
 def clean_microblocks(microblocks: DataFrame) -> DataFrame:
@@ -68,11 +70,6 @@ def clean_commits(commits: DataFrame) -> DataFrame:
     return commits.distinct()
 
 
-def clean_rates(rates: DataFrame) -> DataFrame:
-    """USD rates, one row per (symbol, unix_timestamp)."""
-    return rates.dropDuplicates(["symbol", "unix_timestamp"])
-
-
 class Ledger:
     """Lazy accessor for the tables under one folder: ``Ledger(spark, base).txs``."""
 
