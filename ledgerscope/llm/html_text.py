@@ -27,9 +27,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements that can hold an article, that never belong to one, and that only end a block of text.
-_CONTAINERS = frozenset("html body main article section div td".split())
+_CONTAINERS = frozenset("main article section div td".split())
 _ASIDE = frozenset("head nav header footer aside form menu dialog button select".split())
-_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr blockquote pre figure figcaption hr address".split())
+_BLOCKS = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr blockquote pre figure figcaption hr address".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|comments?|replies|disqus"
     r"|sidebar|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|social|related|newsletter|subscribe|widget)"
@@ -46,14 +46,14 @@ def _step(tag: str, names: dict[str, str]) -> str:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text outside menus, adverts and the like, in order: container path, text and the
     number of its characters inside links."""
-    blocks, stack, text, linked, in_link = [], [("", "")], [], 0, False
+    blocks, stack, text, linked, in_link = [], [("", "page")], [], 0, False
     hidden = 0
 
     def end_block() -> None:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         if words and not hidden:
-            blocks.append((tuple(step for _, step in stack[1:]), words, linked))
+            blocks.append((tuple(step for _, step in stack), words, linked))
         text.clear()
         linked = 0
 
@@ -70,11 +70,14 @@ def page_blocks(html: str) -> list[Block]:
             text.append(" ")
         if name in _BLOCKS:
             end_block()
+            if name == "body" and not tag[2]:
+                # A head may lack its end tag.
+                stack, hidden = stack[:1], 0
         elif name in _CONTAINERS or name in _ASIDE:
             end_block()
             if not tag[2]:
                 names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(tag[4])} if tag[4] else {}
-                aside = name in _ASIDE or name not in ("html", "body") and any(map(_ASIDE_NAMES.search, names.values()))
+                aside = name in _ASIDE or any(map(_ASIDE_NAMES.search, names.values()))
                 stack.append((name, _step(name, names)))
                 hidden += aside or hidden > 0
             else:
