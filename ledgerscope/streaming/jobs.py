@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
@@ -23,46 +23,83 @@ def stream_root(spark: SparkSession, base: str, name: str) -> str:
     return f"{root}/{source_key(base)}/{name}"
 
 
-def _batch_sink(out: str) -> Callable[[DataFrame, int], None]:
+def newest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete version of ``table`` (older than ``before`` when given), or None."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [str(s.getPath().getName()) for s in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = [int(n.partition("=")[2]) for n in names if n.startswith("version=")]
+    done = [n for n in numbers if (before is None or n < before) and path_exists(spark, f"{table}/version={n}/_SUCCESS")]
+    return f"{table}/version={max(done)}" if done else None
+
+
+def _merge_sink(table: str, key: str) -> Callable[[DataFrame, int], None]:
+    """Keeps one current table: each batch's rows replace those of the same key in the version before.
+
+    A batch that runs again after a stop starts from the same earlier version, so nothing counts twice.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        # Spark evaluates a batch once only if it is written once, so the updates are read back.
+        spark, updates = batch.sparkSession, f"{table}/updates"
+        batch.write.mode("overwrite").parquet(updates)
+        current = fresh = spark.read.schema(batch.schema).parquet(updates)
+        earlier = newest_version(spark, table, before=batch_id)
+        if earlier:
+            current = spark.read.schema(batch.schema).parquet(earlier).join(fresh, key, "left_anti").unionByName(fresh)
+        current.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
     return write
 
 
-def run_updates(spark: SparkSession, updates: DataFrame, root: str, mode: str = "update",
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_updates(spark: SparkSession, updates: DataFrame, root: str, key: str | None = None, mode: str = "update",
                 sink: Callable[[DataFrame, int], None] | None = None) -> str:
-    """Run ``updates`` over all input available now; each batch lands in ``<root>/out``.
+    """Run ``updates`` over all input available now, merged by ``key`` into the table ``<root>/out``.
 
-    Restarting resumes from ``<root>/checkpoint``: files already read are skipped and the
-    aggregation state is restored.
+    State is kept in RocksDB, on disk, whatever the session's default.  Restarting resumes from
+    ``<root>/checkpoint``: files already read are skipped and the aggregation state is restored.
     """
-    out = f"{root}/out"
-    query = (updates.writeStream.outputMode(mode)
-             .foreachBatch(sink or _batch_sink(out))
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
+    out, usual = f"{root}/out", spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (updates.writeStream.outputMode(mode)
+                 .foreachBatch(sink or _merge_sink(out, key))
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, usual)
     query.awaitTermination()
     return out
 
 
-def _latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str], value: str) -> DataFrame:
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out)
-    return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+def _current(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The current table, from its newest version alone."""
+    newest = newest_version(spark, out)
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
+
+
+def once_each(txs: DataFrame, value: Column, name: str) -> DataFrame:
+    """``value`` of every transaction row, exact repeated rows once, every row however late.
+
+    The stream remembers a row by 128 bits of hashes, not by its columns.
+    """
+    row = txs.select(value.alias(name), F.xxhash64(*txs.columns).alias("h1"),
+                     F.xxhash64(F.lit("second"), *txs.columns).alias("h2"))
+    return row.dropDuplicates([name, "h1", "h2"])
 
 
 def daily_tx_count_updates(txs: DataFrame) -> DataFrame:
     """Streaming (day, tx_count): exact repeated rows once, every row however late."""
-    day = epoch_day("burn_block_time")
-    return txs.dropDuplicates().groupBy(day.alias("day")).agg(F.count("*").alias("tx_count"))
+    return once_each(txs, epoch_day("burn_block_time"), "day").groupBy("day").agg(F.count("*").alias("tx_count"))
 
 
 def stream_daily_tx_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Transaction counts per UTC day, maintained from the transaction table as a stream."""
     root = stream_root(spark, base, "daily_tx_counts")
-    out = run_updates(spark, daily_tx_count_updates(stream_table(spark, base, "txs")), root)
-    return _latest_per_key(spark, out, "day date, tx_count bigint", ["day"], "tx_count")
+    out = run_updates(spark, daily_tx_count_updates(stream_table(spark, base, "txs")), root, "day")
+    return _current(spark, out, "day date, tx_count bigint")
 
 
 def _dated_parties(spark: SparkSession, base: str) -> DataFrame:
@@ -83,8 +120,8 @@ def stream_daily_active_addresses_job(spark: SparkSession, base: str) -> DataFra
     """Distinct active addresses per day from token events read as a stream, dated by the
     canonical block at their height."""
     root = stream_root(spark, base, "daily_active_addresses")
-    out = run_updates(spark, daily_active_updates(_dated_parties(spark, base)), root)
-    return _latest_per_key(spark, out, "day date, active_addresses bigint", ["day"], "active_addresses")
+    out = run_updates(spark, daily_active_updates(_dated_parties(spark, base)), root, "day")
+    return _current(spark, out, "day date, active_addresses bigint")
 
 
 def stream_microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +129,8 @@ def stream_microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
     mb = stream_table(spark, base, "microblocks")
     updates = (mb.dropDuplicates(["microblock_hash"])
                .groupBy(timestamp_day("receive_timestamp").alias("day")).agg(F.count("*").alias("microblock_count")))
-    out = run_updates(spark, updates, stream_root(spark, base, "microblocks_per_day"))
-    return _latest_per_key(spark, out, "day date, microblock_count bigint", ["day"], "microblock_count")
+    out = run_updates(spark, updates, stream_root(spark, base, "microblocks_per_day"), "day")
+    return _current(spark, out, "day date, microblock_count bigint")
 
 
 # A sliding window of WINDOW_SECONDS that advances every SLICE_SECONDS is the sum of the
@@ -110,7 +147,7 @@ def slice_count_updates(txs: DataFrame) -> DataFrame:
     does 1/48 of the work a sliding-window aggregation would.
     """
     start = (F.floor(F.col("burn_block_time") / SLICE_SECONDS) * SLICE_SECONDS).cast("long")
-    return txs.dropDuplicates().groupBy(start.alias("slice")).agg(F.count("*").alias("tx_count"))
+    return once_each(txs, start, "slice").groupBy("slice").agg(F.count("*").alias("tx_count"))
 
 
 def trailing_windows(slices: DataFrame) -> DataFrame:
@@ -133,42 +170,32 @@ def stream_trailing_24h_txs_job(spark: SparkSession, base: str) -> DataFrame:
     transaction table read as a stream: the stream keeps per-slice counts, and the windows
     are summed from the newest count of each slice."""
     out = run_updates(spark, slice_count_updates(stream_table(spark, base, "txs")),
-                      stream_root(spark, base, "trailing_24h_slices"))
-    slices = _latest_per_key(spark, out, "slice bigint, tx_count bigint", ["slice"], "tx_count")
+                      stream_root(spark, base, "trailing_24h_slices"), "slice")
+    slices = _current(spark, out, "slice bigint, tx_count bigint")
     return trailing_windows(slices)
 
 
 def stream_address_first_seen_job(spark: SparkSession, base: str) -> DataFrame:
     """First day each address appears in token events, kept as per-address state."""
     updates = _dated_parties(spark, base).groupBy("address").agg(F.min("day").alias("first_day"))
-    out = run_updates(spark, updates, stream_root(spark, base, "address_first_seen"))
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "address string, first_day date")
-    return spark.read.parquet(out).groupBy("address").agg(F.min("first_day").alias("first_day"))
+    out = run_updates(spark, updates, stream_root(spark, base, "address_first_seen"), "address")
+    return _current(spark, out, "address string, first_day date")
 
 
-def _append_new_rates(table: str) -> Callable[[DataFrame, int], None]:
+def _append_batch(table: str) -> Callable[[DataFrame, int], None]:
+    """Appends each batch in a folder of its own, which a repeated batch replaces."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["symbol", "unix_timestamp"])
-        if path_exists(spark_of(batch), table):
-            stored = spark_of(batch).read.parquet(table)
-            fresh = fresh.join(stored.where(F.col("batch_id") != batch_id).select("symbol", "unix_timestamp"),
-                               ["symbol", "unix_timestamp"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def stream_price_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     """Append hourly USD rates from a stream to a rate table, each (symbol, timestamp) once,
-    across restarts too."""
+    across restarts too: the stream's own state knows the rates already stored."""
     root = stream_root(spark, base, "price_ingest")
     table = f"{root}/table"
     rates = stream_table(spark, base, "usd_rates").dropDuplicates(["symbol", "unix_timestamp"])
-    run_updates(spark, rates, root, mode="append", sink=_append_new_rates(table))
+    run_updates(spark, rates, root, mode="append", sink=_append_batch(table))
     if not path_exists(spark, table):
         return spark.createDataFrame([], schemas.USD_RATES)
     return spark.read.parquet(table).select("symbol", "unix_timestamp", "price_usd")

@@ -7,9 +7,10 @@ import shutil
 
 import pyarrow.parquet as pq
 
+from ledgerscope import schemas
 from ledgerscope.plans import activity
 from ledgerscope.streaming import jobs
-from tests.conftest import data_dir, rows_of
+from tests.conftest import data_dir, duckdb_over, rows_of
 
 
 def _split_source(scratch: str, scale: str = "sf0.001") -> tuple[str, list]:
@@ -57,6 +58,7 @@ def test_streams_catch_late_files_and_restart(spark, scratch):
     jobs.stream_daily_active_addresses_job(spark, base).collect()
     jobs.stream_address_first_seen_job(spark, base).collect()
     jobs.stream_price_ingest_job(spark, base).collect()
+    jobs.stream_microblocks_per_day_job(spark, base).collect()
     for table, path in held:
         pq.write_table(table, path)
     # A restart resumes from the checkpoints and reads only the new files.
@@ -68,9 +70,19 @@ def test_streams_catch_late_files_and_restart(spark, scratch):
     assert trailing == rows_of(_batch_trailing(spark, base).collect())
     rates = jobs.stream_price_ingest_job(spark, base)
     assert rates.count() == rates.select("symbol", "unix_timestamp").distinct().count()
-    first_seen = rows_of(jobs.stream_address_first_seen_job(spark, base).collect())
-    active = rows_of(jobs.stream_daily_active_addresses_job(spark, base).collect())
-    assert len(first_seen) > 0 and len(active) > 0
+    # Both files together hold the whole table, so each stream ends at the whole table's result.
+    whole = duckdb_over(data_dir("sf0.001"))
+    for job, sql in ((jobs.stream_address_first_seen_job, jobs.STREAM_ADDRESS_FIRST_SEEN_SQL),
+                     (jobs.stream_daily_active_addresses_job, jobs.STREAM_DAILY_ACTIVE_ADDRESSES_SQL),
+                     (jobs.stream_microblocks_per_day_job, jobs.STREAM_MICROBLOCKS_PER_DAY_SQL),
+                     (jobs.stream_price_ingest_job, jobs.STREAM_PRICE_INGEST_SQL)):
+        assert rows_of(job(spark, base).collect()) == rows_of(whole.execute(sql).fetchall())
+
+
+def test_transaction_stream_keeps_hashes_as_state(spark):
+    txs = spark.createDataFrame([], schemas.TXS)
+    plan = jobs.daily_tx_count_updates(txs)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate [day" in plan and "sender_address" not in plan[plan.index("Deduplicate"):].split("\n")[0]
 
 
 def test_stream_twins_match_batch_on_daily_series(spark):
