@@ -140,8 +140,9 @@ def fit_candidates(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> Candidate
     def candidates(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "positive", "features"), c)) for c in training_candidates(t)] for t in texts])
 
-    chosen = bounded_sample(docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text"), "doc_id", rows)
-    found = chosen.select(F.explode(candidates("text")).alias("c")).select("c.*").toPandas()
+    chosen = bounded_sample(docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct(), "doc_id", rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(rows)
+    found = texts.select(F.explode(candidates("text")).alias("c")).select("c.*").toPandas()
     model = CandidateModel({}, {})
     if found.empty:
         return model

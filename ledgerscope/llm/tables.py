@@ -30,5 +30,10 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``df``, chosen by a hash of ``key``: the same rows on every run."""
-    return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
+    """At most ``rows`` rows of ``df``, chosen by a hash of ``key``: the same rows on every run.
+
+    A count says how low a hash must be to matter, so tasks pass on a few times ``rows`` rows in all.
+    """
+    drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40))
+    limit = int((1 << 40) * min(1.0, (4 * rows + 100) / max(df.count(), 1)))
+    return df.where(drawn <= limit).orderBy(drawn, F.col(key)).limit(rows)
