@@ -85,16 +85,11 @@ def collection_spans(nft_events: DataFrame, blocks: DataFrame) -> DataFrame:
     return per.select(ASSET, "first", F.max("last_of_asset").over(Window.partitionBy()).alias("last"))
 
 
-def holders_daily(dated: DataFrame, spans: DataFrame | None = None) -> DataFrame:
-    """(asset_identifier, day, holders) for every day from a collection's first event day to
-    the last event day of the table.
+def holder_changes(dated: DataFrame) -> DataFrame:
+    """(asset_identifier, holder, day, net, cnt): each day on which a holder's number of tokens
+    changes, with the change and the number at the end of the day.
 
-    A token's state is that of its highest event so far, also where a higher block has an earlier
-    date.  Works on changes only: each token's end-of-day holder, the holder changes between its
-    event days, per-holder token counts, and the days a holder starts or stops holding.
-    Rows grow with events, not with tokens times days, until the final per-day spine.
-    ``spans`` (from :func:`collection_spans`) gives the spine's bounds from a cheaper pass;
-    without it they are read from ``dated``.
+    A token's state is that of its highest event so far, also where a higher block has an earlier date.
     """
     newest = F.max(F.struct("block_height", "event_id", _holder().alias("h"))).alias("s")
     so_far = F.max("s").over(Window.partitionBy(ASSET, "token_id").orderBy("day"))
@@ -106,8 +101,20 @@ def holders_daily(dated: DataFrame, spans: DataFrame | None = None) -> DataFrame
         F.struct(F.col("h").alias("holder"), F.lit(1).alias("d")))).alias("x")).select(ASSET, "day", "x.*")
     net = (deltas.where(F.col("holder").isNotNull())
            .groupBy(ASSET, "holder", "day").agg(F.sum("d").alias("net")))
-    held = net.withColumn("cnt", F.sum("net").over(
+    return net.withColumn("cnt", F.sum("net").over(
         Window.partitionBy(ASSET, "holder").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def holders_daily(dated: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """(asset_identifier, day, holders) for every day from a collection's first event day to
+    the last event day of the table.
+
+    Works on changes only: the days on which a holder starts or stops holding.
+    Rows grow with events, not with tokens times days, until the final per-day spine.
+    ``spans`` (from :func:`collection_spans`) gives the spine's bounds from a cheaper pass;
+    without it they are read from ``dated``.
+    """
+    held = holder_changes(dated)
     before = F.col("cnt") - F.col("net")
     trans = (held.select(ASSET, "day", (F.when((before <= 0) & (F.col("cnt") > 0), 1)
                                         .when((before > 0) & (F.col("cnt") <= 0), -1).otherwise(0)).alias("t"))
@@ -164,6 +171,52 @@ def holder_concentration(dated: DataFrame, day: dt.date, k: int = 10,
     return out.withColumn("top_share", F.col("top_holder_tokens") / F.col("tokens_held"))
 
 
+def concentration_daily(dated: DataFrame, spans: DataFrame, k: int = 10) -> DataFrame:
+    """Per collection and day, as in :func:`holders_daily`: holders, tokens held and the share of the
+    ``k`` largest holders (null when nobody holds a token).
+
+    Holders are counted by how many tokens they hold.  A collection has few such sizes (at most about
+    the root of twice its tokens), so the daily rows grow with sizes, not with holders.
+    """
+    sizes = holder_changes(dated).select(ASSET, "day", F.explode(F.array(
+        F.struct((F.col("cnt") - F.col("net")).alias("size"), F.lit(-1).alias("d")),
+        F.struct(F.col("cnt").alias("size"), F.lit(1).alias("d")))).alias("x")).select(ASSET, "day", "x.*")
+    changes = sizes.where("size > 0").groupBy(ASSET, "size", "day").agg(F.sum("d").alias("d")).where("d != 0")
+    in_order = Window.partitionBy(ASSET, "size").orderBy("day")
+    levels = changes.select(ASSET, "size", "day", F.sum("d").over(in_order).alias("n"),
+                            F.lead("day").over(in_order).alias("until")).where("n > 0")
+    lasting = F.sequence("day", F.coalesce(F.date_sub("until", 1), "last"))
+    daily = levels.join(spans.select(ASSET, "last"), ASSET).select(ASSET, "size", "n", F.explode(lasting).alias("day"))
+    larger = F.coalesce(F.sum("n").over(Window.partitionBy(ASSET, "day").orderBy(F.desc("size"))
+                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    in_top = F.least(F.col("n"), F.greatest(F.lit(k) - larger, F.lit(0)))
+    totals = (daily.withColumn("in_top", in_top).groupBy(ASSET, "day")
+              .agg(F.sum("n").alias("holders"), F.sum(F.col("n") * F.col("size")).alias("tokens"),
+                   F.sum(F.col("in_top") * F.col("size")).alias("top")))
+    spine = spans.select(ASSET, F.explode(F.sequence("first", "last")).alias("day"))
+    zero = F.lit(0).cast("long")
+    return spine.join(totals, [ASSET, "day"], "left").select(
+        ASSET, "day", F.coalesce("holders", zero).alias("holders"), F.coalesce("tokens", zero).alias("tokens"),
+        (F.col("top") / F.col("tokens")).alias(f"top{k}_share"))
+
+
+def resale_profits(nft_events: DataFrame) -> DataFrame:
+    """One row per sale of a token whose seller had bought it in the token's event before: both
+    prices in STX and the difference.
+
+    Sellers who minted a token or were given it paid no price, so their sales are left out.
+    """
+    events = clean_nft_events(nft_events, ASSET, "token_id", "block_height", "sender", "recipient", "price")
+    token = Window.partitionBy(ASSET, "token_id").orderBy("block_height", "event_id")
+    before = F.lag(F.struct("block_height", "recipient", "price")).over(token)
+    resold = events.withColumn("before", before).where(
+        F.col("price").isNotNull() & F.col("before.price").isNotNull() & (F.col("before.recipient") == F.col("sender")))
+    return resold.select(
+        "event_id", ASSET, "token_id", F.col("sender").alias("seller"), F.col("before.block_height").alias("bought_height"),
+        F.col("block_height").alias("sold_height"), (F.col("before.price") / 1e6).alias("bought"),
+        (F.col("price") / 1e6).alias("sold"), ((F.col("price") - F.col("before.price")) / 1e6).alias("profit"))
+
+
 def supply(nft_events: DataFrame) -> DataFrame:
     """One row: tokens in existence, mints minus burns over canonical events."""
     t = F.col("asset_event_type")

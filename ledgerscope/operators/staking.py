@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import epoch_day, round_half_even, scale_units
+from ledgerscope.functions import epoch_day, exact_sum, round_half_even, scale_units
 from ledgerscope.operators.temporal import asof_rate, latest_rate_at, with_canonical_time, with_cycle
 
 
@@ -63,6 +63,43 @@ def recent_rewards(merged: DataFrame, blocks: DataFrame, rates: DataFrame, k: in
                          round_half_even(btc * F.col("btc_rate"), 3).alias("usd"))
 
 
+# Bitcoin blocks of a year at one every ten minutes.
+BLOCKS_PER_YEAR = 52_560
+
+
+def cycle_yield(cycles: DataFrame, blocks: DataFrame, rewards: DataFrame, rates: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per cycle that has begun: Bitcoin paid to stackers, the value stacked, the yearly yield that
+    follows from both, and the mean yield quoted while the cycle ran.
+
+    ``rewards`` is (cycle_no, burn_block_height, total_amount); a height of several cycles counts for
+    the lowest.  ``quotes`` is (fetched_at, percent).
+    """
+    times = blocks.where("canonical").groupBy("burn_block_height").agg(
+        F.min("burn_block_time").alias("burn_block_time"), F.max("burn_block_time").alias("latest"))
+    paid = rewards.groupBy("burn_block_height").agg(
+        F.min(F.struct("cycle_no", "total_amount")).alias("r")).select("burn_block_height", "r.*")
+    valued = asof_rate(paid.join(times, "burn_block_height"), rates, "burn_block_time", "BTC", "btc_rate")
+    sums = valued.groupBy("cycle_no").agg(
+        (F.sum(F.col("total_amount").cast("decimal(38,0)")).cast("double") / 1e8).alias("reward_btc"),
+        exact_sum(scale_units("total_amount", 8) * F.col("btc_rate"), 9).alias("reward_usd"))
+    tip = blocks.where("canonical").agg(F.max("burn_block_height")).scalar()
+    begun = cycles.where(F.col("start_height") <= tip)
+    heights = begun.where("start_height < end_height").select(
+        "cycle_no", F.explode(F.sequence("start_height", F.col("end_height") - 1)).alias("burn_block_height"))
+    spans = heights.join(times, "burn_block_height").groupBy("cycle_no").agg(
+        F.timestamp_seconds(F.min("burn_block_time")).alias("since"), F.timestamp_seconds(F.max("latest")).alias("until"))
+    # Quotes meet the cycles that ran on their day, then the exact times decide.
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("since"), F.to_date("until"))))
+    quoted = (quotes.withColumn("day", F.to_date("fetched_at")).join(days, "day")
+              .where(F.col("fetched_at").between(F.col("since"), F.col("until")))
+              .groupBy("cycle_no").agg(F.avg("percent").alias("quoted_percent")))
+    stacked = F.col("total_stacked") / 1e6 * F.col("open_price")
+    passed = F.least(F.col("end_height"), tip + 1) - F.col("start_height")
+    yearly = F.try_divide(F.try_divide(100 * F.col("reward_usd"), stacked) * BLOCKS_PER_YEAR, passed.cast("double"))
+    return begun.join(sums, "cycle_no", "left").join(quoted, "cycle_no", "left").select(
+        "cycle_no", "reward_btc", "reward_usd", stacked.alias("stacked_usd"), yearly.alias("yearly_percent"), "quoted_percent")
+
+
 def pool_totals(deposits: DataFrame) -> DataFrame:
     """(address, total, cnt): exact deposit sum and count per pool."""
     return deposits.groupBy(F.col("pool_address").alias("address")).agg(

@@ -12,7 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import MICRO_PER_STX, round_half_even
+from ledgerscope.functions import MICRO_PER_STX, epoch_day, round_half_even
+from ledgerscope.operators.temporal import bounded_broadcast, with_canonical_time
 from ledgerscope.sources.tables import clean_stx_events
 
 # Tracked balances start at 10,000 STX; whales hold 100,000 STX or more.
@@ -151,6 +152,67 @@ def concentration(per_address: DataFrame, floor_stx: int = TRACKED_FLOOR_STX,
                 (F.lit(100.0) * F.col("whales") / F.col("n")).alias("whale_percent")))
 
 
+# Lowest number of idle days of each dormancy band but the first.
+DORMANCY_BANDS = ((30, "30 to 89"), (90, "90 to 179"), (180, "180 to 364"), (365, "365 or more"))
+
+
+def send_days(events: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(address, sent): the UTC days on which each address sent tokens, by the canonical block."""
+    sends = events.where(F.col("canonical") & F.col("sender").isNotNull()).select(F.col("sender").alias("address"), "block_height")
+    return with_canonical_time(sends, blocks).select("address", epoch_day("burn_block_time").alias("sent")).distinct()
+
+
+def supply_by_dormancy(per_address: DataFrame, sends: DataFrame) -> DataFrame:
+    """Per snapshot and band of days since an address last sent tokens: addresses, STX and its share.
+
+    Balances and send days of an address are put in one order by date, so each balance sees the
+    latest send day up to it without being paired with the others.
+    """
+    funded = per_address.where(F.col("balance") > 0)
+    events = funded.withColumn("sent", F.lit(None).cast("date")).unionByName(
+        sends.select("address", "sent", F.col("sent").alias("snapshot_date"), F.lit(None).cast("long").alias("balance")))
+    # The window's range holds all rows of the same date, so a send on the snapshot date counts.
+    last = F.max("sent").over(Window.partitionBy("address").orderBy("snapshot_date"))
+    idle = F.datediff("snapshot_date", "last_sent")
+    band = F.when(idle.isNull(), "never sent")
+    for days, name in reversed(DORMANCY_BANDS):
+        band = band.when(idle >= days, name)
+    banded = (events.withColumn("last_sent", last).where("balance is not null")
+              .groupBy("snapshot_date", band.otherwise("under 30").alias("band"))
+              .agg(F.count("*").alias("addresses"), F.sum(F.col("balance").cast("decimal(38,0)")).alias("held")))
+    total = F.sum("held").over(Window.partitionBy("snapshot_date")).cast("double")
+    held = F.col("held").cast("double")
+    return banded.select("snapshot_date", "band", "addresses", (held / 1e6).alias("stx"), (held / total).alias("share"))
+
+
+def balance_changes(balances: DataFrame, floor_stx: int = TRACKED_FLOOR_STX) -> DataFrame:
+    """Every address that is large on a snapshot date or on the one before, with both balances.
+
+    An address without a row on a date had nothing yet; where all its lookups failed its balance is
+    unknown.  Each balance is sent to its own date and to the next, where the two meet.
+    """
+    dates = balances.select("snapshot_date").where("snapshot_date is not null").distinct()
+    # One row per snapshot date meets in this window.
+    in_order = Window.orderBy("snapshot_date")
+    dates = dates.select("snapshot_date", F.lag("snapshot_date").over(in_order).isNotNull().alias("compared"),
+                         F.lead("snapshot_date").over(in_order).alias("next"))
+    sides = one_balance_per_address(balances).join(bounded_broadcast(dates), "snapshot_date").select(
+        "address", "balance", F.explode(F.array(
+            F.struct(F.when(F.col("compared"), F.col("snapshot_date")).alias("snapshot_date"), F.lit(True).alias("now")),
+            F.struct(F.col("next").alias("snapshot_date"), F.lit(False).alias("now")))).alias("side"))
+    side = lambda now: F.when(F.count_if(F.col("side.now") == now) == 0, 0).otherwise(
+        F.max(F.when(F.col("side.now") == now, F.col("balance"))))
+    met = (sides.where("side.snapshot_date is not null").groupBy(F.col("side.snapshot_date").alias("snapshot_date"), "address")
+           .agg(side(False).alias("before"), side(True).alias("after")))
+    floor = floor_stx * MICRO_PER_STX
+    before, after = F.col("before"), F.col("after")
+    status = (F.when(before.isNull() | after.isNull(), "unknown").when(before < floor, "entered")
+              .when(after < floor, "left").otherwise("stayed"))
+    return met.where(F.coalesce(F.greatest(before, after) >= floor, F.lit(False))).select(
+        "snapshot_date", "address", (before / 1e6).alias("previous_balance"), (after / 1e6).alias("balance"),
+        ((after - before) / 1e6).alias("change"), status.alias("status"))
+
+
 def ledger_balances(events: DataFrame, max_height: int | None = None) -> DataFrame:
     """(address, balance): received minus sent over canonical events up to ``max_height``.
 

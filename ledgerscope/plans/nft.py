@@ -144,6 +144,48 @@ def cheapest_nfts_job(spark: SparkSession, base: str, run_date: dt.date | None =
     return nft.leaderboard(listed, "floor", "floor", with_contract=False)
 
 
+def nft_holder_concentration_daily_job(spark: SparkSession, base: str, k: int = BOARD_K) -> DataFrame:
+    """Per collection and day: holders, tokens held and the share held by the ten largest holders."""
+    lg = ledger(spark, base)
+    return nft.concentration_daily(nft.dated_events(lg.nft_events, lg.blocks), nft.collection_spans(lg.nft_events, lg.blocks), k)
+
+
+def nft_resale_profits_job(spark: SparkSession, base: str) -> DataFrame:
+    """What each reseller of a token paid for it, what it sold for and the difference."""
+    return nft.resale_profits(ledger(spark, base).nft_events)
+
+
+def nft_dashboard_documents_job(spark: SparkSession, base: str, run_date: dt.date | None = None, k: int = POPULAR_K) -> DataFrame:
+    """Publish the NFT page: the six leaderboards and the number of tokens in existence.
+
+    Each dataset becomes one JSON document, keyed by name, that replaces the last one, also when a board
+    is empty.  Of equal names on a board the lowest placed stays.  Returns the rows of all documents.
+    """
+    d = _run_date(spark, base, run_date)
+    boards = {
+        "top_by_tradevol_last100": (top_nfts_by_trade_volume_job(spark, base), "value"),
+        "top_by_mints_last100": (top_nfts_by_mints_job(spark, base), "value"),
+        "fastest_growing": (fastest_growing_nfts_job(spark, base, d), "percentage"),
+        "top_by_holders": (top_nfts_by_holders_job(spark, base, d, k), "value"),
+        "top_10_most_expensive": (most_expensive_nfts_job(spark, base, d, k), "floor"),
+        "top_10_cheapest": (cheapest_nfts_job(spark, base, d, k).withColumn("contract", F.lit(None).cast("string")), "floor"),
+        "in_existence_now": (nft.supply(ledger(spark, base).nft_events).select(
+            F.lit(1).alias("rank"), F.lit("result").alias("name"), "supply", F.lit(None).cast("string").alias("contract")), "supply"),
+    }
+    rows = None
+    for dataset, (board, value) in boards.items():
+        entry = F.max_by(F.struct(F.col(value).cast("double").alias("value"), "contract"), "rank").alias("entry")
+        part = board.groupBy(F.lit(dataset).alias("dataset"), "name").agg(entry).select("dataset", "name", "entry.*")
+        rows = part if rows is None else rows.unionByName(part)
+    root = f"{publish_root(spark, base)}/nft_dashboard"
+    write_table(rows, f"{root}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{root}/rows")
+    for dataset in boards:
+        entries = rows.where(F.col("dataset") == dataset).select("name", F.struct("value", "contract").alias("entry"))
+        write_keyed_json(entries, "name", "entry", f"{root}/{dataset}")
+    return rows
+
+
 _DATED = """e AS (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical),
 de AS (SELECT e.*, DATE '1970-01-01' + CAST(b.burn_block_time // 86400 AS INTEGER) AS day
        FROM e JOIN blocks b ON b.block_height = e.block_height AND b.canonical)"""
@@ -269,3 +311,40 @@ SELECT asset_identifier, count(*) AS holders, CAST(sum(tokens) AS BIGINT) AS tok
        sum(tokens) FILTER (WHERE rn <= 10) / sum(tokens) AS top_share
 FROM r GROUP BY 1
 """
+
+NFT_HOLDER_CONCENTRATION_DAILY_SQL = f"""WITH {_DATED},
+spine AS (SELECT asset_identifier, CAST(x AS DATE) AS day FROM
+          (SELECT asset_identifier, min(day) AS f FROM de GROUP BY 1) a,
+          generate_series(a.f, (SELECT max(day) FROM de), INTERVAL 1 DAY) g(x)),
+st AS (SELECT s.asset_identifier, s.day, e.token_id,
+              arg_max_null(CASE WHEN e.asset_event_type <> 'burn' THEN e.recipient END, (e.block_height, e.event_id)) AS h
+       FROM spine s JOIN de e ON e.asset_identifier = s.asset_identifier AND e.day <= s.day GROUP BY 1, 2, 3),
+c AS (SELECT asset_identifier, day, h, count(*) AS n, row_number() OVER (PARTITION BY asset_identifier, day ORDER BY n DESC) AS r
+      FROM st WHERE h IS NOT NULL GROUP BY 1, 2, 3)
+SELECT s.asset_identifier, s.day, count(c.h) AS holders, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS tokens,
+       sum(c.n) FILTER (WHERE r <= 10) / sum(c.n) AS top10_share
+FROM spine s LEFT JOIN c USING (asset_identifier, day) GROUP BY 1, 2
+"""
+
+NFT_RESALE_PROFITS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical),
+p AS (SELECT *, lag(block_height) OVER t AS h0, lag(price) OVER t AS p0, lag(recipient) OVER t AS r0 FROM e
+      WINDOW t AS (PARTITION BY asset_identifier, token_id ORDER BY block_height, event_id))
+SELECT event_id, asset_identifier, token_id, sender AS seller, h0 AS bought_height, block_height AS sold_height,
+       p0 / 1e6 AS bought, price / 1e6 AS sold, (price - p0) / 1e6 AS profit
+FROM p WHERE price IS NOT NULL AND p0 IS NOT NULL AND r0 = sender
+"""
+
+_BOARDS = (("top_by_tradevol_last100", TOP_NFTS_BY_TRADE_VOLUME_SQL, "value, contract"),
+           ("top_by_mints_last100", TOP_NFTS_BY_MINTS_SQL, "value, contract"),
+           ("fastest_growing", FASTEST_GROWING_NFTS_SQL, "percentage, contract"),
+           ("top_by_holders", TOP_NFTS_BY_HOLDERS_SQL, "value, contract"),
+           ("top_10_most_expensive", MOST_EXPENSIVE_NFTS_SQL, "floor, contract"),
+           ("top_10_cheapest", CHEAPEST_NFTS_SQL, "floor, NULL"))
+NFT_DASHBOARD_DOCUMENTS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT DISTINCT ON (name) '{dataset}' AS dataset, name, {values} FROM ({sql}) ORDER BY name, rank DESC)"
+    for dataset, sql, values in _BOARDS) + """ UNION ALL
+SELECT 'in_existence_now', 'result', CAST(count(*) FILTER (WHERE asset_event_type = 'mint')
+       - count(*) FILTER (WHERE asset_event_type = 'burn') AS DOUBLE), NULL
+FROM (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical)
+"""

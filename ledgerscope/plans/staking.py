@@ -74,6 +74,13 @@ def top_stacking_pools_job(spark: SparkSession, base: str, names: DataFrame | No
     return staking.top_pools(ledger(spark, base).pool_deposits, names, k)
 
 
+def stacking_cycle_yield_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per stacking cycle: Bitcoin paid against the value stacked, as a yearly yield beside the quoted one."""
+    lg = ledger(spark, base)
+    return staking.cycle_yield(lg.cycles, lg.blocks, pl.cycle_reward_rows(lg.payloads), lg.usd_rates,
+                               pl.quoted_yields(lg.extra_payloads))
+
+
 _TIP = """tip AS (SELECT burn_block_height AS h, burn_block_time AS t FROM blocks WHERE canonical
               ORDER BY block_height DESC LIMIT 1)"""
 _PHASE = """CASE WHEN {h} BETWEEN c.start_height AND c.start_height + 100 THEN 'Prepare'

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from ledgerscope import schemas
 from ledgerscope.operators import wealth, whales
 from ledgerscope.operators.temporal import as_date, date_lit, midnight_epoch
-from ledgerscope.plans.common import (NONZERO_HISTORY_START, WHALE_MIN_AMOUNT, ledger, max_value,
+from ledgerscope.plans.activity import known_addresses_job
+from ledgerscope.plans.common import (GENESIS, NONZERO_HISTORY_START, WHALE_MIN_AMOUNT, ledger, max_value,
                                       publish_root, state_root)
 from ledgerscope.session import path_exists
 from ledgerscope.sinks import publish_dated, replace_snapshot
 
 
 def _snapshot_date(balances: DataFrame, d) -> dt.date:
-    return as_date(d) if d is not None else max_value(balances, "snapshot_date")
+    """The given date, else the newest snapshot, else (without snapshots) the epoch."""
+    return as_date(d) if d is not None else max_value(balances, "snapshot_date") or dt.date(1970, 1, 1)
 
 
 def handed_addresses(spark: SparkSession, base: str) -> DataFrame | None:
@@ -135,6 +137,36 @@ def whale_flow_daily_usd_job(spark: SparkSession, base: str) -> DataFrame:
     return whales.whale_flow_daily_usd(lg.stx_events, lg.blocks, lg.usd_rates, WHALE_MIN_AMOUNT)
 
 
+def known_address_balances_job(spark: SparkSession, base: str, genesis: dt.date = GENESIS,
+                               run_date: dt.date | None = None) -> DataFrame:
+    """Every address seen in token events up to the run date (default: the newest snapshot) with its
+    balance in STX that day, null where none is known.
+
+    Also publishes the balances of 10,000 STX or more and the number of positive balances of the day.
+    """
+    balances, root = ledger(spark, base).balances, publish_root(spark, base)
+    d = _snapshot_date(balances, run_date)
+    per = wealth.one_balance_per_address(balances.where(F.col("snapshot_date") == date_lit(d))).select("address", "balance")
+    known = known_addresses_job(spark, base, genesis, d).join(per, "address", "left")
+    path = publish_dated(known, root, "known_address_balances", d)
+    known = spark.read.schema(known.schema).parquet(path)
+    stx = (F.col("balance") / 1e6).alias("balance")
+    publish_dated(wealth.tracked(known).select("address", stx), root, "tracked_balances", d)
+    publish_dated(known.agg(F.count_if(F.col("balance") > 0).alias("positive_balances")), root, "positive_balances", d)
+    return known.select("address", "first_day", stx)
+
+
+def supply_by_dormancy_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the tracked supply sits idle, by the time since each address last sent tokens."""
+    lg = ledger(spark, base)
+    return wealth.supply_by_dormancy(wealth.one_balance_per_address(lg.balances), wealth.send_days(lg.stx_events, lg.blocks))
+
+
+def whale_balance_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which holders of 10,000 STX or more entered, left or stayed from one snapshot to the next."""
+    return wealth.balance_changes(ledger(spark, base).balances)
+
+
 _ONE = """(SELECT snapshot_date, address, max(balance) AS balance FROM balances
             WHERE balance IS NOT NULL GROUP BY 1, 2)"""
 
@@ -233,3 +265,43 @@ SELECT DATE '1970-01-01' + CAST(burn_block_time // 86400 AS INTEGER) AS day, cou
 FROM v GROUP BY 1
 """
 
+KNOWN_ADDRESS_BALANCES_SQL = f"""
+WITH p AS (SELECT DATE '2024-01-01' AS g, (SELECT max(snapshot_date) FROM balances) AS d),
+r AS (SELECT DATE '1970-01-01' + CAST(burn_block_time // 86400 AS INTEGER) AS day, min(block_height) AS lo,
+             max(block_height) AS hi FROM blocks GROUP BY 1),
+ev AS (SELECT r.day, e.sender, e.recipient FROM stx_events e JOIN r ON e.block_height BETWEEN r.lo AND r.hi, p
+       WHERE r.day BETWEEN p.g AND p.d),
+k AS (SELECT address, min(day) AS first_day FROM (SELECT day, sender AS address FROM ev UNION ALL SELECT day, recipient FROM ev)
+      WHERE address IS NOT NULL GROUP BY 1)
+SELECT k.address, k.first_day, b.balance / 1e6 AS balance
+FROM k LEFT JOIN (SELECT b.* FROM {_ONE} b, p WHERE b.snapshot_date = p.d) b USING (address)
+"""
+
+SUPPLY_BY_DORMANCY_SQL = f"""
+WITH s AS (SELECT e.sender AS address, DATE '1970-01-01' + CAST(b.burn_block_time // 86400 AS INTEGER) AS day
+           FROM stx_events e JOIN blocks b ON b.block_height = e.block_height AND b.canonical WHERE e.canonical),
+i AS (SELECT o.snapshot_date, o.address, o.balance,
+             o.snapshot_date - (SELECT max(s.day) FROM s WHERE s.address = o.address AND s.day <= o.snapshot_date) AS idle
+      FROM {_ONE} o WHERE o.balance > 0),
+g AS (SELECT snapshot_date, CASE WHEN idle IS NULL THEN 'never sent' WHEN idle < 30 THEN 'under 30' WHEN idle < 90 THEN '30 to 89'
+                                 WHEN idle < 180 THEN '90 to 179' WHEN idle < 365 THEN '180 to 364' ELSE '365 or more' END AS band,
+             count(*) AS addresses, sum(balance) AS held FROM i GROUP BY 1, 2)
+SELECT snapshot_date, band, addresses, CAST(held AS DOUBLE) / 1e6 AS stx,
+       CAST(held AS DOUBLE) / CAST(sum(held) OVER (PARTITION BY snapshot_date) AS DOUBLE) AS share FROM g
+"""
+
+WHALE_BALANCE_CHANGES_SQL = """
+WITH o AS (SELECT snapshot_date, address, max(balance) AS balance FROM balances GROUP BY 1, 2),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier
+      FROM (SELECT DISTINCT snapshot_date FROM balances)),
+a AS (SELECT d.snapshot_date, d.earlier, o.address FROM d JOIN o ON o.snapshot_date IN (d.snapshot_date, d.earlier)
+      WHERE d.earlier IS NOT NULL GROUP BY ALL),
+m AS (SELECT a.snapshot_date, a.address, CASE WHEN x.address IS NULL THEN 0 ELSE x.balance END AS b0,
+             CASE WHEN y.address IS NULL THEN 0 ELSE y.balance END AS b1
+      FROM a LEFT JOIN o x ON x.snapshot_date = a.earlier AND x.address = a.address
+             LEFT JOIN o y ON y.snapshot_date = a.snapshot_date AND y.address = a.address)
+SELECT snapshot_date, address, b0 / 1e6 AS previous_balance, b1 / 1e6 AS balance, (b1 - b0) / 1e6 AS change,
+       CASE WHEN b0 IS NULL OR b1 IS NULL THEN 'unknown' WHEN b0 < 10000000000 THEN 'entered'
+            WHEN b1 < 10000000000 THEN 'left' ELSE 'stayed' END AS status
+FROM m WHERE b0 >= 10000000000 OR b1 >= 10000000000
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions import millis_to_seconds, scale_units
+from ledgerscope.functions import millis_to_seconds, parse_percent, scale_units
 
 MARKET_CHART = ("struct<prices:array<array<double>>, market_caps:array<array<double>>,"
                 " total_volumes:array<array<double>>>")
@@ -172,6 +172,15 @@ def cycle_reward_rows(payloads: DataFrame) -> DataFrame:
         F.col("burn_block_height").isNotNull())
 
 
+def quoted_yields(payloads: DataFrame) -> DataFrame:
+    """(payload_id, fetched_at, percent): the yearly stacking yield of every good response, once each.
+
+    Text that is not a percentage, such as ``-.-%``, is skipped.
+    """
+    return usable(payloads, "stacking_apy", check=F.col("body").rlike("^[0-9]+([.][0-9]+)?%$")).select(
+        "payload_id", "fetched_at", parse_percent("body").alias("percent")).distinct()
+
+
 def resolve_resources(requested: DataFrame, payloads: DataFrame, strict: bool = False) -> DataFrame:
     """(resource, resource_id, status, body): the newest fetch per requested pair.
 

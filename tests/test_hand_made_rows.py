@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.functions import day_start, format_epoch, nested_lookup
-from ledgerscope.operators import activity, mining, nft, temporal, wealth
+from ledgerscope.operators import activity, audit, mining, nft, staking, temporal, wealth
 from ledgerscope.plans import loads, nft as nft_jobs, wealth as wealth_jobs
 from ledgerscope.sources import payloads as pl
 
@@ -148,3 +148,45 @@ def test_time_and_map_expressions(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     row = spark.sql("select map('5', named_struct('stx', 2.5)) m, 5 k, 1704070801 t")
     assert tuple(row.select(nested_lookup("m", "k", "stx"), day_start("t", 1)).first()) == (2.5, DAY0 + 86400)
+
+
+def test_cycle_yield_of_two_cycles(spark):
+    # Bitcoin heights 1 to 6, a day apart; cycle 1 holds heights 1 to 4 and cycle 2, still running, 5 to 8.
+    blocks = _blocks(spark, range(6))
+    cycles = spark.createDataFrame([(1, 1, 5, 1, 2_000_000_000, 1, 0.5), (2, 5, 9, 1, 0, 1, 0.5), (3, 9, 13, 1, 1, 1, 0.5)],
+                                   schemas.CYCLES)
+    # Height 4 is in both reward maps and counts for cycle 1; height 99 has no block.
+    rewards = spark.createDataFrame([(1, 1, 100_000_000), (1, 4, 50_000_000), (2, 4, 7), (2, 5, 200_000_000), (2, 99, 1)],
+                                    "cycle_no int, burn_block_height long, total_amount long")
+    # No rate is in force at height 1.
+    rates = spark.createDataFrame([("BTC", DAY0 + 100, 10.0), ("STX", DAY0, 9.0)], schemas.USD_RATES)
+    quoted = [("stacking_apy", "current", 200, "8%"), ("stacking_apy", "current", 200, "-.-%"), ("stacking_apy", "current", 500, "9%"),
+              ("stacking_apy", "current", 200, "9.5%")]
+    quotes = pl.quoted_yields(_payloads(spark, quoted).union(_payloads(spark, quoted)))
+    got = {r["cycle_no"]: tuple(r)[1:] for r in staking.cycle_yield(cycles, blocks, rewards, rates, quotes).collect()}
+    assert got == {1: (1.5, 5.0, 1000.0, 100 * 5.0 / 1000.0 * 52560 / 4, 8.75), 2: (2.0, 20.0, 0.0, None, None)}
+
+
+def test_resales_need_a_purchase_by_the_seller(spark):
+    rows = [(1, "a::x", 1, 1, "mint", None, "ann", None), (2, "a::x", 1, 2, "transfer", "ann", "bob", 5_000_000),
+            (3, "a::x", 1, 3, "transfer", "bob", "cy", 2_000_000), (4, "a::x", 1, 4, "transfer", "cy", "di", None),
+            (5, "a::x", 1, 5, "transfer", "di", "ed", 9_000_000), (6, "a::x", 1, 6, "transfer", "bob", "flo", 1)]
+    events = spark.createDataFrame([(e, a, t, h, True, k, s, r, p) for e, a, t, h, k, s, r, p in rows], schemas.NFT_EVENTS)
+    got = nft.resale_profits(events.union(events)).collect()
+    assert [tuple(r) for r in got] == [(3, "a::x", 1, "bob", 2, 3, 5.0, 2.0, -3.0)]
+
+
+def test_unknown_and_missing_balances_differ_between_snapshots(spark):
+    one, two, big = dt.date(2024, 1, 1), dt.date(2024, 1, 5), 20_000_000_000
+    balances = spark.createDataFrame(
+        [(one, "left", big), (two, "left", 1), (one, "lost", big), (two, "lost", None), (two, "new", big), (one, "gone", big),
+         (one, "small", 5), (two, "small", 6)], schemas.BALANCES)
+    got = {r["address"]: (r["previous_balance"], r["balance"], r["status"]) for r in wealth.balance_changes(balances).collect()}
+    assert got == {"left": (20000.0, 1e-6, "left"), "lost": (20000.0, None, "unknown"), "new": (0.0, 20000.0, "entered"),
+                   "gone": (20000.0, 0.0, "left")}
+
+
+def test_audit_of_empty_tables_lists_every_rule(spark):
+    empty = [spark.createDataFrame([], schemas.TABLES[t]) for t in ("blocks", "txs", "stx_events", "block_commits", "block_info", "usd_rates")]
+    got = audit.summary(audit.findings(*empty)).collect()
+    assert sorted(tuple(r) for r in got) == sorted((rule, 0, 0) for rule in audit.RULES)
