@@ -28,6 +28,8 @@ from ledgerscope.llm.tables import read_table, settled
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+# The one mark that the vocabulary reads as a token of its own, numbered after all others.
+TEXT_MARK = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _WORDS_KEPT = 300_000
 # How the byte-level vocabulary splits a text before merging.
@@ -44,7 +46,7 @@ class WordTokens(dict):
     def __init__(self, vocabulary: bytes):
         import tiktoken
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_MARK: len(ranks)})
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -56,6 +58,8 @@ class WordTokens(dict):
         return ids
 
     def of_text(self, text: str) -> np.ndarray:
+        if TEXT_MARK in text:
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
         first, *words = text.split(" ")
         if len(self) > _WORDS_KEPT:
             self.clear()

@@ -132,7 +132,8 @@ def test_tokens_of_words_equal_those_of_the_text():
         words = packing.WordTokens(file.read())
     draw = random.Random(3)
     for _ in range(3000):
-        text = "".join(draw.choice(["a", " ", " ", "\n", "'s", "é", "1", "!", " the", "\u3000", "\xa0"]) for _ in range(draw.randint(0, 12)))
+        text = "".join(draw.choice(["a", " ", " ", "\n", "'s", "é", "1", "!", " the", "\u3000", "\xa0", packing.TEXT_MARK])
+                       for _ in range(draw.randint(0, 12)))
         assert words.of_text(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
