@@ -33,8 +33,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 # Wide generators: addresses with spelled-out signs, and digit groups joined by usual separators.
-_LOOSE_MAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}"
-                         r"(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[\w-]{1,63})+", re.IGNORECASE)
+_MAIL_DOMAIN = r"(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[\w-]{1,63})"
+_LOOSE_MAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}} ?{_MAIL_DOMAIN}+", re.IGNORECASE)
+# Every loose address holds this part, which is quick to look for.
+_MAIL_SIGN = re.compile(_MAIL_DOMAIN, re.IGNORECASE)
 _LOOSE_NUMBER = re.compile(r"(?<![\w.])[+(]{0,2}[0-9](?:[ ()./-]{0,3}[0-9])++(?!\w)")
 # Words before a span that hint at its kind.
 _CUES = re.compile(r"(mail|contact|write)|(ip|host|server|addr)|(card|visa|pay|account|iban)|(phone|tel|call|fax|mobile)", re.I)
@@ -80,7 +82,7 @@ def strict_spans(text: str | None) -> list[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Spans that might be personal data; one stretch of digits can be proposed as several kinds."""
     spans = []
-    if "@" in text or "[at]" in text or "(at)" in text or " dot " in text:
+    if _MAIL_SIGN.search(text):
         spans += [("email", *m.span()) for m in _LOOSE_MAIL.finditer(text)]
     if _DIGITS.search(text):
         for m in _LOOSE_NUMBER.finditer(text):
@@ -96,17 +98,18 @@ def span_features(before: str, span: str, after: str) -> list[float]:
     groups = re.findall(r"[0-9]+", span) or [""]
     cue = [float(any(m)) for m in zip(*_CUES.findall(before))] or [0.0] * 4
     return [len(span), len(digits), len(groups), max(map(len, groups)), min(map(len, groups)), float(len(groups[-1])),
-            span.count("."), span.count("-"), span.count(" "), span.count("("), span.count("/"), float("@" in span),
+            span.count("."), span.count(". "), span.count("-"), span.count(" "), span.count("("), span.count("/"), float("@" in span),
             float(span[:1] == "+"), float(len(digits) > 1 and luhn("".join(digits))), float(len(set(digits))),
             float(max((int(g[:9] or 0) for g in groups)) < 256), float(before[-1:].isspace() or not before),
             float(after[:1].isalnum()), *cue]
 
 
-def _rewritten(kind: str, span: str) -> str:
-    """A strict span in a looser form that the strict pattern would miss."""
+def _rewritten(kind: str, span: str) -> list[str]:
+    """A strict span in looser forms that the strict pattern would miss."""
     if kind == "email":
-        return span.replace("@", " [at] ").replace(".", " [dot] ")
-    return span.replace(" ", ".").replace("-", ".") if kind == "card" else span.partition(" ")[2] if kind == "phone" else span
+        return [span.replace("@", " [at] ").replace(".", " [dot] "), span.replace("@", " at "),
+                span.replace("@", " at ").replace(".", " dot ")]
+    return [span.replace(" ", ".").replace("-", ".") if kind == "card" else span.partition(" ")[2] if kind == "phone" else span]
 
 
 def training_candidates(text: str | None) -> list[tuple[str, bool, list[float]]]:
@@ -116,7 +119,7 @@ def training_candidates(text: str | None) -> list[tuple[str, bool, list[float]]]
     around = lambda a, b: (text[max(a - _BEFORE, 0):a], text[b:b + _AFTER])
     for kind, a, b in strict[:CANDIDATES_PER_DOCUMENT]:
         before, after = around(a, b)
-        out += [(kind, True, span_features(before, s, after)) for s in {text[a:b], _rewritten(kind, text[a:b])} if s]
+        out += [(kind, True, span_features(before, s, after)) for s in {text[a:b], *_rewritten(kind, text[a:b])} if s]
     for kind, a, b in candidate_spans(text)[:CANDIDATES_PER_DOCUMENT]:
         if not any(a < y and x < b for _, x, y in strict):
             before, after = around(a, b)

@@ -253,6 +253,16 @@ def test_personal_data_is_found_and_redacted(spark):
     assert private_data.fit_candidates(_docs(spark, odd).limit(0)).trees == {}
 
 
+def test_spelled_out_addresses_are_found_in_any_case(spark):
+    # Made-up addresses.
+    texts = [f"{_text(i, 5)} write user{i}@mail{i % 7}.example.com now" for i in range(200)]
+    texts += [f"{_text(i, 4)} look at this. The {_text(i, 3)} {i}" for i in range(200)]
+    model = private_data.fit_candidates(_docs(spark, texts))
+    loose = ["write JANE [AT] EXAMPLE [DOT] COM now", "write jane at example.com now", "write jane(At)example.com now", "look at this. The river"]
+    out = [r["t"] for r in _docs(spark, loose).select(private_data.redacted(model).alias("t")).collect()]
+    assert out == ["write <email> now"] * 3 + ["look at this. The river"]
+
+
 def test_mixture_meets_its_targets(spark):
     tokens = np.random.default_rng(3).random((4, 3, 2)) * 1e6
     shares = [np.array(s) for s in ([0.3, 0.3, 0.2, 0.2], [0.4, 0.3, 0.3], [0.5, 0.5])]
