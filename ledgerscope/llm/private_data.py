@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgerscope.llm.boosting import BoostedTrees, fit_trees, precise_threshold
-from ledgerscope.llm.tables import bounded_sample, read_table
+from ledgerscope.llm.tables import bounded_sample, read_table, settled
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 4000
@@ -117,7 +117,7 @@ def training_candidates(text: str | None) -> list[tuple[str, bool, list[float]]]
     text = text or ""
     strict, out = strict_spans(text), []
     around = lambda a, b: (text[max(a - _BEFORE, 0):a], text[b:b + _AFTER])
-    for kind, a, b in strict[:CANDIDATES_PER_DOCUMENT]:
+    for kind, a, b in [s for kind in KINDS for s in [s for s in strict if s[0] == kind][:CANDIDATES_PER_DOCUMENT]]:
         before, after = around(a, b)
         out += [(kind, True, span_features(before, s, after)) for s in {text[a:b], *_rewritten(kind, text[a:b])} if s]
     for kind, a, b in candidate_spans(text)[:CANDIDATES_PER_DOCUMENT]:
@@ -134,8 +134,25 @@ class CandidateModel:
     thresholds: dict[str, float]
 
 
+def training_documents(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Keys of at most ``rows`` documents, chosen by a hash: up to an eighth for each kind from those that
+    hold a strict span of it, however rare they are, and the others from all documents."""
+    @pandas_udf("array<string>")
+    def kinds(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({kind for kind, _, _ in strict_spans(t)}) for t in texts])
+
+    # Every strict span holds a digit or an @.
+    held = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
+    marked = settled(docs.where("doc_id is not null").select("doc_id", kinds(held).alias("kinds")))
+    share = rows // (2 * len(KINDS))
+    chosen = bounded_sample(marked.select("doc_id").distinct(), "doc_id", rows - share * len(KINDS))
+    for kind in KINDS:
+        chosen = chosen.union(bounded_sample(marked.where(F.array_contains("kinds", kind)).select("doc_id").distinct(), "doc_id", share))
+    return chosen.distinct()
+
+
 def fit_candidates(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> CandidateModel:
-    """Fit on candidates of at most ``rows`` documents that hold a digit or an @, chosen by a hash of the key.
+    """Fit on candidates of the ``training_documents``.
 
     The trees of a kind learn its strict spans against every other candidate, other kinds included.
     """
@@ -143,8 +160,7 @@ def fit_candidates(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> Candidate
     def candidates(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "positive", "features"), c)) for c in training_candidates(t)] for t in texts])
 
-    chosen = bounded_sample(docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct(), "doc_id", rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(training_documents(docs, rows)), "doc_id").limit(rows)
     found = texts.select(F.explode(candidates("text")).alias("c")).select("c.*").toPandas()
     model = CandidateModel({}, {})
     if found.empty:

@@ -263,6 +263,16 @@ def test_spelled_out_addresses_are_found_in_any_case(spark):
     assert out == ["write <email> now"] * 3 + ["look at this. The river"]
 
 
+def test_rare_kinds_are_learned_from_the_documents_that_hold_them(spark):
+    # Made-up numbers: a card stands in one text of a hundred, and nearly all texts hold digits.
+    card = lambda i: next(c for n in range(10) if private_data.luhn((c := f"4{i:014d}{n}")))
+    grouped = lambda c, sign: sign.join(c[i:i + 4] for i in range(0, 16, 4))
+    texts = [f"pay by card {grouped(card(7919 * i), ' ')} today" if i % 100 == 0 else f"order {i}-{i * 7 % 1000} shipped" for i in range(4000)]
+    model = private_data.fit_candidates(_docs(spark, texts), rows=400)
+    loose = _docs(spark, [f"pay by card {grouped(card(104729), '.')} today"])
+    assert loose.select(private_data.redacted(model).alias("t")).first()["t"] == "pay by card <card> today"
+
+
 def test_mixture_meets_its_targets(spark):
     tokens = np.random.default_rng(3).random((4, 3, 2)) * 1e6
     shares = [np.array(s) for s in ([0.3, 0.3, 0.2, 0.2], [0.4, 0.3, 0.3], [0.5, 0.5])]
