@@ -185,6 +185,20 @@ def test_linked_embeddings_match_brute_force(spark):
     assert neighbours.linked_vectors(frame.limit(0)).count() == 0
 
 
+def _units(spark, vectors):
+    units = np.array(vectors, np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    return spark.createDataFrame([(i, bytearray(u.tobytes()), 1) for i, u in enumerate(units)], "id long, unit binary, copies long")
+
+
+def test_recall_audit_sees_lost_pairs_beside_a_large_group(spark):
+    draw = np.random.default_rng(4)
+    large, ones = draw.normal(size=32) + draw.normal(size=(300, 32)) * 0.01, draw.normal(size=(100, 32))
+    units = _units(spark, np.concatenate([large, ones, ones + draw.normal(size=(100, 32)) * 0.01]))
+    found = spark.createDataFrame([(i, 299) for i in range(300)], "id long, n_others long")
+    assert neighbours.audited_recall(units, 500, found, 0.9) < 0.1
+
+
 def test_classifiers_on_held_out_documents(spark):
     base = data_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
