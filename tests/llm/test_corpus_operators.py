@@ -199,6 +199,12 @@ def test_recall_audit_sees_lost_pairs_beside_a_large_group(spark):
     assert neighbours.audited_recall(units, 500, found, 0.9) < 0.1
 
 
+def test_lists_full_of_links_still_lead_on(spark):
+    pairs = [(0, i, 0.95 + i / 1000, 1) for i in range(1, 31)] + [(0, 50, 0.7, 1), (0, 51, 0.2, 1)]
+    lists = neighbours.neighbour_lists(spark.createDataFrame(pairs, "a long, b long, cosine double, round int"), 0.9)
+    assert {r["other"] for r in lists.where("id = 0").collect()} == {*range(21, 31), 50, 51}
+
+
 def test_classifiers_on_held_out_documents(spark):
     base = data_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
