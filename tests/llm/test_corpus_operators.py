@@ -205,6 +205,15 @@ def test_lists_full_of_links_still_lead_on(spark):
     assert {r["other"] for r in lists.where("id = 0").collect()} == {*range(21, 31), 50, 51}
 
 
+def test_crowded_buckets_are_compared_whole(spark):
+    # One dense topic in which every vector has a single near copy.
+    draw = np.random.default_rng(5)
+    ones = draw.normal(size=64) * 1.2 + draw.normal(size=(1500, 64))
+    units = _units(spark, np.concatenate([ones, ones + draw.normal(size=(1500, 64)) * 1e-4]))
+    pairs = neighbours.projected_pairs(units, 3000, 0, 1, 0.99).where("b = a + 1500").count()
+    assert pairs > 1450
+
+
 def test_classifiers_on_held_out_documents(spark):
     base = data_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet")
