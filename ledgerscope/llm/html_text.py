@@ -30,10 +30,18 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _CONTAINERS = frozenset("main article section div td".split())
 _ASIDE = frozenset("head nav header footer aside form menu dialog button select".split())
 _BLOCKS = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr blockquote pre figure figcaption hr address".split())
+# Names that often mean parts outside the article, but also stand in layout classes around it.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|comments?|replies|disqus"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|comments?|replies|disqus"
     r"|sidebar|nav|navigation|navbar|menu|breadcrumbs?|footer|header|masthead|share|social|related|newsletter|subscribe|widget)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+    r"(?=$|[\s_-])", re.IGNORECASE)
+# Names such as "has-sidebar" tell what stands beside the article.
+_LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]$", re.IGNORECASE)
+# Text under any other suspicious name must be this many times as long as the rest to be the main body.
+_PLAINLY_NAMED = 20
+
+# A suspicious word and whether it names the container itself, not its layout.
+Mark = tuple[str, bool]
 
 Block = tuple[tuple[str, ...], str, int]
 
@@ -43,17 +51,38 @@ def _step(tag: str, names: dict[str, str]) -> str:
     return re.sub(r"\d+", "#", f"{tag}.{classes[0]}" if classes else tag)
 
 
+def _main_marks(running: dict[frozenset[Mark], int]) -> set[Mark]:
+    """The marks that the main body of running text stands under, from the length of the text by its marks.
+
+    Text under marks belongs to the main body if it outweighs all that does so far.
+    """
+    clear: set[Mark] = set()
+    while True:
+        sizes: dict[frozenset[Mark], int] = defaultdict(int)
+        for marks, size in running.items():
+            sizes[marks - clear] += size
+        main = sizes.pop(frozenset(), 0)
+        weighed = {marks: size / _PLAINLY_NAMED ** sum(plain for _, plain in marks) for marks, size in sizes.items()}
+        best = min(weighed, key=lambda m: (-weighed[m], sorted(m)), default=None)
+        if best is None or weighed[best] <= main:
+            return clear
+        clear |= best
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text outside menus, adverts and the like, in order: container path, text and the
-    number of its characters inside links."""
-    blocks, stack, text, linked, in_link = [], [("", "page")], [], 0, False
-    hidden = 0
+    number of its characters inside links.
+
+    Text under a merely suspicious name is left out unless it is the page's main body of running text.
+    """
+    stack, text, linked, in_link = [("", "page", False, frozenset())], [], 0, False
+    found: list[tuple[Block, frozenset[Mark]]] = []
 
     def end_block() -> None:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
-        if words and not hidden:
-            blocks.append((tuple(step for _, step in stack), words, linked))
+        if words and not stack[-1][2]:
+            found.append(((tuple(step for _, step, _, _ in stack), words, linked), stack[-1][3]))
         text.clear()
         linked = 0
 
@@ -72,22 +101,25 @@ def page_blocks(html: str) -> list[Block]:
             end_block()
             if name == "body" and not tag[2]:
                 # A head may lack its end tag.
-                stack, hidden = stack[:1], 0
+                stack = stack[:1]
         elif name in _CONTAINERS or name in _ASIDE:
             end_block()
             if not tag[2]:
                 names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(tag[4])} if tag[4] else {}
-                aside = name in _ASIDE or any(map(_ASIDE_NAMES.search, names.values()))
-                stack.append((name, _step(name, names)))
-                hidden += aside or hidden > 0
+                marks = {(m[1].lower(), not _LAYOUT.search(value[:m.start() + 1])) for value in names.values()
+                         for m in _ASIDE_NAMES.finditer(value)}
+                stack.append((name, _step(name, names), name in _ASIDE or stack[-1][2], stack[-1][3] | marks))
             else:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
-                    hidden = max(0, hidden - (len(stack) - depth))
                     del stack[depth:]
     text.append(html[end:])
     end_block()
-    return blocks
+    running: dict[frozenset[Mark], int] = defaultdict(int)
+    for (_, words, own), marks in found:
+        running[marks] += max(len(words) - 2 * own, 0)
+    clear = _main_marks(running) if any(running) else set()
+    return [block for block, marks in found if marks <= clear]
 
 
 def best_container(blocks: list[Block]) -> str | None:

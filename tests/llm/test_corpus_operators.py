@@ -125,6 +125,13 @@ def test_page_text_by_the_vote_of_its_host(spark):
     assert texts[6].startswith("cut <")
 
 
+def test_article_inside_suspicious_layout_names():
+    body = "<h1>Title</h1><p>A long story goes on here</p>"
+    for name in ("content has-sidebar", "post has-comments", "elementor-widget-container", "sidebar-right"):
+        page = f'<body><div class="{name}">{body}<div class="comments"><p>{"me too " * 20}</p></div></div><div class="widget">more</div></body>'
+        assert html_text.container_text(html_text.page_blocks(page), None) == "Title\nA long story goes on here"
+
+
 def test_tokens_of_words_equal_those_of_the_text():
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
