@@ -74,6 +74,7 @@ def page_blocks(html: str) -> list[Block]:
     number of its characters inside links.
 
     Text under a merely suspicious name is left out unless it is the page's main body of running text.
+    What is left out stands as a block without text.
     """
     stack, text, linked, in_link = [("", "page", False, frozenset())], [], 0, False
     found: list[tuple[Block, frozenset[Mark]]] = []
@@ -81,8 +82,9 @@ def page_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
-        if words and not stack[-1][2]:
-            found.append(((tuple(step for _, step, _, _ in stack), words, linked), stack[-1][3]))
+        if words:
+            path = tuple(step for _, step, _, _ in stack)
+            found.append(((path, "", 0) if stack[-1][2] else (path, words, linked), stack[-1][3]))
         text.clear()
         linked = 0
 
@@ -119,27 +121,47 @@ def page_blocks(html: str) -> list[Block]:
     for (_, words, own), marks in found:
         running[marks] += max(len(words) - 2 * own, 0)
     clear = _main_marks(running) if any(running) else set()
-    return [block for block, marks in found if marks <= clear]
+    return [block if marks <= clear else (block[0], "", 0) for block, marks in found]
 
 
 def best_container(blocks: list[Block]) -> str | None:
-    """Path of the container with the most running text; what lies deeper inside it counts half per level."""
+    """Path of the container with the article.
+
+    The one with the most running text is found first; what lies deeper inside it counts half per level.
+    From there the path climbs to the outermost container that adds running text and is an article, has such
+    text of its own or adds no parts that are left out.
+    """
     scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, words, linked in blocks:
-        own = max(len(words) - 2 * linked, 0)
+    sizes = [(path, max(len(words) - 2 * linked, 0)) for path, words, linked in blocks if words]
+    for path, own in sizes:
         for up in range(min(len(path), 4)):
             scores[path[:len(path) - up]] += own / 2 ** up
-    return ">".join(min(scores, key=lambda p: (-scores[p], p))) if scores else None
+    if not scores:
+        return None
+    best = inner = min(scores, key=lambda p: (-scores[p], p))
+    for depth in range(len(inner) - 1, 0, -1):
+        outer = inner[:depth]
+        added = [path for path, own in sizes if own and path[:depth] == outer and path[:len(best)] != best]
+        whole = not any(path[:depth] == outer and path[:len(inner)] != inner for path, words, _ in blocks if not words)
+        direct = outer in added
+        # The page itself is no container, so it needs both.
+        if added and (direct and whole if depth == 1 else direct or whole or re.match(r"article\b", outer[-1])):
+            best = outer
+    return ">".join(best)
 
 
 def container_text(blocks: list[Block], path: str | None) -> str:
-    """The blocks inside the containers at ``path``, or at the page's best one where it has none there."""
-    for wanted in (path, best_container(blocks)):
+    """The blocks inside the containers at ``path``, or at the page's best one where it has none there or
+    where ``path`` is only a part of that."""
+    own = best_container(blocks)
+    if path is not None and own is not None and path.startswith(f"{own}>"):
+        path = own
+    for wanted in (path, own):
         if wanted is not None:
             steps = tuple(wanted.split(">"))
-            if inside := [words for own, words, _ in blocks if own[:len(steps)] == steps]:
+            if inside := [words for at, words, _ in blocks if words and at[:len(steps)] == steps]:
                 return "\n".join(inside)
-    return "\n".join(words for _, words, _ in blocks)
+    return ""
 
 
 def _vote(html: Column) -> Column:

@@ -132,6 +132,18 @@ def test_article_inside_suspicious_layout_names():
         assert html_text.container_text(html_text.page_blocks(page), None) == "Title\nA long story goes on here"
 
 
+def test_article_text_around_its_longest_part_is_kept():
+    frame = "<body><nav>menu</nav><div class='teaser'>Other news of the day</div>{}<footer>foot</footer></body>"
+    long = "A long story goes on here " * 9
+    for page in (f"<article><h1>Title</h1><p>Lead</p><section>{long}</section></article>",
+                 f"<div class='post'><div>Title</div><div>Lead</div><div class='text'>{long}</div></div>",
+                 f"<div class='post'><h1>Title</h1><p>Lead</p><div>{long}</div><div class='comments'>me too</div></div>"):
+        blocks = html_text.page_blocks(frame.format(page))
+        assert html_text.container_text(blocks, None) == f"Title\nLead\n{long.strip()}"
+        deepest = ">".join(next(path for path, words, _ in blocks if words == long.strip()))
+        assert html_text.container_text(blocks, deepest) == f"Title\nLead\n{long.strip()}"
+
+
 def test_tokens_of_words_equal_those_of_the_text():
     tokenizers = pytest.importorskip("tokenizers")
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
