@@ -336,6 +336,16 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.with_mixture(docs.limit(0)).count() == 0
 
 
+def test_mixture_keeps_all_that_its_targets_allow():
+    tokens = np.random.default_rng(3).random((4, 3, 2)) * 1e6
+    own = [tokens.sum(tuple(a for a in range(3) if a != axis)) / tokens.sum() for axis in range(3)]
+    assert np.allclose(mixing.rake(tokens, own), 1)
+    halves = [own[0], own[1], np.array([0.5, 0.5])]
+    kept = mixing.rake(tokens, halves) * tokens
+    assert np.allclose(kept.sum((0, 1)) / kept.sum(), 0.5, atol=2e-3)
+    assert kept.sum() > (mixing.rake(tokens, halves, kept=0.05) * tokens).sum()
+
+
 def test_url_rules_and_verdicts(spark):
     cases = [("http://WWW.Example.com/en/1?a", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
              ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
