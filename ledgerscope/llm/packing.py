@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,7 @@ TEXT_MARK = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 _WORDS_KEPT = 300_000
 # How the byte-level vocabulary splits a text before merging.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -45,11 +48,24 @@ class WordTokens(dict):
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
-        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_MARK: len(ranks)})
+        self.ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, vocabulary.splitlines())}
+        self.encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={TEXT_MARK: len(self.ranks)})
+
+    @cached_property
+    def unsplit(self):
+        """The same vocabulary for stretches that are one word to the pattern."""
+        import tiktoken
+        return tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        """Encode any text; the pattern looks ahead in white space, which overflows on very long stretches of it."""
+        ids, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last space belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:space.start()]) + self.unsplit.encode_ordinary(text[space.start():end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -59,7 +75,8 @@ class WordTokens(dict):
 
     def of_text(self, text: str) -> np.ndarray:
         if TEXT_MARK in text:
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
+            mark = np.array([self.encoding.encode_single_token(TEXT_MARK)], "<u4").tobytes()
+            return np.frombuffer(mark.join(map(self.encode, text.split(TEXT_MARK))), "<u4")
         first, *words = text.split(" ")
         if len(self) > _WORDS_KEPT:
             self.clear()
