@@ -28,7 +28,9 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements that can hold an article, that never belong to one, and that only end a block of text.
 _CONTAINERS = frozenset("main article section div td".split())
-_ASIDE = frozenset("head nav header footer aside form menu dialog button select".split())
+_ASIDE = frozenset("head dialog button select".split())
+# Elements that stand beside an article, but can also wrap a whole page or lack their end.
+_BESIDE = frozenset("nav header footer aside form menu".split())
 _BLOCKS = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr blockquote pre figure figcaption hr address".split())
 # Names that often mean parts outside the article, but also stand in layout classes around it.
 _ASIDE_NAMES = re.compile(
@@ -40,7 +42,10 @@ _LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]$", re.IGNORECASE)
 # Text under any other suspicious name must be this many times as long as the rest to be the main body.
 _PLAINLY_NAMED = 20
 
-# A suspicious word and whether it names the container itself, not its layout.
+# Containers deeper than this count as siblings of the last one.
+_MAX_DEPTH = 200
+
+# A suspicious word or the number of an element beside the article, and whether it names the container itself, not its layout.
 Mark = tuple[str, bool]
 
 Block = tuple[tuple[str, ...], str, int]
@@ -78,6 +83,7 @@ def page_blocks(html: str) -> list[Block]:
     """
     stack, text, linked, in_link = [("", "page", False, frozenset())], [], 0, False
     found: list[tuple[Block, frozenset[Mark]]] = []
+    tables: list[int] = []
 
     def end_block() -> None:
         nonlocal linked
@@ -101,15 +107,27 @@ def page_blocks(html: str) -> list[Block]:
             text.append(" ")
         if name in _BLOCKS:
             end_block()
-            if name == "body" and not tag[2]:
+            if name == "table" and not tag[2]:
+                tables.append(len(stack))
+            elif name == "table" and tables:
+                del stack[tables.pop():]
+            elif name == "tr" and tables:
+                del stack[tables[-1]:]
+            elif name == "body" and not tag[2]:
                 # A head may lack its end tag.
                 stack = stack[:1]
-        elif name in _CONTAINERS or name in _ASIDE:
+        elif name in _CONTAINERS or name in _ASIDE or name in _BESIDE:
             end_block()
             if not tag[2]:
+                if name == "td":
+                    # A cell ends where the next one starts.
+                    del stack[tables[-1] if tables else len(stack) - (stack[-1][0] == "td"):]
+                del stack[_MAX_DEPTH:]
                 names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(tag[4])} if tag[4] else {}
                 marks = {(m[1].lower(), not _LAYOUT.search(value[:m.start() + 1])) for value in names.values()
                          for m in _ASIDE_NAMES.finditer(value)}
+                if name in _BESIDE:
+                    marks.add((f"{name} {tag.start()}", True))
                 stack.append((name, _step(name, names), name in _ASIDE or stack[-1][2], stack[-1][3] | marks))
             else:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
