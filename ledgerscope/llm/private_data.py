@@ -24,6 +24,7 @@ from ledgerscope.llm.tables import bounded_sample, read_table, settled
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 4000
 CANDIDATES_PER_DOCUMENT = 40
+KIND_EXAMPLES = 20
 PRECISION = 0.98
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -70,7 +71,7 @@ def strict_spans(text: str | None) -> list[Span]:
     text = text or ""
     spans = _emails(text)
     if _DIGITS.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and luhn(digits):
@@ -129,7 +130,7 @@ def training_candidates(text: str | None) -> list[tuple[str, bool, list[float]]]
 
 @dataclass
 class CandidateModel:
-    """Trees and selection threshold by kind; kinds without enough examples are absent."""
+    """Trees and selection threshold by kind; empty if the texts hold too few examples of all kinds together."""
     trees: dict[str, BoostedTrees]
     thresholds: dict[str, float]
 
@@ -154,7 +155,8 @@ def training_documents(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> DataF
 def fit_candidates(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> CandidateModel:
     """Fit on candidates of the ``training_documents``.
 
-    The trees of a kind learn its strict spans against every other candidate, other kinds included.
+    The trees of a kind learn its strict spans against every other candidate, other kinds included.  A kind with
+    under ``KIND_EXAMPLES`` spans uses trees that learn the spans of all kinds.
     """
     @pandas_udf("array<struct<kind:string,positive:boolean,features:array<double>>>")
     def candidates(texts: pd.Series) -> pd.Series:
@@ -168,8 +170,9 @@ def fit_candidates(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> Candidate
     found = found.assign(order=found["features"].map(tuple)).sort_values(["order", "kind", "positive"])
     x, tuning = np.stack(found["features"]), np.arange(len(found)) % 4 == 2
     for kind in KINDS:
-        y = (found["positive"] & (found["kind"] == kind)).to_numpy(float)
-        if min(y.sum(), len(y) - y.sum()) >= 20:
+        own = found["positive"] & (found["kind"] == kind)
+        y = (own if own.sum() >= KIND_EXAMPLES else found["positive"]).to_numpy(float)
+        if min(y.sum(), len(y) - y.sum()) >= KIND_EXAMPLES:
             model.trees[kind] = fit_trees(x[~tuning], y[~tuning])
             model.thresholds[kind] = max(0.5, precise_threshold(model.trees[kind].chances(x[tuning]), y[tuning], PRECISION))
     return model
