@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscope.session import path_exists
+from ledgerscope.sinks.versions import VersionLog
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -104,11 +106,29 @@ def history_insert_if_absent(spark: SparkSession, path: str, new: DataFrame, key
                              schema: StructType) -> DataFrame:
     """Append the rows of ``new`` whose key is not stored yet; the first stored value wins.
 
-    Safe to rerun: a second run finds every key stored and appends nothing.  Returns the
-    history after the run.
+    Safe to rerun: a second run finds every key stored and appends nothing.  Safe to run twice at once: the run that
+    comes second to the next version looks again at what is stored.  Returns the history after the run.
     """
-    stored = read_or_empty(spark, path, schema)
-    fresh = new.select(*schema.names).join(stored.select(*key), key, "left_anti")
-    if fresh.limit(1).count():
-        fresh.write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else stored
+    log = VersionLog(spark, path)
+    while True:
+        version, content = log.newest()
+        stored = _history(spark, path, content, schema)
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        new.select(*schema.names).join(stored.select(*key), key, "left_anti").write.parquet(f"{path}/{folder}")
+        content = {"folders": [*content.get("folders", []), folder]}
+        if spark.read.schema(schema).parquet(f"{path}/{folder}").isEmpty():
+            log.discard(folder)
+            return stored
+        if log.commit(version + 1, content):
+            return _history(spark, path, content, schema)
+        log.discard(folder)
+
+
+def _history(spark: SparkSession, path: str, content: dict, schema: StructType) -> DataFrame:
+    folders = [f"{path}/{name}" for name in content.get("folders", [])]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``history_insert_if_absent`` has stored at ``path``."""
+    return _history(spark, path, VersionLog(spark, path).newest()[1], schema)

@@ -13,6 +13,7 @@ from ledgerscope.operators.activity import event_parties
 from ledgerscope.operators.temporal import bounded_broadcast
 from ledgerscope.plans.common import source_key
 from ledgerscope.session import path_exists, work_dir
+from ledgerscope.sinks.versions import BucketedTable, replace_by
 from ledgerscope.sources.tables import read_table, stream_table
 
 
@@ -23,61 +24,52 @@ def stream_root(spark: SparkSession, base: str, name: str) -> str:
     return f"{root}/{source_key(base)}/{name}"
 
 
-def newest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest complete version of ``table`` (older than ``before`` when given), or None."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [str(s.getPath().getName()) for s in fs.listStatus(path)] if fs.exists(path) else []
-    numbers = [int(n.partition("=")[2]) for n in names if n.startswith("version=")]
-    done = [n for n in numbers if (before is None or n < before) and path_exists(spark, f"{table}/version={n}/_SUCCESS")]
-    return f"{table}/version={max(done)}" if done else None
+# Buckets of a stream's current table: few for one row per day, more for one row per address.
+SERIES_BUCKETS = 8
+ADDRESS_BUCKETS = 64
 
 
-def _merge_sink(table: str, key: str) -> Callable[[DataFrame, int], None]:
-    """Keeps one current table: each batch's rows replace those of the same key in the version before.
+def current_table(spark: SparkSession, root: str, schema: str, key: str, buckets: int = SERIES_BUCKETS) -> BucketedTable:
+    """The table that a stream keeps up to date by ``key``, in buckets by its hash."""
+    return BucketedTable(spark, f"{root}/out", schema, F.pmod(F.xxhash64(key), F.lit(buckets)))
 
-    A batch that runs again after a stop starts from the same earlier version, so nothing counts twice.
+
+def merge_into(table: BucketedTable, key: str) -> Callable[[DataFrame, int], None]:
+    """A sink in which each batch's rows replace those of the same key, in the buckets they fall into.
+
+    A batch that runs again after a stop puts the same rows in their place, so nothing counts twice.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Spark evaluates a batch once only if it is written once, so the updates are read back.
-        spark, updates = batch.sparkSession, f"{table}/updates"
-        batch.write.mode("overwrite").parquet(updates)
-        current = fresh = spark.read.schema(batch.schema).parquet(updates)
-        earlier = newest_version(spark, table, before=batch_id)
-        if earlier:
-            current = spark.read.schema(batch.schema).parquet(earlier).join(fresh, key, "left_anti").unionByName(fresh)
-        current.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-    return write
+    return lambda batch, batch_id: table.update(batch, replace_by(key))
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_updates(spark: SparkSession, updates: DataFrame, root: str, key: str | None = None, mode: str = "update",
-                sink: Callable[[DataFrame, int], None] | None = None) -> str:
-    """Run ``updates`` over all input available now, merged by ``key`` into the table ``<root>/out``.
+def run_updates(spark: SparkSession, updates: DataFrame, root: str, sink: Callable[[DataFrame, int], None],
+                mode: str = "update") -> None:
+    """Run ``updates`` over all input available now, each batch given to ``sink``.
 
     State is kept in RocksDB, on disk, whatever the session's default.  Restarting resumes from
     ``<root>/checkpoint``: files already read are skipped and the aggregation state is restored.
     """
-    out, usual = f"{root}/out", spark.conf.get(STATE_STORE)
+    usual = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        query = (updates.writeStream.outputMode(mode)
-                 .foreachBatch(sink or _merge_sink(out, key))
+        query = (updates.writeStream.outputMode(mode).foreachBatch(sink)
                  .option("checkpointLocation", f"{root}/checkpoint")
                  .trigger(availableNow=True).start())
     finally:
         spark.conf.set(STATE_STORE, usual)
     query.awaitTermination()
-    return out
 
 
-def _current(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The current table, from its newest version alone."""
-    newest = newest_version(spark, out)
-    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
+def keep_current(spark: SparkSession, updates: DataFrame, root: str, schema: str, buckets: int = SERIES_BUCKETS) -> DataFrame:
+    """Run ``updates`` into the current table under ``root`` and return it; the first column of ``schema`` is the key."""
+    key = schema.split()[0]
+    table = current_table(spark, root, schema, key, buckets)
+    run_updates(spark, updates, root, merge_into(table, key))
+    return table.read()
 
 
 def once_each(txs: DataFrame, value: Column, name: str) -> DataFrame:
@@ -98,8 +90,7 @@ def daily_tx_count_updates(txs: DataFrame) -> DataFrame:
 def stream_daily_tx_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Transaction counts per UTC day, maintained from the transaction table as a stream."""
     root = stream_root(spark, base, "daily_tx_counts")
-    out = run_updates(spark, daily_tx_count_updates(stream_table(spark, base, "txs")), root, "day")
-    return _current(spark, out, "day date, tx_count bigint")
+    return keep_current(spark, daily_tx_count_updates(stream_table(spark, base, "txs")), root, "day date, tx_count bigint")
 
 
 def _dated_parties(spark: SparkSession, base: str) -> DataFrame:
@@ -120,8 +111,7 @@ def stream_daily_active_addresses_job(spark: SparkSession, base: str) -> DataFra
     """Distinct active addresses per day from token events read as a stream, dated by the
     canonical block at their height."""
     root = stream_root(spark, base, "daily_active_addresses")
-    out = run_updates(spark, daily_active_updates(_dated_parties(spark, base)), root, "day")
-    return _current(spark, out, "day date, active_addresses bigint")
+    return keep_current(spark, daily_active_updates(_dated_parties(spark, base)), root, "day date, active_addresses bigint")
 
 
 def stream_microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
@@ -129,8 +119,7 @@ def stream_microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
     mb = stream_table(spark, base, "microblocks")
     updates = (mb.dropDuplicates(["microblock_hash"])
                .groupBy(timestamp_day("receive_timestamp").alias("day")).agg(F.count("*").alias("microblock_count")))
-    out = run_updates(spark, updates, stream_root(spark, base, "microblocks_per_day"), "day")
-    return _current(spark, out, "day date, microblock_count bigint")
+    return keep_current(spark, updates, stream_root(spark, base, "microblocks_per_day"), "day date, microblock_count bigint")
 
 
 # A sliding window of WINDOW_SECONDS that advances every SLICE_SECONDS is the sum of the
@@ -169,17 +158,14 @@ def stream_trailing_24h_txs_job(spark: SparkSession, base: str) -> DataFrame:
     """Transactions in sliding 24-hour windows advancing every 30 minutes, from the
     transaction table read as a stream: the stream keeps per-slice counts, and the windows
     are summed from the newest count of each slice."""
-    out = run_updates(spark, slice_count_updates(stream_table(spark, base, "txs")),
-                      stream_root(spark, base, "trailing_24h_slices"), "slice")
-    slices = _current(spark, out, "slice bigint, tx_count bigint")
-    return trailing_windows(slices)
+    return trailing_windows(keep_current(spark, slice_count_updates(stream_table(spark, base, "txs")),
+                                         stream_root(spark, base, "trailing_24h_slices"), "slice bigint, tx_count bigint"))
 
 
 def stream_address_first_seen_job(spark: SparkSession, base: str) -> DataFrame:
     """First day each address appears in token events, kept as per-address state."""
     updates = _dated_parties(spark, base).groupBy("address").agg(F.min("day").alias("first_day"))
-    out = run_updates(spark, updates, stream_root(spark, base, "address_first_seen"), "address")
-    return _current(spark, out, "address string, first_day date")
+    return keep_current(spark, updates, stream_root(spark, base, "address_first_seen"), "address string, first_day date", ADDRESS_BUCKETS)
 
 
 def _append_batch(table: str) -> Callable[[DataFrame, int], None]:
@@ -195,7 +181,7 @@ def stream_price_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     root = stream_root(spark, base, "price_ingest")
     table = f"{root}/table"
     rates = stream_table(spark, base, "usd_rates").dropDuplicates(["symbol", "unix_timestamp"])
-    run_updates(spark, rates, root, mode="append", sink=_append_batch(table))
+    run_updates(spark, rates, root, _append_batch(table), mode="append")
     if not path_exists(spark, table):
         return spark.createDataFrame([], schemas.USD_RATES)
     return spark.read.parquet(table).select("symbol", "unix_timestamp", "price_usd")
