@@ -28,9 +28,8 @@ def event_parties(events: DataFrame, *keep: str) -> DataFrame:
 def daily_tx_counts(txs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """(day, tx_count) for days in [start, end] with transactions; repeated rows once."""
     lo, hi = day_bounds(start, end)
-    return (clean_txs(txs.where((F.col("burn_block_time") >= lo) & (F.col("burn_block_time") < hi)))
-            .groupBy(epoch_day("burn_block_time").alias("day"))
-            .agg(F.count("*").alias("tx_count")))
+    dated = txs.where((F.col("burn_block_time") >= lo) & (F.col("burn_block_time") < hi))
+    return (clean_txs(dated, epoch_day("burn_block_time").alias("day")).groupBy("day").agg(F.count("*").alias("tx_count")))
 
 
 def zero_filled(spark, counts: DataFrame, value_col: str, start: dt.date, end: dt.date) -> DataFrame:
@@ -75,7 +74,7 @@ def address_growth(spark, known: DataFrame, start: dt.date, end: dt.date) -> Dat
 def tx_totals(txs: DataFrame, now: int) -> DataFrame:
     """One row: transactions of all time and of [now - 86400, now); repeated rows once."""
     t = F.col("burn_block_time")
-    return clean_txs(txs).agg(
+    return clean_txs(txs, "burn_block_time").agg(
         F.count_if((t >= 0) & (t < ALL_TIME_END)).alias("total_txs_alltime"),
         F.count_if((t >= now - 86400) & (t < now)).alias("total_txs_past24"))
 
@@ -87,7 +86,7 @@ def chain_tip(txs: DataFrame) -> DataFrame:
 
 def txs_per_block(txs: DataFrame, lo: int, hi: int) -> DataFrame:
     """(block_height, tx_count) for heights in [lo, hi] that hold transactions."""
-    return (clean_txs(txs.where(F.col("block_height").between(lo, hi)))
+    return (clean_txs(txs.where(F.col("block_height").between(lo, hi)), "block_height")
             .groupBy("block_height").agg(F.count("*").alias("tx_count")))
 
 
@@ -123,7 +122,7 @@ def weekly_cohort_retention(dated: DataFrame) -> DataFrame:
 def tx_type_daily(txs: DataFrame) -> DataFrame:
     """Per UTC day and transaction type over canonical transactions (exact copies once):
     transactions, successful ones, distinct senders and fees in STX."""
-    canon = clean_txs(txs.where("canonical"))
+    canon = clean_txs(txs.where("canonical"), "burn_block_time", "tx_type", "tx_status", "sender_address", "fee_rate")
     return canon.groupBy(epoch_day("burn_block_time").alias("day"), "tx_type").agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("tx_status") == "success").alias("successful"),
@@ -138,7 +137,7 @@ def fee_rate_daily(txs: DataFrame) -> DataFrame:
     The percentiles are exact: distinct fees are ranked inside bands of similar size, so a busy day is
     ranked by many tasks, and only the values around each percentile's position are read off.
     """
-    fees = (clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()))
+    fees = (clean_txs(txs.where(F.col("canonical") & F.col("fee_rate").isNotNull()), "burn_block_time", "fee_rate")
             .select(epoch_day("burn_block_time").alias("day"), "fee_rate"))
     values = value_ranks(fees, ["day"], "fee_rate", like=txs.where("canonical"))
     fee, below, count, total = (F.col(c) for c in ("fee_rate", "k", "m", "n"))

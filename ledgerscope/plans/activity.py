@@ -13,7 +13,9 @@ from ledgerscope.operators.temporal import (as_date, bounded_broadcast, day_heig
                                             with_canonical_time)
 from ledgerscope.plans.common import (GENESIS, WHALE_MIN_AMOUNT, last_day, ledger, max_value,
                                       publish_root)
+from ledgerscope.plans.kept_series import KeptParties, kept_tx_counts
 from ledgerscope.sinks import write_keyed_json, write_table
+from ledgerscope.sources.tables import source_files
 
 
 def _run_date(run_date, table: DataFrame) -> dt.date:
@@ -25,10 +27,13 @@ def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GE
     """Daily transaction counts from genesis through the run date (default: the day of the
     newest block, read from the small block table rather than the transaction table), zero-filled
     and thinned to every second day plus the last.  Publishes the series as one keyed JSON
-    document {day: count}."""
+    document {day: count}.
+
+    Of a transaction table that lands as a folder of files, only new files are read (see ``kept_series``)."""
     lg = ledger(spark, base)
     d = _run_date(run_date, lg.blocks)
-    series = act.zero_filled(spark, act.daily_tx_counts(lg.txs, genesis, d), "tx_count", genesis, d)
+    counts = kept_tx_counts(spark, base) if source_files(spark, base, "txs") else act.daily_tx_counts(lg.txs, genesis, d)
+    series = act.zero_filled(spark, counts, "tx_count", genesis, d)
     out = every_nth(series, "day", genesis, d, 2)
     if publish:
         rows = f"{publish_root(spark, base)}/daily_txs_rows"
@@ -38,6 +43,16 @@ def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GE
     return out
 
 
+def known_addresses_by(spark: SparkSession, base: str, genesis: dt.date, end: dt.date) -> DataFrame:
+    """(address, first_day) of every address in token events from genesis to ``end``.
+
+    Of events that land as a folder of files, only new files are read (see ``kept_series``)."""
+    if source_files(spark, base, "stx_events"):
+        return KeptParties(spark, base, genesis).refresh().known_addresses(end)
+    lg = ledger(spark, base)
+    return act.known_addresses(lg.stx_events, lg.blocks, genesis, end)
+
+
 def _events_window(lg, genesis, run_date):
     return _run_date(run_date, lg.blocks)
 
@@ -50,7 +65,7 @@ def address_growth_job(spark: SparkSession, base: str, genesis: dt.date = GENESI
     writing it as a table, and publishes the series as a keyed document."""
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
-    known = act.known_addresses(lg.stx_events, lg.blocks, genesis, d)
+    known = known_addresses_by(spark, base, genesis, d)
     if publish:
         path = f"{publish_root(spark, base)}/known_addresses"
         write_table(known, path)
@@ -67,15 +82,15 @@ def daily_active_addresses_job(spark: SparkSession, base: str, genesis: dt.date
     """Distinct active addresses per day, zero-filled, thinned to every second day plus the last."""
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
-    active = act.daily_active_addresses(lg.stx_events, lg.blocks, genesis, d)
+    active = (KeptParties(spark, base, genesis).refresh().active_addresses() if source_files(spark, base, "stx_events")
+              else act.daily_active_addresses(lg.stx_events, lg.blocks, genesis, d))
     return every_nth(act.zero_filled(spark, active, "active_addresses", genesis, d), "day", genesis, d, 2)
 
 
 def known_addresses_job(spark: SparkSession, base: str, genesis: dt.date = GENESIS,
                         run_date: dt.date | None = None) -> DataFrame:
     """Every address seen in token events since genesis, with its first day."""
-    lg = ledger(spark, base)
-    return act.known_addresses(lg.stx_events, lg.blocks, genesis, _events_window(lg, genesis, run_date))
+    return known_addresses_by(spark, base, genesis, _events_window(ledger(spark, base), genesis, run_date))
 
 
 def microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:

@@ -35,8 +35,11 @@ def _newest() -> Column:
 
 
 def parses(body: str = "body") -> Column:
-    """True when the body is well-formed JSON, of any size and with repeated keys allowed."""
-    return F.get_json_object(body, "$").isNotNull()
+    """True when the body is one whole JSON text, of any size and with repeated keys allowed.
+
+    As the only element of a list, it can be neither cut off nor followed by anything else.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
 
 
 def usable(payloads: DataFrame, resource: str, resource_id: str | None = None,

@@ -6,7 +6,8 @@ use the declared schema, so Parquet pushes filters and prunes columns at the sca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 
@@ -38,12 +39,36 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def source_files(spark: SparkSession, base: str, name: str) -> dict[str, list[int]]:
+    """Path of every file of a table that lands as a folder of files, with its size and time of change; else none."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if not _is_dir(spark, path):
+        return {}
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return {str(f.getPath()): [f.getLen(), f.getModificationTime()] for f in found
+            if f.isFile() and not str(f.getPath().getName()).startswith(("_", "."))}
+
+
+def row_hashes(rows: DataFrame) -> list[Column]:
+    """128 bits in two columns, h1 and h2, that tell a row from any that differs from it.
+
+    A hash passes over nulls, so which columns are null is hashed too.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
+    return [F.xxhash64(nulls, *rows.columns).alias("h1"), F.xxhash64(F.lit("second"), nulls, *rows.columns).alias("h2")]
+
+
 # Clean forms.  The tables carry exact repeated rows; each helper states which key makes
 # two rows copies of each other, so the de-duplication shuffles on that key only.
 
-def clean_txs(txs: DataFrame) -> DataFrame:
-    """Transactions with exact repeated rows counted once (orphaned copies stay)."""
-    return txs.distinct()
+def clean_txs(txs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Transactions with exact repeated rows counted once (orphaned copies stay).
+
+    With ``columns`` only those are shuffled, beside hashes of the whole row.
+    """
+    return txs.select(*columns, *row_hashes(txs)).distinct() if columns else txs.distinct()
 
 
 def clean_stx_events(events: DataFrame, *columns: str) -> DataFrame:

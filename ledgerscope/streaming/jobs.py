@@ -14,7 +14,7 @@ from ledgerscope.operators.temporal import bounded_broadcast
 from ledgerscope.plans.common import source_key
 from ledgerscope.session import path_exists, work_dir
 from ledgerscope.sinks.versions import BucketedTable, replace_by
-from ledgerscope.sources.tables import read_table, stream_table
+from ledgerscope.sources.tables import read_table, row_hashes, stream_table
 
 
 def stream_root(spark: SparkSession, base: str, name: str) -> str:
@@ -77,9 +77,7 @@ def once_each(txs: DataFrame, value: Column, name: str) -> DataFrame:
 
     The stream remembers a row by 128 bits of hashes, not by its columns.
     """
-    row = txs.select(value.alias(name), F.xxhash64(*txs.columns).alias("h1"),
-                     F.xxhash64(F.lit("second"), *txs.columns).alias("h2"))
-    return row.dropDuplicates([name, "h1", "h2"])
+    return txs.select(value.alias(name), *row_hashes(txs)).dropDuplicates([name, "h1", "h2"])
 
 
 def daily_tx_count_updates(txs: DataFrame) -> DataFrame:
