@@ -12,10 +12,10 @@ from ledgerscope.functions import epoch_day
 from ledgerscope.operators.temporal import (as_date, bounded_broadcast, day_height_map, every_nth,
                                             with_canonical_time)
 from ledgerscope.plans.common import (GENESIS, WHALE_MIN_AMOUNT, last_day, ledger, max_value,
-                                      publish_root)
+                                      publish_root, txs_between)
 from ledgerscope.plans.kept_series import KeptParties, kept_tx_counts
 from ledgerscope.sinks import write_keyed_json, write_table
-from ledgerscope.sources.tables import source_files
+from ledgerscope.sources.tables import lands_in_files
 
 
 def _run_date(run_date, table: DataFrame) -> dt.date:
@@ -32,7 +32,7 @@ def daily_transactions_job(spark: SparkSession, base: str, genesis: dt.date = GE
     Of a transaction table that lands as a folder of files, only new files are read (see ``kept_series``)."""
     lg = ledger(spark, base)
     d = _run_date(run_date, lg.blocks)
-    counts = kept_tx_counts(spark, base) if source_files(spark, base, "txs") else act.daily_tx_counts(lg.txs, genesis, d)
+    counts = kept_tx_counts(spark, base) if lands_in_files(spark, base, "txs") else act.daily_tx_counts(lg.txs, genesis, d)
     series = act.zero_filled(spark, counts, "tx_count", genesis, d)
     out = every_nth(series, "day", genesis, d, 2)
     if publish:
@@ -47,7 +47,7 @@ def known_addresses_by(spark: SparkSession, base: str, genesis: dt.date, end: dt
     """(address, first_day) of every address in token events from genesis to ``end``.
 
     Of events that land as a folder of files, only new files are read (see ``kept_series``)."""
-    if source_files(spark, base, "stx_events"):
+    if lands_in_files(spark, base, "stx_events"):
         return KeptParties(spark, base, genesis).refresh().known_addresses(end)
     lg = ledger(spark, base)
     return act.known_addresses(lg.stx_events, lg.blocks, genesis, end)
@@ -82,7 +82,7 @@ def daily_active_addresses_job(spark: SparkSession, base: str, genesis: dt.date
     """Distinct active addresses per day, zero-filled, thinned to every second day plus the last."""
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
-    active = (KeptParties(spark, base, genesis).refresh().active_addresses() if source_files(spark, base, "stx_events")
+    active = (KeptParties(spark, base, genesis).refresh().active_addresses() if lands_in_files(spark, base, "stx_events")
               else act.daily_active_addresses(lg.stx_events, lg.blocks, genesis, d))
     return every_nth(act.zero_filled(spark, active, "active_addresses", genesis, d), "day", genesis, d, 2)
 
@@ -100,8 +100,7 @@ def microblocks_per_day_job(spark: SparkSession, base: str) -> DataFrame:
 
 def txs_per_block_last100_job(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """Transactions per block over the newest n + 1 heights of the transaction table."""
-    txs = ledger(spark, base).txs
-    tip = max_value(txs, "block_height")
+    txs, tip = txs_between(spark, base, n + 1)
     if tip is None:
         return act.txs_per_block(txs, 0, -1)
     return act.txs_per_block(txs, tip - n, tip)

@@ -7,14 +7,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ledgerscope import schemas
 from ledgerscope.functions import SECONDS_PER_DAY, epoch_day
 from ledgerscope.operators import wealth
 from ledgerscope.operators.temporal import as_date, date_lit, midnight_epoch
-from ledgerscope.plans.common import last_day, ledger, publish_root, state_root
+from ledgerscope.plans.common import last_day, ledger, loaded_table, publish_root, state_root
 from ledgerscope.sinks import latest_snapshot, publish_dated, read_or_empty
+from ledgerscope.sources.tables import source_files
 
 # Columns a transaction row must carry to be loaded; rows missing any are quarantined.
 REQUIRED_TX_COLUMNS = ("tx_id", "block_height", "burn_block_time", "canonical", "tx_type", "sender_address")
@@ -30,33 +31,24 @@ class StaleChainError(RuntimeError):
 
 def ledger_load_job(spark: SparkSession, base: str, target: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
-    """Load raw transactions into a clean table partitioned by UTC day.
+    """Load raw transactions into a clean table, partitioned by UTC day and in order of height.
 
     Rows are read with the declared schema; rows missing a required column go to the
-    quarantine table; exact repeats are dropped.  Each day's partition is replaced as a
-    whole (dynamic partition overwrite), so a rerun, or a rerun after a stop part way,
-    leaves the same table.
+    quarantine table; exact repeats are dropped.  The table is written beside the one before and then takes
+    its place, so a rerun, or a rerun after a stop part way, leaves the same table, without days that the source no longer has.
     """
-    root = publish_root(spark, base)
-    target = target or f"{root}/ledger/txs"
+    files, root = source_files(spark, base, "txs"), publish_root(spark, base)
     quarantine = quarantine or f"{root}/ledger/txs_quarantine"
     txs = ledger(spark, base).txs
     valid = F.lit(True)
     for c in REQUIRED_TX_COLUMNS:
         valid = valid & F.col(c).isNotNull()
     txs.where(~valid).write.mode("overwrite").parquet(quarantine)
-    # Range partitioning on (day, tx_id) splits a heavy day across tasks by sampled bounds and
-    # keeps each task's rows to a few days, so files stay few and even; repeated rows share
-    # both keys, so the de-duplication reuses this one shuffle.
-    clean = (txs.where(valid).withColumn("day", epoch_day("burn_block_time"))
-             .repartitionByRange("day", "tx_id").distinct())
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
-    return spark.read.schema(_loaded_schema()).parquet(target)
-
-
-def _loaded_schema() -> StructType:
-    return StructType(list(schemas.TXS.fields) + [StructField("day", DateType())])
+    refused = spark.read.schema(schemas.TXS).parquet(quarantine).count()
+    table = loaded_table(spark, base, target)
+    table.replace(txs.where(valid).withColumn("day", epoch_day("burn_block_time")).distinct(), "block_height",
+                  {"files": files, "refused": refused})
+    return table.read()
 
 
 def sync_sanity_check_job(spark: SparkSession, base: str, checkpoint: str | None = None) -> DataFrame:

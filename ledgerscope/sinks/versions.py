@@ -83,6 +83,25 @@ class BucketedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.rows = f"{self.log.path}/rows"
 
+    def replace(self, rows: DataFrame, span: str, facts: dict | None = None) -> None:
+        """Make ``rows`` the whole table, with the lowest and highest ``span`` of each bucket as the fact ``spans``.
+
+        A table filled this way is not to be updated.
+        """
+        version, content = self.log.newest()
+        place = 1 - max(content.get("places", {}).values(), default=1)
+        whole = f"{self.rows}/place={place}"
+        (rows.select(*self.schema.names, self.bucket.cast("int").alias("bucket")).hint("rebalance", "bucket").sortWithinPartitions("bucket", span)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(whole))
+        written = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])).parquet(whole)
+        spans = {str(b): [low, high] for b, low, high in written.groupBy("bucket").agg(F.min(span), F.max(span)).collect()}
+        if not self.log.commit(version + 1, {"places": dict.fromkeys(spans, place), "facts": {**(facts or {}), "spans": spans}}):
+            raise RuntimeError(f"another run has updated {self.log.path}")
+
+    def between(self, low: int, high: int) -> list[int]:
+        """The buckets of a replaced table whose spans meet [low, high]."""
+        return [int(b) for b, (first, last) in self.facts().get("spans", {}).items() if first <= high and last >= low]
+
     def facts(self) -> dict:
         """What the newest version says about itself beside its buckets."""
         return self.log.newest()[1].get("facts", {})

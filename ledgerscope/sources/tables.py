@@ -40,10 +40,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def source_files(spark: SparkSession, base: str, name: str) -> dict[str, list[int]]:
-    """Path of every file of a table that lands as a folder of files, with its size and time of change; else none."""
+    """Path of every file of a table, with its size and time of change."""
     path = f"{base.rstrip('/')}/{name}.parquet"
-    if not _is_dir(spark, path):
-        return {}
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
@@ -51,6 +49,11 @@ def source_files(spark: SparkSession, base: str, name: str) -> dict[str, list[in
             if f.isFile() and not str(f.getPath().getName()).startswith(("_", "."))}
 
 
+def lands_in_files(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether a table is a folder to which files are added, not a single file."""
+    return _is_dir(spark, f"{base.rstrip('/')}/{name}.parquet")
+
+
 def row_hashes(rows: DataFrame) -> list[Column]:
     """128 bits in two columns, h1 and h2, that tell a row from any that differs from it.
 
