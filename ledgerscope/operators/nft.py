@@ -244,6 +244,36 @@ def leaderboard(ranked: DataFrame, value_col: str, value_name: str = "value", wi
     return ranked.select(*cols)
 
 
+def cheapest_first(floors: DataFrame, k: int) -> DataFrame:
+    """Leaderboard of the k lowest floors, listed from dearest to cheapest."""
+    cheap = floors.orderBy(F.asc("floor"), F.asc(ASSET)).limit(k)
+    listed = cheap.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("floor"), F.asc(ASSET))).cast("int"))
+    return leaderboard(listed, "floor", "floor", with_contract=False)
+
+
+def collection_figures(nft_events: DataFrame, blocks: DataFrame, tip: int, day: dt.date, span: int = 100) -> DataFrame:
+    """One row per collection with all that the leaderboards rank by, from a single read of the events.
+
+    volume and mints cover the ``span`` + 1 heights up to ``tip``; m1, m0 and floor are the mints of ``day`` and of the
+    day before and the lowest positive price of ``day``; holders counts those at its end, and seen tells whether the
+    collection had events by then; events and supply cover everything.  Figures are folded by token, then by
+    holder, then by collection, so a large collection is spread over many tasks.
+    """
+    events = with_canonical_time(clean_nft_events(nft_events, ASSET, "token_id", "block_height", "asset_event_type", "recipient", "price"),
+                                 blocks, how="left").withColumn("day", epoch_day("burn_block_time"))
+    kind, recent, on = F.col("asset_event_type"), F.col("block_height").between(tip - span, tip), F.col("day") == date_lit(day)
+    by_then, before = F.col("day") <= date_lit(day), F.col("day") == F.date_sub(date_lit(day), 1)
+    last = F.max(F.when(by_then, F.struct("block_height", "event_id", _holder().alias("h"))))["h"]
+    tokens = events.groupBy(ASSET, "token_id").agg(
+        F.count("*").alias("events"), F.sum(F.when(recent, F.col("price").cast("decimal(38,0)"))).alias("volume"),
+        F.count_if(recent & (kind == "mint")).alias("mints"), F.count_if(on & (kind == "mint")).alias("m1"),
+        F.count_if(before & (kind == "mint")).alias("m0"), F.min(F.when(on & (F.col("price") > 0), F.col("price"))).alias("floor"),
+        (F.count_if(kind == "mint") - F.count_if(kind == "burn")).alias("supply"), F.max(by_then).alias("seen"), last.alias("holder"))
+    sums = [F.sum(c).alias(c) for c in ("events", "volume", "mints", "m1", "m0", "supply")] + [F.min("floor").alias("floor"), F.max("seen").alias("seen")]
+    per = tokens.groupBy(ASSET, "holder").agg(*sums).groupBy(ASSET).agg(*sums, F.count("holder").alias("holders"))
+    return per.withColumns({"volume": F.col("volume").cast("double") / 1e6, "floor": F.col("floor") / 1e6})
+
+
 def recent_leaders(nft_events: DataFrame, metric: str, span: int = 100, k: int = 10) -> DataFrame:
     """Collections ranked by sale volume ('volume') or by mints ('mints') over the newest
     span + 1 heights of the table."""
@@ -262,8 +292,13 @@ def mint_growth(dated: DataFrame, day: dt.date, k: int = 10) -> DataFrame:
     """Collections with mints on ``day`` ranked by percentage growth from the day before."""
     d, d0 = date_lit(day), F.date_sub(date_lit(day), 1)
     mints = dated.where((F.col("asset_event_type") == "mint") & F.col("day").between(d0, d))
-    per = mints.groupBy(ASSET).agg(F.count_if(F.col("day") == d).alias("m1"),
-                                   F.count_if(F.col("day") == d0).alias("m0")).where(F.col("m1") > 0)
+    return growth_board(mints.groupBy(ASSET).agg(F.count_if(F.col("day") == d).alias("m1"),
+                                                 F.count_if(F.col("day") == d0).alias("m0")), k)
+
+
+def growth_board(per: DataFrame, k: int) -> DataFrame:
+    """Leaderboard by growth from ``m0`` mints on one day to ``m1`` (at least one) on the next."""
+    per = per.where(F.col("m1") > 0)
     pct = round_half_even(F.try_divide((F.col("m1") - F.col("m0")).cast("double"), F.col("m0").cast("double")) * 100, 3)
     ranked = top_k(per.withColumn("percentage", pct), [F.desc_nulls_last("percentage"), F.asc(ASSET)], k)
     contract, name = split_asset_id(ASSET)

@@ -222,12 +222,20 @@ def ledger_balances(events: DataFrame, max_height: int | None = None) -> DataFra
     ev = events.where("canonical")
     if max_height is not None:
         ev = ev.where(F.col("block_height") <= max_height)
+    return summed_balances(signed_legs(clean_stx_events(ev, "sender", "recipient", "amount")))
+
+
+def signed_legs(events: DataFrame) -> DataFrame:
+    """(address, delta) for each known party of every event: the recipient gains the amount, the sender loses it."""
     amt = F.col("amount").cast("decimal(38,0)")
     legs = F.explode(F.array(F.struct(F.col("recipient").alias("address"), amt.alias("delta")),
                              F.struct(F.col("sender").alias("address"), (-amt).alias("delta"))))
-    return (clean_stx_events(ev, "sender", "recipient", "amount").select(legs.alias("leg")).select("leg.*")
-            .where(F.col("address").isNotNull())
-            .groupBy("address").agg(F.sum("delta").cast("decimal(38,0)").alias("balance")))
+    return events.select(legs.alias("leg")).select("leg.*").where(F.col("address").isNotNull())
+
+
+def summed_balances(legs: DataFrame) -> DataFrame:
+    """(address, balance): the exact sum of all legs of each address."""
+    return legs.groupBy("address").agg(F.sum("delta").cast("decimal(38,0)").alias("balance"))
 
 
 def address_activity_profile(events: DataFrame) -> DataFrame:

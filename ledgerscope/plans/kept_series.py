@@ -27,7 +27,7 @@ WEEK_BLOCKS = 1_008
 ADDRESS_BUCKETS = 64
 
 
-def _new_files(spark: SparkSession, base: str, name: str, known: dict | None) -> tuple[dict, list[str], bool]:
+def new_files(spark: SparkSession, base: str, name: str, known: dict | None) -> tuple[dict, list[str], bool]:
     """All files of a table, those not in ``known``, and whether a known one has changed or gone."""
     files = source_files(spark, base, name)
     afresh = known is None or any(files.get(path) != state for path, state in known.items())
@@ -40,7 +40,7 @@ def kept_tx_counts(spark: SparkSession, base: str) -> DataFrame:
     rows = BucketedTable(spark, f"{root}/tx_rows", "day date, h1 bigint, h2 bigint",
                          F.floor(F.datediff("day", F.lit("1970-01-01").cast("date")) / 7))
     counts = BucketedTable(spark, f"{root}/tx_counts", "day date, tx_count bigint", F.lit(0))
-    files, new, afresh = _new_files(spark, base, "txs", counts.facts().get("files"))
+    files, new, afresh = new_files(spark, base, "txs", counts.facts().get("files"))
     if new or afresh:
         txs = spark.read.schema(schemas.TXS).parquet(*new) if new else spark.createDataFrame([], schemas.TXS)
         touched = rows.update(txs.select(epoch_day("burn_block_time").alias("day"), *row_hashes(txs)).distinct(), union_distinct, afresh=afresh)
@@ -65,7 +65,7 @@ class KeptParties:
     def refresh(self) -> "KeptParties":
         """Take in new event files, and count the days anew whose events or range of heights have changed."""
         facts = self.days.facts()
-        files, new, afresh = _new_files(self.spark, self.base, "stx_events", facts.get("files"))
+        files, new, afresh = new_files(self.spark, self.base, "stx_events", facts.get("files"))
         touched = []
         if new:
             events = self.spark.read.schema(schemas.STX_EVENTS).parquet(*new)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.operators import nft
 from ledgerscope.operators.temporal import as_date, date_lit
-from ledgerscope.plans.common import last_day, ledger, publish_root, state_root
-from ledgerscope.sinks import history_insert_if_absent, write_keyed_json, write_table
+from ledgerscope.plans.common import last_day, ledger, max_value, publish_root, state_root
+from ledgerscope.sinks import history_insert_if_absent, write_keyed_json, write_long_keyed_json, write_table
 
 POPULAR_K = 20
 BOARD_K = 10
@@ -31,10 +31,13 @@ def _run_date(spark, base, run_date) -> dt.date:
 
 
 def nft_trade_volume_per_block_job(spark: SparkSession, base: str, publish: bool = True) -> DataFrame:
-    """NFT sale volume in STX per block height; published as one keyed document."""
+    """NFT sale volume in STX per block height; published as one keyed document, written in parts."""
     out = nft.volume_per_block(ledger(spark, base).nft_events)
     if publish:
-        write_keyed_json(out, "block_height", "volume", f"{publish_root(spark, base)}/nft_volume_per_block")
+        rows = f"{publish_root(spark, base)}/nft_volume_per_block_rows"
+        write_table(out, rows)
+        out = spark.read.schema(out.schema).parquet(rows)
+        write_long_keyed_json(out, "block_height", "volume", f"{publish_root(spark, base)}/nft_volume_per_block")
     return out
 
 
@@ -138,10 +141,7 @@ def cheapest_nfts_job(spark: SparkSession, base: str, run_date: dt.date | None =
                       k: int = POPULAR_K) -> DataFrame:
     """Among the popular collections, the ten with the lowest positive floor on the run date,
     listed from dearest to cheapest."""
-    cheap = _floors_on(spark, base, run_date, k).orderBy(F.asc("floor"), F.asc(nft.ASSET)).limit(BOARD_K)
-    listed = cheap.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("floor"), F.asc(nft.ASSET))).cast("int"))
-    return nft.leaderboard(listed, "floor", "floor", with_contract=False)
+    return nft.cheapest_first(_floors_on(spark, base, run_date, k), BOARD_K)
 
 
 def nft_holder_concentration_daily_job(spark: SparkSession, base: str, k: int = BOARD_K) -> DataFrame:
@@ -160,24 +160,36 @@ def nft_dashboard_documents_job(spark: SparkSession, base: str, run_date: dt.dat
 
     Each dataset becomes one JSON document, keyed by name, that replaces the last one, also when a board
     is empty.  Of equal names on a board the lowest placed stays.  Returns the rows of all documents.
+
+    The events are read for their newest day and height, and once more for one row of figures per collection;
+    every board is drawn from those rows.
     """
-    d = _run_date(spark, base, run_date)
+    root, lg = f"{publish_root(spark, base)}/nft_dashboard", ledger(spark, base)
+    d, tip = _run_date(spark, base, run_date), max_value(lg.nft_events, "block_height") or 0
+    figures = nft.collection_figures(lg.nft_events, lg.blocks, tip, d)
+    write_table(figures, f"{root}/collections")
+    figures = spark.read.schema(figures.schema).parquet(f"{root}/collections")
+    known = figures.join(nft.top_k(figures, [F.desc("events"), F.asc(nft.ASSET)], k).select(nft.ASSET), nft.ASSET, "left_semi")
+    no_contract = F.lit(None).cast("string").alias("contract")
+
+    def board(rows: DataFrame, value: str) -> DataFrame:
+        return nft.leaderboard(nft.top_k(rows, [F.desc(value), F.asc(nft.ASSET)], BOARD_K), value)
+
     boards = {
-        "top_by_tradevol_last100": (top_nfts_by_trade_volume_job(spark, base), "value"),
-        "top_by_mints_last100": (top_nfts_by_mints_job(spark, base), "value"),
-        "fastest_growing": (fastest_growing_nfts_job(spark, base, d), "percentage"),
-        "top_by_holders": (top_nfts_by_holders_job(spark, base, d, k), "value"),
-        "top_10_most_expensive": (most_expensive_nfts_job(spark, base, d, k), "floor"),
-        "top_10_cheapest": (cheapest_nfts_job(spark, base, d, k).withColumn("contract", F.lit(None).cast("string")), "floor"),
-        "in_existence_now": (nft.supply(ledger(spark, base).nft_events).select(
-            F.lit(1).alias("rank"), F.lit("result").alias("name"), "supply", F.lit(None).cast("string").alias("contract")), "supply"),
+        "top_by_tradevol_last100": (board(figures.where("volume > 0"), "volume"), "value"),
+        "top_by_mints_last100": (board(figures.where("mints > 0"), "mints"), "value"),
+        "fastest_growing": (nft.growth_board(figures, BOARD_K), "percentage"),
+        "top_by_holders": (board(known.where("seen"), "holders"), "value"),
+        "top_10_most_expensive": (board(known.where("floor is not null"), "floor"), "value"),
+        "top_10_cheapest": (nft.cheapest_first(known.where("floor is not null"), BOARD_K).withColumn("contract", no_contract), "floor"),
+        "in_existence_now": (figures.agg(F.coalesce(F.sum("supply"), F.lit(0)).alias("supply")).select(
+            F.lit(1).alias("rank"), F.lit("result").alias("name"), "supply", no_contract), "supply"),
     }
     rows = None
     for dataset, (board, value) in boards.items():
         entry = F.max_by(F.struct(F.col(value).cast("double").alias("value"), "contract"), "rank").alias("entry")
         part = board.groupBy(F.lit(dataset).alias("dataset"), "name").agg(entry).select("dataset", "name", "entry.*")
         rows = part if rows is None else rows.unionByName(part)
-    root = f"{publish_root(spark, base)}/nft_dashboard"
     write_table(rows, f"{root}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{root}/rows")
     for dataset in boards:

@@ -13,8 +13,10 @@ from ledgerscope.operators.temporal import as_date, date_lit, midnight_epoch
 from ledgerscope.plans.activity import known_addresses_job
 from ledgerscope.plans.common import (GENESIS, NONZERO_HISTORY_START, WHALE_MIN_AMOUNT, ledger, max_value,
                                       publish_root, state_root)
+from ledgerscope.plans.kept_balances import KeptBalances
 from ledgerscope.session import path_exists
 from ledgerscope.sinks import publish_dated, replace_snapshot
+from ledgerscope.sources.tables import lands_in_files
 
 
 def _snapshot_date(balances: DataFrame, d) -> dt.date:
@@ -90,7 +92,11 @@ def balance_quantiles_approx_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_balances_job(spark: SparkSession, base: str, max_height: int | None = None) -> DataFrame:
-    """Balance of every address from canonical token events up to a height (default: all)."""
+    """Balance of every address from canonical token events up to a height (default: all).
+
+    Of events that land as a folder of files, only those after the nearest checkpoint are read."""
+    if lands_in_files(spark, base, "stx_events"):
+        return KeptBalances(spark, base).refresh().at(max_height)
     return wealth.ledger_balances(ledger(spark, base).stx_events, max_height)
 
 

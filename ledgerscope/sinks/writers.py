@@ -65,6 +65,23 @@ def write_keyed_json(df: DataFrame, key_col: str, value_col: str, path: str, com
         "compression", compression).text(path)
 
 
+def write_long_keyed_json(df: DataFrame, key_col: str, value_col: str, path: str, compression: str = "gzip") -> None:
+    """Replace the document at ``path`` with one JSON object of a series of any length, keys in ascending order.
+
+    Each task writes the entries of its range of keys, one to a line.  The files in order of their names are the
+    document.  ``df`` is read twice.
+    """
+    entries = df.groupBy(F.col(key_col).alias("k")).agg(F.last(value_col).alias("v"))
+    first, last = entries.agg(F.min("k"), F.max("k")).first()
+    entry = F.to_json(F.create_map(F.col("k").cast("string"), "v"), {"ignoreNullFields": "false"})
+    line = F.concat(F.when(F.col("k") == F.lit(first), "{\n").otherwise(","), F.substring(entry, F.lit(2), F.length(entry) - 2),
+                    F.when(F.col("k") == F.lit(last), "\n}").otherwise(""))
+    lines = entries.repartitionByRange("k").sortWithinPartitions("k").select(line.alias("value"))
+    if first is None:
+        lines = df.sparkSession.createDataFrame([("{}",)], "value string")
+    lines.write.mode("overwrite").option("compression", compression).text(path)
+
+
 def write_csv_export(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Replace the export at ``path`` with one gzipped CSV file with a header.
 

@@ -19,10 +19,12 @@ from ledgerscope.operators.temporal import date_lit
 def read_keyed_document(spark: SparkSession, path: str, value_type: DataType | str = StringType()) -> DataFrame:
     """(key, value) rows of every ``{key: value, ...}`` document under ``path``.
 
-    Each file is read whole and parsed into a map, so one document is one row until the
-    map is exploded; values are cast to ``value_type`` (null when they do not convert).
+    A document is one line, or has an entry on each line as long series are written; values are cast to
+    ``value_type`` (null when they do not convert).
     """
-    docs = spark.read.text(path, wholetext=True)
+    line = F.col("value")
+    entry = F.when(line.startswith("{"), line).otherwise(F.concat(F.lit("{"), F.ltrim(line, F.lit(",")), F.lit("}")))
+    docs = spark.read.text(path).where(~F.trim("value").isin("{", "}", "")).select(entry.alias("value"))
     entries = F.explode(F.from_json("value", "map<string,string>"))
     return (docs.select(entries.alias("key", "raw"))
             .select("key", F.col("raw").try_cast(value_type).alias("value")))

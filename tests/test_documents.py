@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
+import json
 
-from ledgerscope.sinks import publish_dated, write_csv_export, write_keyed_json
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerscope.sinks import publish_dated, write_csv_export, write_keyed_json, write_long_keyed_json
 from ledgerscope.sources import documents as docs
 from tests.conftest import rows_of
 
@@ -56,3 +62,22 @@ def test_snapshot_range_skips_missing_days(spark, scratch):
         publish_dated(spark.createDataFrame([(value, "x")], "n long, other string"), scratch, "counts", day)
     got = docs.snapshot_range(spark, scratch, "counts", dt.date(2024, 1, 1), dt.date(2024, 1, 5), "n").collect()
     assert sorted(tuple(r) for r in got) == [(dt.date(2024, 1, 1), 5), (dt.date(2024, 1, 3), 7)]
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Small shuffles are not drawn together into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_long_document_is_one_object_over_many_files(spark, scratch, many_tasks):
+    rows = spark.range(5000).select((F.col("id") * 7 % 5000).alias("k"), F.when(F.col("id") % 5 > 0, F.col("id") / 2).alias("v"))
+    for name, part in (("long", rows.repartition(7)), ("one", rows.where("k = 3")), ("none", rows.limit(0))):
+        write_long_keyed_json(part, "k", "v", f"{scratch}/{name}")
+        files = sorted(glob.glob(f"{scratch}/{name}/part-*"))
+        document = json.loads(b"".join(gzip.open(f).read() for f in files))
+        assert document == {str(r["k"]): r["v"] for r in part.collect()} and list(map(int, document)) == sorted(map(int, document))
+        assert {r["key"]: r["value"] for r in docs.read_keyed_document(spark, f"{scratch}/{name}", "double").collect()} == document
+    assert len(glob.glob(f"{scratch}/long/part-*")) > 1

@@ -52,8 +52,8 @@ def test_second_run_reads_what_a_new_file_affects_and_equals_a_full_run(spark, l
         pq.write_table(table, path)
     shutil.copy(f"{src}/blocks.parquet", f"{base}/blocks.parquet")
     opened, weeks = [], []
-    new_files, read = kept_series._new_files, kept_series.BucketedTable.read
-    monkeypatch.setattr(kept_series, "_new_files", lambda *a: opened.append(new_files(*a)) or opened[-1])
+    taken, read = kept_series.new_files, kept_series.BucketedTable.read
+    monkeypatch.setattr(kept_series, "new_files", lambda *a: opened.append(taken(*a)) or opened[-1])
     monkeypatch.setattr(kept_series.BucketedTable, "read", lambda self, buckets=None: weeks.append((self.rows, buckets)) or read(self, buckets))
     for job, sql in JOBS:
         assert rows_of(job(spark, base).collect()) == rows_of(_views(base).execute(sql).fetchall()), sql
