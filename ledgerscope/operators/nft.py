@@ -217,6 +217,27 @@ def resale_profits(nft_events: DataFrame) -> DataFrame:
         (F.col("price") / 1e6).alias("sold"), ((F.col("price") - F.col("before.price")) / 1e6).alias("profit"))
 
 
+def circular_trading(nft_events: DataFrame) -> DataFrame:
+    """Per collection with sales: how many, and how much of their volume in STX, went back to someone who had sold the
+    same token before, or to the seller.
+
+    Each sale stands once under its seller and once under its buyer, so a party's own sales of a token meet
+    what it buys of it, and no list of earlier sellers is gathered.
+    """
+    sales = clean_nft_events(nft_events.where(F.col("price").isNotNull()), ASSET, "token_id", "block_height", "sender", "recipient", "price")
+    sides = sales.select(ASSET, "token_id", "price", F.struct("block_height", "event_id").alias("at"), F.explode(F.array(
+        F.struct(F.col("sender").alias("party"), F.lit(True).alias("sold"), F.lit(None).cast("boolean").alias("own")),
+        F.struct(F.col("recipient").alias("party"), F.lit(False).alias("sold"), (F.col("sender") == F.col("recipient")).alias("own")))).alias("side")).select("*", "side.*")
+    first_sold = F.min(F.when(F.col("sold"), F.col("at"))).over(Window.partitionBy(ASSET, "token_id", "party"))
+    bought = sides.withColumn("circular", F.coalesce(F.col("own") | (F.col("party").isNotNull() & (first_sold < F.col("at"))), F.lit(False)))
+    price = F.col("price").cast("decimal(38,0)")
+    stx = lambda of: F.coalesce(F.sum(of).cast("double") / 1e6, F.lit(0.0))
+    totals = bought.where("not sold").groupBy(ASSET).agg(
+        F.count("*").alias("sales"), F.count_if("circular").alias("circular_sales"), stx(price).alias("volume"),
+        stx(F.when(F.col("circular"), price)).alias("circular_volume"))
+    return totals.withColumn("circular_share", F.try_divide("circular_volume", "volume"))
+
+
 def supply(nft_events: DataFrame) -> DataFrame:
     """One row: tokens in existence, mints minus burns over canonical events."""
     t = F.col("asset_event_type")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import epoch_day, exact_sum, round_half_even, scale_units
-from ledgerscope.operators.temporal import asof_rate, latest_rate_at, with_canonical_time, with_cycle
+from ledgerscope.operators.temporal import asof_rate, bounded_broadcast, latest_rate_at, with_canonical_time, with_cycle
 
 
 def block_cycle_positions(blocks: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -139,3 +139,18 @@ def top_pools(deposits: DataFrame, names: DataFrame | None = None, k: int = 10)
     return ranked.crossJoin(count).select(
         F.col("rank").cast("int").alias("rank"), F.coalesce("name", "address").alias("name"),
         round_half_even(F.col("total").cast("double") / 1e6, 3).alias("stx"), "address", "pool_count")
+
+
+def pool_moves(deposits: DataFrame, blocks: DataFrame, cycles: DataFrame) -> DataFrame:
+    """(cycle_no, from_pool, to_pool, stackers, stx): how stackers moved between pools from the last cycle in which
+    they deposited to each cycle; from_pool is null for new stackers.
+
+    A stacker's pool is that of its last deposit in the cycle, its stake all its deposits there.
+    """
+    heights = blocks.where("canonical").groupBy("block_height").agg(F.min("burn_block_height").alias("burn_block_height"))
+    located = with_cycle(deposits.join(bounded_broadcast(heights), "block_height"), cycles).where("cycle_no is not null")
+    stakes = located.groupBy("stacker_address", "cycle_no").agg(
+        F.max_by("pool_address", F.struct("block_height", "deposit_id")).alias("to_pool"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("stake"))
+    before = F.lag("to_pool").over(Window.partitionBy("stacker_address").orderBy("cycle_no"))
+    return stakes.withColumn("from_pool", before).groupBy("cycle_no", "from_pool", "to_pool").agg(
+        F.count("*").alias("stackers"), (F.sum("stake").cast("double") / 1e6).alias("stx"))

@@ -225,12 +225,12 @@ def ledger_balances(events: DataFrame, max_height: int | None = None) -> DataFra
     return summed_balances(signed_legs(clean_stx_events(ev, "sender", "recipient", "amount")))
 
 
-def signed_legs(events: DataFrame) -> DataFrame:
-    """(address, delta) for each known party of every event: the recipient gains the amount, the sender loses it."""
+def signed_legs(events: DataFrame, *keep: str) -> DataFrame:
+    """(address, delta), with the columns ``keep``, for each known party of every event: the recipient gains the amount, the sender loses it."""
     amt = F.col("amount").cast("decimal(38,0)")
     legs = F.explode(F.array(F.struct(F.col("recipient").alias("address"), amt.alias("delta")),
                              F.struct(F.col("sender").alias("address"), (-amt).alias("delta"))))
-    return events.select(legs.alias("leg")).select("leg.*").where(F.col("address").isNotNull())
+    return events.select(*keep, legs.alias("leg")).select(*keep, "leg.*").where(F.col("address").isNotNull())
 
 
 def summed_balances(legs: DataFrame) -> DataFrame:
@@ -268,3 +268,35 @@ def balance_quantiles_approx(per_address: DataFrame, quantiles=DEFAULT_QUANTILES
         F.percentile_approx("balance", qs, accuracy).alias("vals"))
     return est.select("snapshot_date", F.posexplode("vals").alias("i", "balance")).select(
         "snapshot_date", F.get(qs, F.col("i")).alias("quantile"), F.col("balance").cast("long").alias("balance"))
+
+
+def reconciled_balances(balances: DataFrame, events: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every snapshot's balance of an address against the sum of its token events by then.
+
+    Events are folded to one change per address and snapshot, so what grows with time is one row per address and snapshot,
+    not per event.  status is missing (not in the snapshot), failed (looked up without a result), equal or different.
+    """
+    dates = sorted(row[0] for row in balances.select("snapshot_date").distinct().collect() if row[0])
+    listed = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    timed = blocks.where("canonical").groupBy("block_height").agg(epoch_day(F.min("burn_block_time")).alias("day"))
+    # Number of the first snapshot that an event of each height counts for.
+    heights = timed.select("block_height", F.size(F.filter(listed, lambda d: d < F.col("day"))).alias("nth")).where(F.col("nth") < len(dates))
+    once = clean_stx_events(events.where("canonical"), "block_height", "sender", "recipient", "amount").join(bounded_broadcast(heights), "block_height")
+    changes = signed_legs(once, "nth").groupBy("address", "nth").agg(F.sum("delta").alias("delta"))
+    looked_up = balances.where("snapshot_date is not null and address is not null").groupBy("address", "snapshot_date").agg(
+        F.max("balance").alias("balance")).select("address", (F.array_position(listed, F.col("snapshot_date")) - 1).cast("int").alias("nth"),
+                                                  "balance", F.lit(True).alias("listed"))
+    met = changes.join(looked_up, ["address", "nth"], "full")
+    own = Window.partitionBy("address").orderBy("nth")
+    zero = F.lit(0).cast("decimal(38,0)")
+    running = met.select("*", F.coalesce(F.sum("delta").over(own), zero).cast("decimal(38,0)").alias("ledger_balance"),
+                         F.count("delta").over(own).alias("changes"), F.lead("nth", 1, len(dates)).over(own).alias("until"))
+    # A balance stands until the next change, also in snapshots that do not list the address.
+    lasting = running.withColumn("at", F.explode(F.sequence("nth", F.when(F.col("changes") > 0, F.col("until") - 1).otherwise(F.col("nth")))))
+    here = (F.col("at") == F.col("nth")) & F.col("listed")
+    found = lasting.select(F.get(listed, F.col("at")).alias("snapshot_date"), "address", F.when(here, F.col("balance")).alias("snapshot_balance"),
+                           "ledger_balance", F.coalesce(here, F.lit(False)).alias("listed"))
+    difference = (F.col("snapshot_balance") - F.col("ledger_balance")).cast("decimal(38,0)")
+    status = (F.when(~F.col("listed"), "missing").when(F.col("snapshot_balance").isNull(), "failed")
+              .when(difference == 0, "equal").otherwise("different"))
+    return found.select("snapshot_date", "address", "snapshot_balance", "ledger_balance", difference.alias("difference"), status.alias("status"))

@@ -155,6 +155,11 @@ def nft_resale_profits_job(spark: SparkSession, base: str) -> DataFrame:
     return nft.resale_profits(ledger(spark, base).nft_events)
 
 
+def nft_circular_trading_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each collection's sale volume comes from tokens going back to an earlier seller."""
+    return nft.circular_trading(ledger(spark, base).nft_events)
+
+
 def nft_dashboard_documents_job(spark: SparkSession, base: str, run_date: dt.date | None = None, k: int = POPULAR_K) -> DataFrame:
     """Publish the NFT page: the six leaderboards and the number of tokens in existence.
 
@@ -360,3 +365,13 @@ SELECT 'in_existence_now', 'result', CAST(count(*) FILTER (WHERE asset_event_typ
        - count(*) FILTER (WHERE asset_event_type = 'burn') AS DOUBLE), NULL
 FROM (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical)
 """
+
+NFT_CIRCULAR_TRADING_SQL = """
+WITH s AS (SELECT DISTINCT ON (event_id) * FROM nft_events WHERE canonical AND price IS NOT NULL),
+c AS (SELECT *, coalesce(sender = recipient, false) OR EXISTS (
+        SELECT 1 FROM s b WHERE b.asset_identifier = s.asset_identifier AND b.token_id = s.token_id AND b.sender = s.recipient
+        AND (b.block_height, b.event_id) < (s.block_height, s.event_id)) AS circular FROM s)
+SELECT asset_identifier, count(*) AS sales, count(*) FILTER (WHERE circular) AS circular_sales, sum(price) / 1e6 AS volume,
+       coalesce(sum(price) FILTER (WHERE circular), 0) / 1e6 AS circular_volume,
+       coalesce(sum(price) FILTER (WHERE circular), 0) / nullif(sum(price), 0) AS circular_share FROM c GROUP BY 1
+"""

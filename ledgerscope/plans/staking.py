@@ -27,6 +27,12 @@ def block_cycle_positions_job(spark: SparkSession, base: str) -> DataFrame:
     return staking.block_cycle_positions(lg.blocks, lg.cycles)
 
 
+def stacker_pool_moves_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per cycle, how many stackers and how much STX each pool kept, gained or took from every other pool."""
+    lg = ledger(spark, base)
+    return staking.pool_moves(lg.pool_deposits, lg.blocks, lg.cycles)
+
+
 def current_cycle_summary_job(spark: SparkSession, base: str, now: int | None = None) -> DataFrame:
     """Headline figures of the cycle holding the chain tip, valued at the STX rate in force at
     ``now`` (default: the tip block's time)."""
@@ -136,3 +142,13 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC, address) AS INTEGER) AS rank
        (SELECT count(*) FROM t) AS pool_count
 FROM t ORDER BY total DESC, address LIMIT 10
 """
+
+STACKER_POOL_MOVES_SQL = """
+WITH h AS (SELECT block_height, min(burn_block_height) AS b FROM blocks WHERE canonical GROUP BY 1),
+d AS (SELECT p.*, (SELECT min(cycle_no) FROM cycles c WHERE c.start_height <= h.b AND h.b < c.end_height) AS cycle_no
+      FROM (SELECT DISTINCT * FROM pool_deposits) p JOIN h USING (block_height)),
+s AS (SELECT stacker_address, cycle_no, arg_max(pool_address, (block_height, deposit_id)) AS to_pool, sum(amount) AS stake
+      FROM d WHERE cycle_no IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, lag(to_pool) OVER (PARTITION BY stacker_address ORDER BY cycle_no) AS from_pool FROM s)
+SELECT cycle_no, from_pool, to_pool, count(*) AS stackers, sum(stake) / 1e6 AS stx FROM m GROUP BY 1, 2, 3
+"""

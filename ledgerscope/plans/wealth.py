@@ -162,6 +162,12 @@ def known_address_balances_job(spark: SparkSession, base: str, genesis: dt.date
     return known.select("address", "first_day", stx)
 
 
+def balance_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every balance snapshot against the chain: which balances are missing, failed or differ from the token events."""
+    lg = ledger(spark, base)
+    return wealth.reconciled_balances(lg.balances, lg.stx_events, lg.blocks)
+
+
 def supply_by_dormancy_job(spark: SparkSession, base: str) -> DataFrame:
     """How much of the tracked supply sits idle, by the time since each address last sent tokens."""
     lg = ledger(spark, base)
@@ -311,3 +317,19 @@ SELECT snapshot_date, address, b0 / 1e6 AS previous_balance, b1 / 1e6 AS balance
             WHEN b1 < 10000000000 THEN 'left' ELSE 'stayed' END AS status
 FROM m WHERE b0 >= 10000000000 OR b1 >= 10000000000
 """
+
+BALANCE_RECONCILIATION_SQL = """
+WITH h AS (SELECT block_height, DATE '1970-01-01' + CAST(min(burn_block_time) // 86400 AS INTEGER) AS day
+           FROM blocks WHERE canonical GROUP BY 1),
+e AS (SELECT DISTINCT ON (tx_id, event_index) * FROM stx_events WHERE canonical),
+l AS (SELECT recipient AS address, day, CAST(amount AS HUGEINT) AS delta FROM e JOIN h USING (block_height) WHERE recipient IS NOT NULL
+      UNION ALL SELECT sender, day, -CAST(amount AS HUGEINT) FROM e JOIN h USING (block_height) WHERE sender IS NOT NULL),
+s AS (SELECT DISTINCT snapshot_date FROM balances),
+k AS (SELECT snapshot_date, address, CAST(sum(delta) AS DECIMAL(38,0)) AS ledger_balance FROM s JOIN l ON day <= snapshot_date GROUP BY 1, 2),
+b AS (SELECT snapshot_date, address, max(balance) AS snapshot_balance, true AS listed FROM balances GROUP BY 1, 2)
+SELECT snapshot_date, address, snapshot_balance, coalesce(ledger_balance, 0) AS ledger_balance,
+       snapshot_balance - coalesce(ledger_balance, 0) AS difference,
+       CASE WHEN listed IS NULL THEN 'missing' WHEN snapshot_balance IS NULL THEN 'failed'
+            WHEN snapshot_balance = coalesce(ledger_balance, 0) THEN 'equal' ELSE 'different' END AS status
+FROM k FULL JOIN b USING (snapshot_date, address)
+"""
