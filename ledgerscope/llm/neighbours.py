@@ -38,14 +38,11 @@ RECALL = 0.97
 _FORMAT = "<f8"
 
 
-def unit_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """(id, unit): vectors scaled to length one in double precision, as bytes.
+def unit_vectors(vectors: DataFrame, size: int, key: str = "vec_id", column: str = "embedding") -> DataFrame:
+    """(id, unit): vectors of ``size`` components scaled to length one in double precision, as bytes.
 
-    Null and zero vectors, and those with null or non-finite components, are left out; so are vectors
-    of another length than most.
+    Zero vectors and those with null or non-finite components are left out.
     """
-    usual = (vectors.where(F.size(column) > 0).groupBy(F.size(column).alias("size")).count()
-             .orderBy(F.desc("count"), "size").first())
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +54,7 @@ def unit_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embeddi
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(good)),
                                               pa.array([r.tobytes() for r in rows[good]], pa.binary())], ["id", "unit"])
 
-    whole = vectors.where((F.size(column) == (usual["size"] if usual else 1)) & F.col(key).isNotNull()
+    whole = vectors.where((F.size(column) == size) & F.col(key).isNotNull()
                           & ~F.exists(column, lambda x: x.isNull()))
     return whole.select(F.col(key).cast("long"), column).mapInArrow(scale, "id long, unit binary")
 
@@ -230,14 +227,8 @@ def audited_recall(units: DataFrame, rows: int, found: DataFrame, min_cosine: fl
     return min((float(np.mean(s)) for s in (shares[True], shares[True] + shares[False]) if s), default=1.0)
 
 
-def linked_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", min_cosine: float = MIN_COSINE,
-                   recall: float = RECALL) -> DataFrame:
-    """Every vector with its number of links, the smallest key of its group, and whether it is that one.
-
-    Vectors without a direction (see ``unit_vectors``) and those without a key link with nothing.  Keys
-    are taken to be unique; of rows that share one, the first vector found stands for all.
-    """
-    whole = settled(unit_vectors(vectors, key, column).dropDuplicates(["id"]))
+def _linked_units(whole: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+    """(unit, n_links, root) of every distinct unit vector in ``whole`` (id, unit)."""
     units = settled(whole.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     rows, lists, links, drawn, last = units.count(), None, None, 0, 0
     while True:
@@ -262,9 +253,25 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embed
         counts = settled(links_in_groups(groups, units, min_cosine))
         if exact or audited_recall(units, rows, counts, min_cosine) >= recall:
             break
-    folded = (units.join(groups.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
-              .select("unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root")))
-    return (vectors.select(F.col(key).cast("long").alias("id")).join(whole.join(folded, "unit").drop("unit"), "id", "left")
+    return (units.join(groups.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
+            .select("unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root")))
+
+
+def linked_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", min_cosine: float = MIN_COSINE,
+                   recall: float = RECALL) -> DataFrame:
+    """Every vector with its number of links, the smallest key of its group, and whether it is that one.
+
+    Vectors without a direction (see ``unit_vectors``) and those without a key link with nothing.  Vectors are
+    compared with those of as many components, one search for each number of components.  Keys
+    are taken to be unique; of rows that share one, the first vector found stands for all.
+    """
+    sizes = [row["size"] for row in vectors.groupBy(F.size(column).alias("size")).count().where("size > 0 and count > 1").collect()]
+    found = None
+    for size in sizes or [1]:
+        whole = settled(unit_vectors(vectors, size, key, column).dropDuplicates(["id"]))
+        part = whole.join(_linked_units(whole, min_cosine, recall), "unit").drop("unit")
+        found = part if found is None else found.unionByName(part)
+    return (vectors.select(F.col(key).cast("long").alias("id")).join(found, "id", "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     F.coalesce("root", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(key), F.lit(False))))
