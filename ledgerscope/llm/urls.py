@@ -3,11 +3,13 @@
 The trees see lexical features only: lengths, depth, digit ratio, entropy, parameter counts and how
 often hosts with the same suffix are blocked.  They learn to tell the URLs that a rule
 blocks from all others, so that a URL without a rule is blocked only if it is written like those.
+Two models each learn from one half of the URLs and judge the other, so none judges a URL it has seen.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,6 +26,8 @@ from ledgerscope.llm.tables import read_table
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
          ("block", "net/fr/")]
 TRAINING_ROWS = 20_000
+# Parts of the training URLs between which suffix shares are exchanged.
+PARTS = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,15 +56,16 @@ def _suffix(url: str) -> str:
     return ".".join(host.split(".")[-2:])
 
 
-def lexical_features(url: str, blocked_share: dict[str, float], usual_share: float) -> list[float]:
-    """Numbers that describe how a URL is written; a URL of no characters gives zeros."""
+def lexical_features(url: str, blocked_share: float) -> list[float]:
+    """Numbers that describe how a URL is written, and the blocked share of its host's suffix; a URL of no
+    characters gives zeros beside that."""
     host, _, rest = url.partition("://")[2].partition("/")
     path, _, query = rest.partition("?")
     size = max(len(url), 1)
     counts = np.fromiter(Counter(url).values(), float) / size if url else np.ones(1)
     return [len(url), len(host), len(path), path.strip("/").count("/"), sum(map(str.isdigit, url)) / size,
             float(-(counts * np.log2(counts)).sum()), query.count("=") , url.count("-") , host.count("."),
-            float(url.startswith("https")), blocked_share.get(_suffix(url), usual_share)]
+            float(url.startswith("https")), blocked_share]
 
 
 @dataclass
@@ -72,14 +77,23 @@ class UrlModel:
 
 
 def train_url_model(urls: list[str], blocked: np.ndarray) -> UrlModel:
-    """Train on labelled URLs; shares of rare suffixes are drawn towards the usual share."""
-    usual, seen, bad = float(blocked.mean()), Counter(), Counter()
-    for url, is_bad in zip(urls, blocked):
-        seen[_suffix(url)] += 1
-        bad[_suffix(url)] += int(is_bad)
-    shares = {s: (bad[s] + 5 * usual) / (n + 5) for s, n in seen.items()}
-    rows = np.array([lexical_features(u, shares, usual) for u in urls])
-    return UrlModel(fit_trees(rows, blocked.astype(float)), shares, usual)
+    """Train on labelled URLs; shares of rare suffixes are drawn towards the usual share.
+
+    A training URL is given the share among those of other parts, since its own part knows its label.
+    """
+    usual, suffixes = float(blocked.mean()), [_suffix(url) for url in urls]
+    part = np.array([zlib.crc32(url.encode()) % PARTS for url in urls])
+
+    def shares(chosen: np.ndarray) -> dict[str, float]:
+        seen, bad = Counter(), Counter()
+        for i in np.flatnonzero(chosen):
+            seen[suffixes[i]] += 1
+            bad[suffixes[i]] += int(blocked[i])
+        return {s: (bad[s] + 5 * usual) / (n + 5) for s, n in seen.items()}
+
+    others = [shares(part != p) for p in range(PARTS)]
+    rows = np.array([lexical_features(url, others[p].get(s, usual)) for url, s, p in zip(urls, suffixes, part)])
+    return UrlModel(fit_trees(rows, blocked.astype(float)), shares(part >= 0), usual)
 
 
 def block_chance(model: UrlModel | None, url: str) -> Column:
@@ -91,7 +105,7 @@ def block_chance(model: UrlModel | None, url: str) -> Column:
     def chance(urls: pd.Series) -> pd.Series:
         if urls.empty:
             return pd.Series([], dtype="float64")
-        rows = np.array([lexical_features(u or "", model.blocked_share, model.usual_share) for u in urls])
+        rows = np.array([lexical_features(u, model.blocked_share.get(_suffix(u), model.usual_share)) for u in urls.fillna("")])
         return pd.Series(model.trees.chances(rows))
 
     return chance(F.col(url))
@@ -101,15 +115,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, rows: int
     """Every page with host, path, the rule that decided (or null) and the verdict.
 
     The trees are fitted on at most ``rows`` distinct URLs, chosen by a hash of the URL.  Where the
-    rules block none of them, or all, URLs without a rule are allowed.
+    rules block none of a half, or all of it, URLs without a rule in the other half are allowed.
     """
     host, path = url_parts("url")
     judged = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-              .withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules)))
-    sample = (judged.where("url is not null").select("url", F.coalesce(F.col("hit.verdict") == "block", F.lit(False)).alias("blocked"))
+              .withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules))
+              .withColumn("half", F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2))))
+    sample = (judged.where("url is not null").select("url", "half", F.coalesce(F.col("hit.verdict") == "block", F.lit(False)).alias("blocked"))
               .distinct().orderBy(F.xxhash64("url"), "url").limit(rows).toPandas())
-    model = train_url_model(list(sample["url"]), sample["blocked"].to_numpy(bool)) if sample["blocked"].nunique() > 1 else None
-    chance = judged.withColumn("block_chance", block_chance(model, "url"))
+    models = [train_url_model(list(part["url"]), part["blocked"].to_numpy(bool)) if part["blocked"].nunique() > 1 else None
+              for part in (sample[sample["half"] == 1], sample[sample["half"] == 0])]
+    chance = judged.withColumn("block_chance", F.when(F.col("half") == 0, block_chance(models[0], "url")).otherwise(block_chance(models[1], "url")))
     return chance.select("page_id", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce(
         "hit.verdict", F.when(F.col("block_chance") >= 0.5, "block").otherwise("allow")).alias("verdict"), "block_chance")
 
