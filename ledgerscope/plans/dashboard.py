@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from ledgerscope.sinks import write_keyed_json, write_table
 
 
 def _entries(dataset: str, rows: DataFrame, key: str) -> DataFrame:
-    """(dataset, key, place, entry, address): every row as a map from its columns outside the key to their values.
+    """(dataset, key, entry, address): every row as a map from its columns outside the key to their values.
 
     Of rows with equal keys the one with the greatest rank stays, where the rows have one.
     """
@@ -39,8 +38,8 @@ def dashboard_series_documents_job(spark: SparkSession, base: str, run_date: dt.
 
     Each dataset becomes one JSON document, ``{key: {field: value, ...}, ...}``, that replaces the last one, also when
     it is empty; dates are keyed by the epoch seconds of their midnight, pools by name with their address beside the
-    values.  Returns one row per dataset, key and field.  All series are computed in one Spark job and written once;
-    rows and documents are read from there.
+    values.  Returns one row per dataset, key and field.  Each series is computed and written once, one after
+    the other, so that the driver never holds the plan of all of them; rows and documents are read from there.
     """
     d = as_date(run_date) if run_date is not None else last_day(ledger(spark, base).blocks.where("canonical")) or dt.date(1970, 1, 1)
     prices = market.price_over_time_intervals_job(spark, base, d)
@@ -60,11 +59,12 @@ def dashboard_series_documents_job(spark: SparkSession, base: str, run_date: dt.
         "top_pools": (staking.top_stacking_pools_job(spark, base), "name"),
     }
     root = f"{publish_root(spark, base)}/dashboard"
-    entries = reduce(DataFrame.unionByName, [_entries(name, rows, key) for name, (rows, key) in series.items()])
-    write_table(entries, f"{root}/entries")
-    entries = spark.read.schema(entries.schema).parquet(f"{root}/entries")
     for name, (rows, key) in series.items():
+        entries = _entries(name, rows, key)
+        write_table(entries, f"{root}/entries/{name}")
+        entries = spark.read.schema(entries.schema).parquet(f"{root}/entries/{name}")
         fields = [F.col("entry")[c].alias(c) for c in rows.columns if c not in (key, "rank", "address")]
         shown = F.struct(*fields, *(["address"] if "address" in rows.columns else []))
-        write_keyed_json(entries.where(F.col("dataset") == name).select("key", shown.alias("entry")), "key", "entry", f"{root}/{name}")
+        write_keyed_json(entries.select("key", shown.alias("entry")), "key", "entry", f"{root}/{name}")
+    entries = spark.read.schema(entries.schema).parquet(*[f"{root}/entries/{name}" for name in series])
     return entries.select("dataset", "key", F.explode("entry").alias("field", "value"))
