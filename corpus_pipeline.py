@@ -38,8 +38,9 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet ``MIXTURE_TARGETS``; without targets all stay."""
-    return mixing.with_mixture(docs, MIXTURE_TARGETS).where("sampled").select("doc.*")
+    """Sample documents so that sources, languages and topics meet ``MIXTURE_TARGETS``; without targets all stay, and
+    those of small sources, languages and topics are repeated."""
+    return mixing.mixture_of(docs, MIXTURE_TARGETS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

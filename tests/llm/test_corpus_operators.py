@@ -367,4 +367,5 @@ def test_stages_keep_the_columns_and_end_in_sequences(spark):
         docs = corpus_pipeline.settled(stage(spark, docs, base))
         assert docs.columns == columns and docs.count() > 0
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, base)
-    assert pieces.select("doc_id").distinct().count() == docs.count()
+    assert pieces.where("piece = 0").count() == docs.count()
+    assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()

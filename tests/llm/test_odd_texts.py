@@ -74,7 +74,11 @@ def test_a_rare_kind_of_personal_data_uses_shared_trees(spark):
 def test_documents_stay_unless_targets_ask_otherwise(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "some words here", "en" if i % 4 else "de", "s") for i in range(400)],
                                  "doc_id long, text string, lang string, source string")
-    assert corpus_pipeline.mix_sources(spark, docs, "").count() == 400
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.select("doc_id").distinct().count() == 400
+    # 300 to 100 documents, flattened by a power of 0.7: the 100 come 1.39 times on average.
+    counts = dict(mixed.groupBy("lang").count().collect())
+    assert counts["en"] == 300 and 120 < counts["de"] < 160
     monkeypatch.setattr(corpus_pipeline, "MIXTURE_TARGETS", {"lang": {"en": 0.5, "de": 0.5}})
     kept = dict(corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect())
     assert kept["de"] > 90 and 60 < kept["en"] < 140
