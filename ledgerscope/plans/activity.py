@@ -48,7 +48,7 @@ def known_addresses_by(spark: SparkSession, base: str, genesis: dt.date, end: dt
 
     Of events that land as a folder of files, only new files are read (see ``kept_series``)."""
     if lands_in_files(spark, base, "stx_events"):
-        return KeptParties(spark, base, genesis).refresh().known_addresses(end)
+        return KeptParties(spark, base, genesis).known_addresses(end)
     lg = ledger(spark, base)
     return act.known_addresses(lg.stx_events, lg.blocks, genesis, end)
 
@@ -82,7 +82,7 @@ def daily_active_addresses_job(spark: SparkSession, base: str, genesis: dt.date
     """Distinct active addresses per day, zero-filled, thinned to every second day plus the last."""
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
-    active = (KeptParties(spark, base, genesis).refresh().active_addresses() if lands_in_files(spark, base, "stx_events")
+    active = (KeptParties(spark, base, genesis).active_addresses() if lands_in_files(spark, base, "stx_events")
               else act.daily_active_addresses(lg.stx_events, lg.blocks, genesis, d))
     return every_nth(act.zero_filled(spark, active, "active_addresses", genesis, d), "day", genesis, d, 2)
 

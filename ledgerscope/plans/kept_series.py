@@ -1,17 +1,19 @@
 """Daily series kept up to date from new input files alone.
 
 Tables that land as folders of files grow by a few files a day, while a daily series spans years.  So the jobs store
-what they need of every row (its day and a hash, or the heights at which an address took part) in buckets of a
-week, next to the results per day and a record of the files behind them.  A run reads the new files, adds their
-rows to the weeks they fall into, and counts only the days of those weeks again.  If a recorded file has changed or gone, the
-series starts afresh.  One run at a time may update the series of a source.
+their results per day and a record of the files behind them.  A run reads the new files and counts only the days they
+touch again.  Transactions of those days come from stored hashes, in buckets of a week; token events come from the source, by
+their heights.  If a recorded file has changed or gone, the series starts afresh.  One run at a time may update the series
+of a source.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
@@ -22,9 +24,11 @@ from ledgerscope.plans.common import ledger, state_root
 from ledgerscope.sinks.versions import BucketedTable, replace_by, union_distinct
 from ledgerscope.sources.tables import row_hashes, source_files
 
-# Blocks in a bucket of event parties: a week at one block every ten minutes.
+# Blocks in a bucket of stored events: a week at one block every ten minutes.
 WEEK_BLOCKS = 1_008
 ADDRESS_BUCKETS = 64
+# Spans of heights that one scan compares singly.
+MOST_SPANS = 100
 
 
 def new_files(spark: SparkSession, base: str, name: str, known: dict | None) -> tuple[dict, list[str], bool]:
@@ -49,54 +53,75 @@ def kept_tx_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.read()
 
 
+def within(column: str, spans: list[list[int]]) -> Column:
+    """Whether a value lies in one of ``spans``, so that a scan can pass over files and row groups without any.
+
+    Spans that touch are joined; of very many that do not, only the outer ends are compared.
+    """
+    joined: list[list[int]] = []
+    for low, high in sorted(spans):
+        if joined and low <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], high)
+        else:
+            joined.append([low, high])
+    if len(joined) > MOST_SPANS:
+        joined = [[joined[0][0], joined[-1][1]]]
+    return reduce(or_, [F.col(column).between(low, high) for low, high in joined], F.lit(False))
+
+
 class KeptParties:
-    """Which addresses took part in token events at which heights, and what follows per day from ``genesis`` on."""
+    """From ``genesis`` on: how many addresses took part in token events on each day, and on which day each one first did.
+
+    Only these results are stored, not the events behind them.  Where old events count again, they are read from the source by
+    their heights.
+    """
 
     def __init__(self, spark: SparkSession, base: str, genesis: dt.date):
         self.spark, self.base, self.genesis = spark, base, genesis
-        root = f"{state_root(spark, base)}/daily_series"
-        self.parties = BucketedTable(spark, f"{root}/parties", "block_height bigint, address string",
-                                     F.floor(F.col("block_height") / WEEK_BLOCKS))
-        own = f"{root}/from_{genesis}"
-        self.days = BucketedTable(spark, f"{own}/days", "day date, lo bigint, hi bigint, active_addresses bigint", F.lit(0))
-        self.known = BucketedTable(spark, f"{own}/known", "address string, first_day date",
+        own = f"{state_root(spark, base)}/daily_series/from_{genesis}"
+        self.active = BucketedTable(spark, f"{own}/active_addresses", "day date, active_addresses bigint", F.lit(0))
+        self.first = BucketedTable(spark, f"{own}/first_days", "address string, first_day date",
                                    F.pmod(F.xxhash64("address"), F.lit(ADDRESS_BUCKETS)))
 
-    def refresh(self) -> "KeptParties":
-        """Take in new event files, and count the days anew whose events or range of heights have changed."""
-        facts = self.days.facts()
+    def _news(self, table: BucketedTable) -> tuple[dict, list[str], dict[str, list[int]], bool]:
+        """What ``table`` has not taken in: the facts to store, new files, days with a new range of heights, and whether it starts afresh."""
+        facts = table.facts()
         files, new, afresh = new_files(self.spark, self.base, "stx_events", facts.get("files"))
-        touched = []
-        if new:
-            events = self.spark.read.schema(schemas.STX_EVENTS).parquet(*new)
-            touched = self.parties.update(event_parties(events, "block_height").distinct(), union_distinct, afresh=afresh)
-        ranges = day_height_ranges(ledger(self.spark, self.base).blocks, self.genesis, dt.date(9999, 12, 30))
-        weeks = F.sequence(F.floor(F.col("lo") / WEEK_BLOCKS).cast("int"), F.floor(F.col("hi") / WEEK_BLOCKS).cast("int"))
-        now = {row["day"]: row for row in ranges.withColumn("weeks", weeks).collect()}
-        before = {} if afresh else {row["day"]: row for row in self.days.read().collect()}
+        found = day_height_ranges(ledger(self.spark, self.base).blocks, self.genesis, dt.date(9999, 12, 30))
+        ranges, before = {str(r["day"]): [r["lo"], r["hi"]] for r in found.collect()}, facts.get("ranges", {})
         # Ranges grow with new blocks; where one has shrunk, first days may have moved later.
-        if any(day not in now or row["lo"] < now[day]["lo"] or row["hi"] > now[day]["hi"] for day, row in before.items()):
-            afresh, before = True, {}
-        same = lambda day: day in before and (before[day]["lo"], before[day]["hi"]) == (now[day]["lo"], now[day]["hi"])
-        changed = [row for day, row in now.items() if not same(day) or set(row["weeks"]) & set(touched)]
-        if not (changed or afresh or new):
-            return self
-        heights = self.spark.createDataFrame([(r["day"], r["lo"], r["hi"]) for r in changed], "day date, lo bigint, hi bigint")
+        if afresh or any(day not in ranges or lo < ranges[day][0] or hi > ranges[day][1] for day, (lo, hi) in before.items()):
+            afresh, new, before = True, list(files), {}
+        return {"files": files, "ranges": ranges}, new, {d: r for d, r in ranges.items() if before.get(d) != r}, afresh
+
+    def _dated(self, files: list[str], ranges: dict[str, list[int]]) -> DataFrame:
+        """(day, sender, recipient) of the events in ``files`` on the days of ``ranges``."""
+        heights = self.spark.createDataFrame([(dt.date.fromisoformat(d), *r) for d, r in ranges.items()], "day date, lo bigint, hi bigint")
         at = heights.select("day", F.explode(F.sequence("lo", "hi")).alias("block_height"))
-        rows = self.parties.read(sorted({week for row in changed for week in row["weeks"]}))
-        dated = rows.join(bounded_broadcast(at), "block_height").select("day", "address").distinct()
-        first = dated.groupBy("address").agg(F.min("day").alias("first_day"))
-        self.known.update(first, lambda stored, arrived: stored.unionByName(arrived).groupBy("address", "bucket").agg(
-            F.min("first_day").alias("first_day")), afresh=afresh)
-        active = dated.groupBy("day").agg(F.count("*").alias("active_addresses"))
-        counted = heights.join(active, "day", "left").select("day", "lo", "hi", F.coalesce("active_addresses", F.lit(0)).alias("active_addresses"))
-        self.days.update(counted, replace_by("day"), {"files": files}, afresh)
-        return self
+        events = self.spark.read.schema(schemas.STX_EVENTS).parquet(*files) if files else self.spark.createDataFrame([], schemas.STX_EVENTS)
+        return (events.where(within("block_height", list(ranges.values()))).select("block_height", "sender", "recipient")
+                .join(bounded_broadcast(at), "block_height").select("day", "sender", "recipient"))
 
     def active_addresses(self) -> DataFrame:
-        """(day, active_addresses) of every day with blocks."""
-        return self.days.read().select("day", "active_addresses")
+        """(day, active_addresses) of every day with events; days with new events or heights are counted anew."""
+        facts, new, changed, afresh = self._news(self.active)
+        if new or changed or afresh:
+            if not afresh:
+                touched = self._dated(new, facts["ranges"]).select("day").distinct().collect()
+                changed |= {str(r["day"]): facts["ranges"][str(r["day"])] for r in touched}
+            parties = event_parties(self._dated(list(facts["files"]), changed), "day").distinct()
+            self.active.update(parties.groupBy("day").agg(F.count("*").alias("active_addresses")), replace_by("day"), facts, afresh)
+        return self.active.read()
 
     def known_addresses(self, end: dt.date) -> DataFrame:
         """(address, first_day) of every address seen by ``end``."""
-        return self.known.read().where(F.col("first_day") <= F.lit(end))
+        facts, new, changed, afresh = self._news(self.first)
+        if new or changed or afresh:
+            dated = self._dated(new, facts["ranges"])
+            old = [path for path in facts["files"] if path not in set(new)]
+            if old and changed:
+                dated = dated.unionByName(self._dated(old, changed))
+            earliest = lambda rows, *key: rows.groupBy("address", *key).agg(F.min("first_day").alias("first_day"))
+            self.first.update(earliest(event_parties(dated, F.col("day").alias("first_day"))),
+                              lambda stored, arrived: earliest(stored.unionByName(arrived), "bucket"), facts, afresh)
+        return self.first.read().where(F.col("first_day") <= F.lit(end))
