@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerscope.plans import activity, kept_series
+from ledgerscope.plans.common import state_root
 from tests.conftest import data_dir, duckdb_over, rows_of
 
 
@@ -75,3 +77,10 @@ def test_a_file_that_goes_starts_the_series_afresh(spark, landed):
         pq.write_table(table.slice(0, 40), path)
     for job, sql in JOBS:
         assert rows_of(job(spark, base).collect()) == rows_of(_views(base).execute(sql).fetchall()), sql
+
+
+def test_first_days_are_stored_without_the_events_behind_them(spark, landed):
+    base, _, _ = landed
+    known = activity.known_addresses_job(spark, base).count()
+    stored = glob.glob(f"{state_root(spark, base)}/daily_series/**/*.parquet", recursive=True)
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == known > 0
