@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import exact_sum, round_half_even
@@ -71,6 +73,16 @@ RECIPIENTS_AT_ONCE = 100_000
 STEPS_AT_ONCE = 4
 
 
+def _hashed(address: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(address))
+
+
+def _telling_seed(addresses: DataFrame) -> int:
+    """The first seed with which no two of the distinct ``addresses`` have the same hash."""
+    n = addresses.count()
+    return next(seed for seed in count() if addresses.select(_hashed("address", seed)).distinct().count() == n)
+
+
 def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """(address, rank): an address ranks high when much of what high-ranking addresses send goes to it.
 
@@ -80,6 +92,8 @@ def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.00
     What addresses without transfers would hand to all alike only scales the ranks, so it is left to the last division.
     Sums then only grow, from 1 per address, by what one more step along the transfers brings.  If each address gains at
     most a part q of what it gained in the steps before, all later gains together are at most q / (1 - q) of the last.
+
+    Steps move a number for each address in place of its text: a hash that no two of these addresses share.
     """
     if not 0 <= followed < 1:
         raise ValueError(f"followed must be at least 0 and below 1, not {followed}")
@@ -87,6 +101,11 @@ def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.00
     folder = fresh_run_dir(spark, "flow_rank")
     files = VersionLog(spark, folder)
     moved = events.where(F.col("canonical") & (F.col("amount") > 0) & (F.col("sender") != F.col("recipient")))
+    named = moved.select(F.explode(F.array("sender", "recipient")).alias("address")).distinct()
+    write_table(named, f"{folder}/addresses")
+    named = spark.read.schema(named.schema).parquet(f"{folder}/addresses")
+    seed = _telling_seed(named)
+    moved = moved.withColumns({party: _hashed(party, seed) for party in ("sender", "recipient")})
     pairs = (clean_stx_events(moved, "sender", "recipient", "amount").groupBy("sender", "recipient")
              .agg(F.sum(F.col("amount").cast("decimal(38,0)")).cast("double").alias("amount")))
     write_table(pairs, f"{folder}/pairs")
@@ -132,4 +151,5 @@ def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.00
     shares.unpersist()
     for name in ("pairs", "nodes"):
         files.discard(name)
-    return settled.select("address", (F.col("value") / settled.agg(F.sum("value")).scalar()).alias("rank"))
+    ranks = settled.select(F.col("address").alias("id"), (F.col("value") / settled.agg(F.sum("value")).scalar()).alias("rank"))
+    return named.withColumn("id", _hashed("address", seed)).join(ranks, "id").select("address", "rank")

@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.operators import flows
@@ -89,6 +90,16 @@ def test_ranks_equal_the_direct_solution(spark, monkeypatch, transfers):
     assert got == pytest.approx(_solved(transfers), rel=0.01)
 
 
+def test_steps_move_numbers_that_no_two_addresses_share(spark, monkeypatch):
+    written, write, hashed = {}, flows.write_table, flows._hashed
+    monkeypatch.setattr(flows, "write_table", lambda df, path: written.update({path.split("/")[-1]: df.dtypes}) or write(df, path))
+    # With the first seed all addresses have the same hash.
+    monkeypatch.setattr(flows, "_hashed", lambda name, seed: hashed(name, seed) if seed else F.length(name).cast("long"))
+    got = {r["address"]: r["rank"] for r in flows.flow_rank(_events(spark, [(1, "a", "b", 5), (1, "b", "c", 2)])).collect()}
+    assert got == pytest.approx(_solved({("a", "b"): 5, ("b", "c"): 2}), rel=0.01)
+    assert [name for name, types in written.items() if "string" in dict(types).values()] == ["addresses"]
+
+
 def test_no_transfers_give_no_ranks(spark):
     assert flows.flow_rank(_events(spark, [(1, "a", "a", 5)])).collect() == []
     with pytest.raises(ValueError):
