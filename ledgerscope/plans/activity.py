@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators import activity as act
 from ledgerscope.functions import epoch_day
-from ledgerscope.operators.temporal import (as_date, bounded_broadcast, day_height_map, every_nth,
-                                            with_canonical_time)
+from ledgerscope.operators.temporal import (as_date, bounded_broadcast, day_height_index, day_height_ranges,
+                                            every_nth, with_canonical_time)
 from ledgerscope.plans.common import (GENESIS, WHALE_MIN_AMOUNT, last_day, ledger, max_value,
                                       publish_root, txs_between)
 from ledgerscope.plans.kept_series import KeptParties, kept_tx_counts
@@ -133,7 +133,7 @@ def daily_network_activity_job(spark: SparkSession, base: str, genesis: dt.date
     lg = ledger(spark, base)
     d = _events_window(lg, genesis, run_date)
     events = lg.stx_events
-    days = bounded_broadcast(day_height_map(lg.blocks, genesis, d))
+    days = bounded_broadcast(day_height_index(day_height_ranges(lg.blocks, genesis, d)))
     txc = act.daily_tx_counts(lg.txs, genesis, d)
     active = act.active_and_whales_per_day(events, lg.blocks, genesis, d, WHALE_MIN_AMOUNT, days)
     growth = act.address_growth(spark, act.known_addresses(events, lg.blocks, genesis, d, days), genesis, d)

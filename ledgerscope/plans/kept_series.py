@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerscope import schemas
 from ledgerscope.functions import epoch_day
 from ledgerscope.operators.activity import event_parties
-from ledgerscope.operators.temporal import bounded_broadcast, day_height_ranges
+from ledgerscope.operators.temporal import bounded_broadcast, day_height_index, day_height_ranges, on_days
 from ledgerscope.plans.common import ledger, state_root
 from ledgerscope.sinks.versions import BucketedTable, replace_by, union_distinct
 from ledgerscope.sources.tables import row_hashes, source_files
@@ -97,10 +97,9 @@ class KeptParties:
     def _dated(self, files: list[str], ranges: dict[str, list[int]]) -> DataFrame:
         """(day, sender, recipient) of the events in ``files`` on the days of ``ranges``."""
         heights = self.spark.createDataFrame([(dt.date.fromisoformat(d), *r) for d, r in ranges.items()], "day date, lo bigint, hi bigint")
-        at = heights.select("day", F.explode(F.sequence("lo", "hi")).alias("block_height"))
         events = self.spark.read.schema(schemas.STX_EVENTS).parquet(*files) if files else self.spark.createDataFrame([], schemas.STX_EVENTS)
-        return (events.where(within("block_height", list(ranges.values()))).select("block_height", "sender", "recipient")
-                .join(bounded_broadcast(at), "block_height").select("day", "sender", "recipient"))
+        dated = events.where(within("block_height", list(ranges.values()))).select("block_height", "sender", "recipient")
+        return on_days(dated, bounded_broadcast(day_height_index(heights))).select("day", "sender", "recipient")
 
     def active_addresses(self) -> DataFrame:
         """(day, active_addresses) of every day with events; days with new events or heights are counted anew."""

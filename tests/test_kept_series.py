@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerscope.operators import activity as operators
+from ledgerscope.operators.activity import event_parties
 from ledgerscope.plans import activity, kept_series
 from ledgerscope.plans.common import state_root
 from tests.conftest import data_dir, duckdb_over, rows_of
@@ -84,3 +86,28 @@ def test_first_days_are_stored_without_the_events_behind_them(spark, landed):
     known = activity.known_addresses_job(spark, base).count()
     stored = glob.glob(f"{state_root(spark, base)}/daily_series/**/*.parquet", recursive=True)
     assert sum(pq.read_metadata(path).num_rows for path in stored) == known > 0
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_events_of_a_long_chain_are_dated_where_they_are_read(spark, scratch, monkeypatch, as_folder):
+    # Made up for the test: three million heights on two days that share one height, and addresses from a to d.
+    day = 1_704_067_200
+    blocks = [(0, day), (3_000_000, day + 3_600), (3_000_000, day + 86_400), (3_000_150, day + 90_000)]
+    events = [(0, "a", None), (2_999_999, "b", "a"), (3_000_000, "c", "b"), (3_000_001, "d", "c"), (3_000_151, "e", "a")]
+    for name, rows, columns in (("blocks", blocks, "block_height bigint, burn_block_time bigint"),
+                                ("stx_events", events, "block_height bigint, sender string, recipient string")):
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{scratch}/{name}.parquet" if as_folder else f"{scratch}/made/{name}")
+        if not as_folder:
+            shutil.copy(glob.glob(f"{scratch}/made/{name}/*.parquet")[0], f"{scratch}/{name}.parquet")
+    plans, parties = [], event_parties
+    for module in (kept_series, operators):
+        monkeypatch.setattr(module, "event_parties", lambda rows, *keep: plans.append(rows) or parties(rows, *keep))
+    # No table is small enough to be sent to every task unless the job asks for it.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = {(r["address"], str(r["first_day"])) for r in activity.known_addresses_job(spark, scratch).collect()}
+        joins = [rows._jdf.queryExecution().executedPlan().toString() for rows in plans]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert known == {("a", "2024-01-01"), ("b", "2024-01-01"), ("c", "2024-01-01"), ("d", "2024-01-02")}
+    assert joins and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in joins)
