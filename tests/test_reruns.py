@@ -47,8 +47,8 @@ def test_newest_heights_come_from_a_few_days_of_the_loaded_table(spark, source):
     assert rows_of(job.collect()) == expected
     scan = next(line for line in job._jdf.queryExecution().executedPlan().toString().split("\n") if "PartitionFilters: [" in line)
     days = scan.split("PartitionFilters: [")[1].split("]")[0]
-    # The newest 101 heights lie in one or two days, of 30.
-    assert "bucket" in days and len(set(re.findall(r"\b\d{5}\b", days))) in (1, 2)
+    # The newest 101 heights lie in one or two days, of 30.  Numbers after # are Spark's column ids, not days.
+    assert "bucket" in days and len(set(re.findall(r"(?<!#)\b\d{5}\b", days))) in (1, 2)
     # Once the source has changed, the loaded table no longer stands for it.
     _rewrite(source, "txs", lambda t: pc.less(t["block_height"], pc.max(t["block_height"])))
     changed = activity.txs_per_block_last100_job(spark, source)
