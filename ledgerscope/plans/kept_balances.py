ledger_balances: write checkpoints of weeks that ended without late events

Symptom: Where token events land week by week, balances left out everything before the newest eight-week span.
Evidence: A checkpoint was written only if a new file touched its own weeks; files that arrive in order never do. The new test, one file a week, failed.
Fix: Checkpoints are written from the last week taken in before, or from the earliest week a new file touches if that is older. They have a new folder, so stored state that lacks some is built once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 510 s, shuffle 5.60 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2152 -> 1650 s, shuffle 33.87 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 21.03 -> 9.40 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 589 -> 457 s, shuffle 5.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -28,7 +28,7 @@ class KeptBalances:
         root = f"{state_root(spark, base)}/balances"
         self.events = BucketedTable(spark, f"{root}/events", "tx_id binary, event_index int, block_height bigint, sender string, "
                                     "recipient string, amount bigint", F.floor(F.col("block_height") / WEEK_BLOCKS))
-        self.checkpoints = BucketedTable(spark, f"{root}/every_{weeks}_weeks", "number int, address string, balance decimal(38,0)", F.col("number"))
+        self.checkpoints = BucketedTable(spark, f"{root}/after_{weeks}_weeks", "number int, address string, balance decimal(38,0)", F.col("number"))
 
     def refresh(self) -> "KeptBalances":
         """Take in new event files and write the checkpoints from the first one they change."""
@@ -43,7 +43,7 @@ class KeptBalances:
             facts = {}
         last = max([*touched, facts.get("last_week", 0)])
         # The checkpoint of a span of weeks is written once a later week has begun.
-        for number in range(min(touched, default=last) // self.weeks, last // self.weeks):
+        for number in range(min([*touched, facts.get("last_week", last)]) // self.weeks, last // self.weeks):
             balances = self._since(number - 1, range(number * self.weeks, (number + 1) * self.weeks))
             self.checkpoints.update(balances.select(F.lit(number).alias("number"), "address", "balance"), lambda _, arrived: arrived,
                                     # Until all are written the new files count as not taken in.

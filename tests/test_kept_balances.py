@@ -32,3 +32,16 @@ def test_balances_at_any_height_read_only_events_after_a_checkpoint(spark, scrat
     assert all(len(own) <= 2 for own in weeks)
     assert rows_of(ledger_balances_job(spark, base).collect()) == full(None)
     assert kept_balances.KeptBalances(spark, base, weeks=1).refresh().at(1500).count() == len(full(1500))
+
+
+def test_weeks_that_arrive_in_order_all_count(spark, scratch):
+    # Made up for the test: every file holds one later week, so no file touches a week that has ended.
+    base = f"{scratch}/src"
+    for week in range(4):
+        event = [(True, week * 1_008, bytes([week]), 0, "a", "b", 10 ** week), (True, week * 1_008, b"mint", week, None, "a", 5)]
+        rows = spark.createDataFrame(event, "canonical boolean, block_height bigint, tx_id binary, event_index int, sender string, recipient string, amount bigint")
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/stx_events.parquet")
+        kept = kept_balances.KeptBalances(spark, base, weeks=1).refresh()
+        for height in range(0, (week + 1) * 1_008, 1_008):
+            moved = sum(10 ** w for w in range(height // 1_008 + 1))
+            assert rows_of(kept.at(height).collect()) == [("a", 5 * (height // 1_008 + 1) - moved), ("b", moved)], (week, height)
