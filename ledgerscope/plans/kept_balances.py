ledger_balances: store events and all checkpoints in one pass each

Symptom: A first load of landed token events read 7,583,857 rows to sum 852,550 events.
Evidence: Events were written to a landing folder and read back twice, and every checkpoint was a job of its own that read the one before and did the same: 46 exchanges in all.
Fix: The weeks of new events are found from a few columns, so events go straight to their places. What each address gained per span is summed once, and a running total over the spans gives all checkpoints in one job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 510 s, shuffle 5.60 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2152 -> 1650 s, shuffle 33.87 -> 25.14 GB, spill 0.00 -> 0.00 GB, read 21.03 -> 9.40 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 589 -> 457 s, shuffle 5.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,13 +1,13 @@
 """Balances at any height from the nearest checkpoint and the token events after it.
 
 Token events that land as a folder of files are kept once each in buckets of a week of blocks.  Every eight weeks the
-balance of every address is written down.  A late event changes its own week and the checkpoints after it; each of those
-is the one before plus the events in between, so no run sums all of history again.
+balance of every address is written down.  A late event changes its own week and the checkpoints after it; those are
+the one before plus the events since, summed in one pass, so no run sums all of history again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
@@ -37,20 +37,36 @@ class KeptBalances:
         if not new and not afresh:
             return self
         arrived = (self.spark.read.schema(schemas.STX_EVENTS).parquet(*new) if new else self.spark.createDataFrame([], schemas.STX_EVENTS))
-        touched = self.events.update(arrived.where("canonical").select(*_EVENT).distinct(), union_distinct, afresh=afresh)
+        # Events without a party change no balance.
+        arrived = arrived.where(F.col("canonical") & F.coalesce("sender", "recipient").isNotNull()).select(*_EVENT)
+        touched = self.events.buckets_of(arrived)
+        self.events.update(arrived, union_distinct, afresh=afresh, buckets=touched)
         if afresh:
-            self.checkpoints.update(self.checkpoints.read([]), union_distinct, {}, afresh=True)
             facts = {}
-        last = max([*touched, facts.get("last_week", 0)])
+        weeks = [*touched, *([facts["last_week"]] if "last_week" in facts else [])]
         # The checkpoint of a span of weeks is written once a later week has begun.
-        for number in range(min([*touched, facts.get("last_week", last)]) // self.weeks, last // self.weeks):
-            balances = self._since(number - 1, range(number * self.weeks, (number + 1) * self.weeks))
-            self.checkpoints.update(balances.select(F.lit(number).alias("number"), "address", "balance"), lambda _, arrived: arrived,
-                                    # Until all are written the new files count as not taken in.
-                                    {**facts, "files": facts.get("files", {})})
-        self.checkpoints.update(self.checkpoints.read([]), union_distinct, {"files": files, "last_week": last})
+        first, end = (min(weeks) // self.weeks, max(weeks) // self.weeks) if weeks else (0, 0)
+        self.checkpoints.update(self._after_spans(first, end, afresh), lambda _, arrived: arrived,
+                                {"files": files} | ({"last_week": max(weeks)} if weeks else {}), afresh, list(range(first, end)))
         return self
 
+    def _after_spans(self, first: int, end: int, afresh: bool) -> DataFrame:
+        """(number, address, balance) of the checkpoints from ``first`` up to, without, ``end``.
+
+        Events are read once and folded to what each address gained in each span; its running total then holds until the next
+        span in which it moved tokens.
+        """
+        events = self.events.read(list(range(first * self.weeks, end * self.weeks)))
+        number = F.floor(F.col("block_height") / (WEEK_BLOCKS * self.weeks)).cast("int")
+        before = self.checkpoints.read([] if afresh else [first - 1]).select(
+            F.lit(first).alias("number"), "address", F.col("balance").alias("delta"))
+        gained = before.unionByName(signed_legs(events.withColumn("number", number), "number")).groupBy("address", "number").agg(
+            F.sum("delta").alias("delta"))
+        spans = Window.partitionBy("address").orderBy("number")
+        held = gained.select("address", F.sum("delta").over(spans).cast("decimal(38,0)").alias("balance"),
+                             F.sequence("number", F.lead("number", 1, end).over(spans) - 1).alias("numbers"))
+        return held.select(F.explode("numbers").alias("number"), "address", "balance")
+
     def _since(self, number: int, weeks: range, height: int | None = None) -> DataFrame:
         """(address, balance) of checkpoint ``number`` plus the events of ``weeks``, up to ``height`` if given."""
         events = self.events.read(list(weeks))
@@ -61,7 +77,7 @@ class KeptBalances:
 
     def at(self, height: int | None = None) -> DataFrame:
         """(address, balance) after all events up to ``height`` (default: all), read from the nearest checkpoint on."""
-        last = self.checkpoints.facts()["last_week"]
+        last = self.checkpoints.facts().get("last_week", 0)
         # A checkpoint counts if its last week ends at or before the height.
         week = last if height is None else min((height + 1) // WEEK_BLOCKS, last)
         number = week // self.weeks - 1

@@ -118,19 +118,26 @@ class BucketedTable:
         current = [(F.col("place") == p) & F.col("bucket").isin([b for b, place in chosen.items() if place == p]) for p in (0, 1)]
         return self.spark.read.schema(schema).parquet(self.rows).where(current[0] | current[1])
 
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into; reads only the columns that tell."""
+        return sorted(row[0] for row in rows.select(self.bucket.cast("int").alias("bucket")).distinct().collect())
+
     def update(self, arrived: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-               facts: dict | None = None, afresh: bool = False) -> list[int]:
+               facts: dict | None = None, afresh: bool = False, buckets: list[int] | None = None) -> list[int]:
         """Combine ``arrived`` with the stored rows of the same buckets; returns those buckets.
 
         ``afresh`` starts from an empty table.  Giving the same rows again changes nothing if ``combine`` is one of
-        the functions above.  ``facts`` are stored with the version.
+        the functions above.  ``facts`` are stored with the version.  With ``buckets``, exactly those that the rows fall
+        into, the rows go straight to their places.
         """
-        # Arrived rows are used twice, so they are computed once.
+        arrived, touched = arrived.select(*self.schema.names, self.bucket.cast("int").alias("bucket")), buckets
         landed = f"arrived-{uuid.uuid4().hex[:12]}"
-        arrived.select(*self.schema.names, self.bucket.cast("int").alias("bucket")).write.parquet(f"{self.log.path}/{landed}")
-        arrived = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])).parquet(
-            f"{self.log.path}/{landed}")
-        touched = sorted(row[0] for row in arrived.select("bucket").distinct().collect())
+        if touched is None:
+            # The rows are used twice, to find their buckets and to fill them, so they are computed once.
+            arrived.write.parquet(f"{self.log.path}/{landed}")
+            arrived = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])).parquet(
+                f"{self.log.path}/{landed}")
+            touched = sorted(row[0] for row in arrived.select("bucket").distinct().collect())
         version, content = self.log.newest()
         places = content.get("places", {})
         new = {str(b): 1 - places.get(str(b), 1) for b in touched}
@@ -139,7 +146,8 @@ class BucketedTable:
             place = F.col("bucket").isin([int(b) for b, p in new.items() if p]).cast("int")
             (combine(stored, arrived).withColumn("place", place).hint("rebalance", "bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("place", "bucket").parquet(self.rows))
-        self.log.discard(landed)
+        if buckets is None:
+            self.log.discard(landed)
         kept = {} if afresh else places
         if not self.log.commit(version + 1, {"places": kept | new, "facts": content.get("facts", {}) if facts is None else facts}):
             raise RuntimeError(f"another run has updated {self.log.path}")

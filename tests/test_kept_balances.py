@@ -45,3 +45,20 @@ def test_weeks_that_arrive_in_order_all_count(spark, scratch):
         for height in range(0, (week + 1) * 1_008, 1_008):
             moved = sum(10 ** w for w in range(height // 1_008 + 1))
             assert rows_of(kept.at(height).collect()) == [("a", 5 * (height // 1_008 + 1) - moved), ("b", moved)], (week, height)
+
+
+def test_all_checkpoints_come_from_one_read_of_the_events(spark, scratch, monkeypatch):
+    # Made up for the test: events without a party, to oneself, repeated or orphaned, and weeks in which some addresses rest.
+    rows = [(True, 10, b"1", 0, None, "a", 50), (True, 10, b"1", 0, None, "a", 50), (True, 20, b"2", 0, None, None, 7),
+            (True, 2_100, b"3", 0, "a", "b", 20), (True, 2_100, b"3", 1, "b", "b", 9), (False, 2_200, b"4", 0, "a", "b", 1),
+            (True, 5_100, b"5", 0, "b", None, 25), (True, 5_100, b"5", 1, "a", "", 1)]
+    events = spark.createDataFrame(rows, "canonical boolean, block_height bigint, tx_id binary, event_index int, sender string, recipient string, amount bigint")
+    events.write.parquet(f"{scratch}/src/stx_events.parquet")
+    kept, weeks = kept_balances.KeptBalances(spark, f"{scratch}/src", weeks=1), []
+    read = kept.events.read
+    monkeypatch.setattr(kept.events, "read", lambda buckets=None: weeks.append(buckets) or read(buckets))
+    kept.refresh()
+    assert weeks == [[0, 1, 2, 3, 4]]
+    stored = rows_of(kept.checkpoints.read().collect())
+    assert stored == [(0, "a", 50), (1, "a", 50), (2, "a", 30), (2, "b", 20), (3, "a", 30), (3, "b", 20), (4, "a", 30), (4, "b", 20)]
+    assert rows_of(kept.at().collect()) == [("", 1), ("a", 29), ("b", -5)]
