@@ -26,6 +26,7 @@ MIN_COUNT = 5
 # How much more frequent the usual form of a word is than the word.
 FORM_RATIO = 5
 _ROWS = 1 << 16
+_LETTERS_AT_ONCE = 1 << 14
 # What a pair of nodes leaves out: nothing, the first of equal letters in a row, a letter like the one before.
 _NOTHING, _FIRST, _REPEATED = 0, 1, 2
 
@@ -44,26 +45,47 @@ def trie_nodes(word: str) -> np.ndarray:
     """
     way = xxhash.xxh64()
     nodes = [way.intdigest()]
-    for letter in word:
-        way.update(letter.encode("utf-32-le"))
+    letters = word.encode("utf-32-le")
+    for at in range(0, len(letters), 4):
+        way.update(letters[at:at + 4])
         nodes.append(way.intdigest())
     return np.array(nodes, np.uint64).view(np.int64)
 
 
+def pairs_of(words: list[str], ranks: list[int]) -> Iterator[pa.RecordBatch]:
+    """(before, after, left_out, rank) for every letter and every gap of each word, computed for all words together."""
+    # Gaps of all words in a row: the letter behind a gap has its index, and a space stands behind a word's last gap.
+    before = np.concatenate([trie_nodes(word) for word in words])
+    after = np.concatenate([trie_nodes(word[::-1])[::-1] for word in words])
+    letters = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32)
+    gaps = np.array([len(word) + 1 for word in words])
+    ends = np.cumsum(gaps)
+    repeated = letters == np.roll(letters, 1)
+    repeated[ends - gaps] = False
+    rank = np.repeat(np.array(ranks, np.int64), gaps)
+    at = np.delete(np.arange(len(letters)), ends - 1)
+    columns = (np.concatenate([before[at], before]), np.concatenate([after[at + 1], after]),
+               np.concatenate([np.where(repeated[at], _REPEATED, _FIRST), np.full(len(before), _NOTHING)]).astype(np.int8),
+               np.concatenate([rank[at], rank]))
+    for start in range(0, len(columns[0]), _ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[start:start + _ROWS]) for c in columns], ["before", "after", "left_out", "rank"])
+
+
 def _node_pairs(words: DataFrame) -> DataFrame:
-    """(before, after, left_out, rank) for every letter and every gap of each word."""
+    """The pairs of nodes of all ``words``."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["before", "after", "left_out", "rank"]
         for batch in batches:
+            taken, ranks, letters = [], [], 0
             for word, rank in zip(*(column.to_pylist() for column in batch.columns)):
-                before, after = trie_nodes(word), trie_nodes(word[::-1])[::-1]
-                letters = np.frombuffer(word.encode("utf-32-le"), np.uint32)
-                repeated = np.concatenate([[False], letters[1:] == letters[:-1]])
-                columns = (np.concatenate([before[:-1], before]), np.concatenate([after[1:], after]),
-                           np.concatenate([np.where(repeated, _REPEATED, _FIRST), np.full(len(before), _NOTHING)]).astype(np.int8),
-                           np.full(2 * len(word) + 1, rank, np.int64))
-                for at in range(0, len(columns[0]), _ROWS):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[at:at + _ROWS]) for c in columns], names)
+                taken.append(word)
+                ranks.append(rank)
+                letters += len(word)
+                # Words can be very long, so letters are counted, not words.
+                if letters >= _LETTERS_AT_ONCE:
+                    yield from pairs_of(taken, ranks)
+                    taken, ranks, letters = [], [], 0
+            if taken:
+                yield from pairs_of(taken, ranks)
 
     return words.select("word", "rank").mapInArrow(spread, "before long, after long, left_out byte, rank long")
 

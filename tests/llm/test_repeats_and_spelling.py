@@ -167,3 +167,16 @@ def test_words_are_counted_over_whole_texts(spark):
     forms = {r["word"]: r["n_near"] for r in spelling.spelling_report(docs).collect()}
     assert forms[long_word] == forms[long_word + "z"] == 1
     assert spelling.spelling_report(docs.limit(0)).count() == 0
+
+
+def test_node_pairs_of_many_words_are_made_together():
+    words = ["letter", "bookkeeper", "rattle", "eel", "lee", "é", "a b"]
+    expected = []
+    for rank, word in enumerate(words):
+        before, after = spelling.trie_nodes(word), spelling.trie_nodes(word[::-1])[::-1]
+        expected += [(before[i], after[i], 0, rank) for i in range(len(word) + 1)]
+        expected += [(before[i], after[i + 1], 2 if i and word[i] == word[i - 1] else 1, rank) for i in range(len(word))]
+    [batch] = spelling.pairs_of(words, list(range(len(words))))
+    assert sorted(tuple(row.values()) for row in batch.to_pylist()) == sorted(expected)
+    # A long word is handed on in parts.
+    assert [b.num_rows for b in spelling.pairs_of(["q" * 40_000, "eel"], [0, 1])] == [65_536, 80_001 + 7 - 65_536]
