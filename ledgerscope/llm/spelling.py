@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.tables import settled
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 MIN_CHARS = 6
 MIN_COUNT = 5
 # How much more frequent the usual form of a word is than the word.
@@ -33,8 +33,11 @@ _NOTHING, _FIRST, _REPEATED = 0, 1, 2
 
 def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """(word, n) of every run of Latin letters, A to Z in lower case, with its occurrences in all texts."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word"))
-    lowered = words.where(F.char_length("word") >= min_chars).select(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word"))
+    # Shorter runs are passed over in the search itself, so no row is made of them.
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(min_chars, 1)},}}"), F.lit(0))).alias("word"))
+    # Letter by letter translation is slow, and most words have no capital that would need it.
+    lowered = words.select(F.when(F.lower("word") == F.col("word"), F.col("word")).otherwise(
+        F.translate("word", ascii_uppercase, ascii_lowercase)).alias("word"))
     return lowered.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 

@@ -180,3 +180,14 @@ def test_node_pairs_of_many_words_are_made_together():
     assert sorted(tuple(row.values()) for row in batch.to_pylist()) == sorted(expected)
     # A long word is handed on in parts.
     assert [b.num_rows for b in spelling.pairs_of(["q" * 40_000, "eel"], [0, 1])] == [65_536, 80_001 + 7 - 65_536]
+
+
+def test_only_long_enough_runs_become_rows(spark, monkeypatch):
+    texts = ["Ünder under UNDER ÀÉÎÕÜ àéîõü ÀÉÎÕÜx ab a1b2c3 abcde fghijk"] * 2
+    docs, found = _docs(spark, texts), []
+    explode = spelling.F.explode
+    monkeypatch.setattr(spelling.F, "explode", lambda column: found.append(column) or explode(column))
+    counted = {size: dict(map(tuple, spelling.word_counts(docs, size, 1).collect())) for size in (0, 5, 6)}
+    words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t)]
+    assert counted == {size: dict(Counter(w for w in words if len(w) >= size)) for size in (0, 5, 6)}
+    assert docs.select(found[2].alias("words")).first()["words"] == ["ÀÉÎÕÜx", "fghijk"]
