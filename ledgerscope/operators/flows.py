@@ -17,6 +17,25 @@ from ledgerscope.sinks.versions import VersionLog
 from ledgerscope.sources.tables import clean_stx_events
 
 
+def _hashed(address: str, seed: int) -> Column:
+    """A number in place of an address; null stays null."""
+    return F.when(F.col(address).isNotNull(), F.xxhash64(F.lit(seed), F.col(address)))
+
+
+def _telling_seed(addresses: DataFrame) -> int:
+    """The first seed with which no two of the distinct ``addresses`` have the same hash."""
+    n = addresses.count()
+    return next(seed for seed in count() if addresses.select(_hashed("address", seed)).distinct().count() == n)
+
+
+def _parties(moved: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """The distinct addresses that took part in events, written to ``folder``, and a seed that tells them apart."""
+    named = moved.select(F.explode(F.array("sender", "recipient")).alias("address")).where("address is not null").distinct()
+    write_table(named, f"{folder}/addresses")
+    named = moved.sparkSession.read.schema(named.schema).parquet(f"{folder}/addresses")
+    return named, _telling_seed(named)
+
+
 def realized_profit(events: DataFrame, blocks: DataFrame, rates: DataFrame) -> DataFrame:
     """Per sender: what its tokens were worth when they left against what they were worth when they came in.
 
@@ -24,8 +43,12 @@ def realized_profit(events: DataFrame, blocks: DataFrame, rates: DataFrame) -> D
     one row per address and height: even the busiest address has no more rows than the chain has heights.  Counted from
     an address's first token on, every height then takes in one stretch of tokens and gives out another; where two
     stretches overlap, both rates are known.
+
+    Each address is a number until the end: a hash that no two of these addresses share, a fraction of its text in length.
     """
     moved = events.where(F.col("canonical") & (F.col("amount") > 0) & ~F.col("sender").eqNullSafe(F.col("recipient")))
+    named, seed = _parties(moved, fresh_run_dir(events.sparkSession, "realized_profit"))
+    moved = moved.withColumns({party: _hashed(party, seed) for party in ("sender", "recipient")})
     legs = signed_legs(clean_stx_events(moved, "block_height", "sender", "recipient", "amount"), "block_height")
     delta = F.col("delta")
     folded = legs.groupBy("address", "block_height").agg(F.sum(F.when(delta > 0, delta)).alias("received"),
@@ -63,8 +86,10 @@ def realized_profit(events: DataFrame, blocks: DataFrame, rates: DataFrame) -> D
         (F.coalesce(F.sum(F.when(both, F.col("amount"))), zero).cast("double") / 1e6).alias("priced_stx"),
         F.coalesce(exact_sum(stx * F.col("price")), F.lit(0.0)).alias("proceeds_usd"),
         F.coalesce(exact_sum(stx * F.col("cost")), F.lit(0.0)).alias("cost_usd"))
-    return sums.where("sent_stx is not null").select(
-        "*", round_half_even(F.col("proceeds_usd") - F.col("cost_usd"), 2).alias("profit_usd"))
+    profits = sums.where("sent_stx is not null").select(
+        F.col("address").alias("id"), "sent_stx", "priced_stx", "proceeds_usd", "cost_usd",
+        round_half_even(F.col("proceeds_usd") - F.col("cost_usd"), 2).alias("profit_usd"))
+    return named.withColumn("id", _hashed("address", seed)).join(profits, "id").drop("id")
 
 
 # Most recipients of one sender that a task takes at a time.
@@ -73,16 +98,6 @@ RECIPIENTS_AT_ONCE = 100_000
 STEPS_AT_ONCE = 4
 
 
-def _hashed(address: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(address))
-
-
-def _telling_seed(addresses: DataFrame) -> int:
-    """The first seed with which no two of the distinct ``addresses`` have the same hash."""
-    n = addresses.count()
-    return next(seed for seed in count() if addresses.select(_hashed("address", seed)).distinct().count() == n)
-
-
 def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """(address, rank): an address ranks high when much of what high-ranking addresses send goes to it.
 
@@ -101,10 +116,7 @@ def flow_rank(events: DataFrame, followed: float = 0.85, tolerance: float = 0.00
     folder = fresh_run_dir(spark, "flow_rank")
     files = VersionLog(spark, folder)
     moved = events.where(F.col("canonical") & (F.col("amount") > 0) & (F.col("sender") != F.col("recipient")))
-    named = moved.select(F.explode(F.array("sender", "recipient")).alias("address")).distinct()
-    write_table(named, f"{folder}/addresses")
-    named = spark.read.schema(named.schema).parquet(f"{folder}/addresses")
-    seed = _telling_seed(named)
+    named, seed = _parties(moved, folder)
     moved = moved.withColumns({party: _hashed(party, seed) for party in ("sender", "recipient")})
     pairs = (clean_stx_events(moved, "sender", "recipient", "amount").groupBy("sender", "recipient")
              .agg(F.sum(F.col("amount").cast("decimal(38,0)")).cast("double").alias("amount")))
